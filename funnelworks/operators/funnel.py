@@ -96,6 +96,8 @@ def lead_funnel(
         "converted_opportunity_id",
         "opportunity_id",
         salt_buckets=salt_buckets,
+        # Cheap columns that tell the rows of one hot link apart.
+        salt_columns=["lead_id", "total_touches", "location_count", "cuisine_types", "marketplaces_used"],
     )
     return joined.select(
         *[c for c in FUNNEL_COLUMNS[:-3]],

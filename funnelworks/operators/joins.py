@@ -23,19 +23,31 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
+# Hot keys already measured in this process, by the semantic hash of the
+# probed plan.  The hot set only decides how rows are spread over tasks, never
+# which rows are produced, so a stale entry can cost balance but not results.
+_HOT_KEY_CACHE: dict[tuple[int, str, float, int], list] = {}
+
+
 def find_hot_keys(df: DataFrame, key: str, hot_share: float, min_rows: int) -> list:
     """Keys holding at least ``hot_share`` of the non-NULL-key rows.
 
     The answer has at most ``1 / hot_share`` entries, which bounds what is
-    brought to the driver.  Counting is a map-side combined aggregation.
+    brought to the driver.  Counting is a map-side combined aggregation over
+    the key column alone.
     """
     keyed = df.select(key).where(F.col(key).isNotNull())
+    cache_key = (keyed.semanticHash(), key, hot_share, min_rows)
+    if cache_key in _HOT_KEY_CACHE:
+        return _HOT_KEY_CACHE[cache_key]
     total = keyed.count()
     threshold = max(min_rows, int(math.ceil(total * hot_share)))
-    if total < threshold:
-        return []
-    hot = keyed.groupBy(key).count().where(F.col("count") >= threshold).select(key)
-    return [row[0] for row in hot.collect()]
+    hot: list = []
+    if total >= threshold:
+        counts = keyed.groupBy(key).count().where(F.col("count") >= threshold).select(key)
+        hot = [row[0] for row in counts.collect()]
+    _HOT_KEY_CACHE[cache_key] = hot
+    return hot
 
 
 def skew_safe_left_join(
@@ -56,8 +68,7 @@ def skew_safe_left_join(
     left columns hashed into the salt (all columns by default), so the salt
     is deterministic and a recomputed task sends rows to the same place.
     """
-    right_cols = [c for c in right.columns]
-    null_right = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
+    null_right = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns]
 
     unkeyed = left.where(F.col(left_key).isNull()).select("*", *null_right)
     keyed = left.where(F.col(left_key).isNotNull())

@@ -53,3 +53,29 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, order_by: list[st
     df.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return stored.orderBy(*order_by) if order_by else stored
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hadoop_path, jvm
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
+    """Numbers of the version folders under ``root`` whose write committed.
+
+    A version counts only once Spark's job commit wrote its ``_SUCCESS``
+    marker, so a write stopped half-way is never read.
+    """
+    fs, path, jvm = _fs_and_path(spark, root)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
