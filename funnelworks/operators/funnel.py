@@ -69,8 +69,13 @@ def lead_funnel(
     rules: FunnelRules = DEFAULT_RULES,
     *,
     salt_buckets: int = 32,
+    hot_links: list | None = None,
 ) -> DataFrame:
-    """Left join of cleaned leads to cleaned opportunities, with derivations."""
+    """Left join of cleaned leads to cleaned opportunities, with derivations.
+
+    ``hot_links`` lists opportunity links known to be named by many leads;
+    when absent they are measured on the data.
+    """
     lead_side = leads.select(
         "lead_id", "form_submission_date", "lead_status", "inferred_channel",
         "predicted_sales_with_owner", "sales_call_count", "sales_text_count",
@@ -96,6 +101,7 @@ def lead_funnel(
         "converted_opportunity_id",
         "opportunity_id",
         salt_buckets=salt_buckets,
+        hot_keys=hot_links,
         # Cheap columns that tell the rows of one hot link apart.
         salt_columns=["lead_id", "total_touches", "location_count", "cuisine_types", "marketplaces_used"],
     )

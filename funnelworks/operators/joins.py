@@ -60,6 +60,7 @@ def skew_safe_left_join(
     hot_share: float = 0.001,
     min_hot_rows: int = 1000,
     salt_columns: list[str] | None = None,
+    hot_keys: list | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key, skew-proof.
 
@@ -67,13 +68,14 @@ def skew_safe_left_join(
     right row, or once with NULL right columns.  ``salt_columns`` picks the
     left columns hashed into the salt (all columns by default), so the salt
     is deterministic and a recomputed task sends rows to the same place.
+    ``hot_keys`` skips the measurement when the caller already knows them.
     """
     null_right = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns]
 
     unkeyed = left.where(F.col(left_key).isNull()).select("*", *null_right)
     keyed = left.where(F.col(left_key).isNotNull())
 
-    hot = find_hot_keys(left, left_key, hot_share, min_hot_rows)
+    hot = hot_keys if hot_keys is not None else find_hot_keys(left, left_key, hot_share, min_hot_rows)
     cond_cold = F.col(left_key) == F.col(right_key)
     if not hot:
         joined = keyed.join(right, cond_cold, "left")

@@ -13,7 +13,9 @@ from funnelworks.operators import (
     breakdowns,
     distributions,
     economics,
+    graph,
     lists,
+    models,
     selection,
     text,
     trends,
@@ -257,3 +259,27 @@ def stratified_lead_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_value_outbound_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 100 unconverted outbound leads by predicted online sales."""
     return selection.high_value_outbound_prospects(_models(spark, data_dir).clean_leads)
+
+
+# --- models ---------------------------------------------------------------
+
+def lead_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every lead becoming a won customer."""
+    m = _models(spark, data_dir)
+    return models.lead_scoring_model(m.clean_leads, m.lead_funnel)
+
+
+def demo_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each scheduled demo is held."""
+    return models.demo_show_model(_models(spark, data_dir).lead_funnel)
+
+
+def impute_lost_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard lost reason predicted for every lost deal."""
+    return models.impute_lost_reasons(_models(spark, data_dir).clean_opportunities)
+
+
+def lead_account_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads grouped transitively through shared deals and accounts."""
+    m = _models(spark, data_dir)
+    return graph.lead_account_components(m.clean_leads, m.clean_opportunities)

@@ -20,9 +20,10 @@ from funnelworks.sources.tables import RawTables
 class GtmModels:
     """The cleaned, intermediate and report relations of one data set."""
 
-    def __init__(self, raw: RawTables, rules: FunnelRules = DEFAULT_RULES):
+    def __init__(self, raw: RawTables, rules: FunnelRules = DEFAULT_RULES, hot_links: list | None = None):
         self.raw = raw
         self.rules = rules
+        self.hot_links = hot_links
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, rules: FunnelRules = DEFAULT_RULES) -> "GtmModels":
@@ -46,7 +47,7 @@ class GtmModels:
 
     @cached_property
     def lead_funnel(self) -> DataFrame:
-        return funnel.lead_funnel(self.clean_leads, self.clean_opportunities, self.rules)
+        return funnel.lead_funnel(self.clean_leads, self.clean_opportunities, self.rules, hot_links=self.hot_links)
 
     @cached_property
     def monthly_channel_costs(self) -> DataFrame:
