@@ -59,7 +59,8 @@ def merge_changes(state: DataFrame, updates: DataFrame, key: str, record_cols: l
 
     Keys without changes keep their rows; for a changed key, its earlier
     winning version (if any) competes with the new rows, and base rows that
-    were never updated are replaced.
+    were never updated are replaced.  ``state`` is read twice, so callers
+    that chain merges should pass a stored or checkpointed state.
     """
     touched = updates.where(F.col(key).isNotNull()).select(key).distinct()
     untouched = state.join(touched, key, "left_anti")

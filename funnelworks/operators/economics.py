@@ -25,6 +25,17 @@ UNIT_ECONOMICS_KEYS = ["month", "channel"]
 CHANNEL_PERFORMANCE_KEYS = ["channel"]
 
 
+def sorted_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Order a report whose size is bounded by months and channels.
+
+    The report is gathered into one partition after its last aggregation
+    and sorted there: a global ``orderBy`` would add a sampling job and a
+    range shuffle for a few hundred rows.  Only the final, already
+    aggregated stage runs as one task.
+    """
+    return df.coalesce(1).sortWithinPartitions(*keys)
+
+
 def monthly_funnel_metrics(funnel: DataFrame) -> DataFrame:
     """Funnel volumes per opportunity creation month and resolved channel."""
     dated = funnel.where(F.col("opportunity_created_month").isNotNull())
@@ -76,8 +87,7 @@ def unit_economics(funnel: DataFrame, costs: DataFrame) -> DataFrame:
             ratio(cost, F.col("total_opportunities")).alias("cost_per_opportunity"),
             ratio(cost, F.col("demos_held")).alias("cost_per_demo"),
         )
-        .orderBy(*UNIT_ECONOMICS_KEYS)
-    )
+    ).transform(lambda df: sorted_report(df, UNIT_ECONOMICS_KEYS))
 
 
 def channel_funnel_metrics(funnel: DataFrame) -> DataFrame:
@@ -148,5 +158,4 @@ def channel_performance(funnel: DataFrame, costs: DataFrame) -> DataFrame:
             "top_lost_reason",
             "top_lost_reason_count",
         )
-        .orderBy(*CHANNEL_PERFORMANCE_KEYS)
-    )
+    ).transform(lambda df: sorted_report(df, CHANNEL_PERFORMANCE_KEYS))

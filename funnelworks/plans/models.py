@@ -46,10 +46,10 @@ def monthly_channel_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly unit economics per channel, stored as a whole table."""
     report = GtmModels.load(spark, data_dir).unit_economics
-    return write_table(report, spark, "unit_economics", UNIT_ECONOMICS_KEYS)
+    return write_table(report, spark, "unit_economics", UNIT_ECONOMICS_KEYS, small=True)
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-period channel performance, stored as a whole table."""
     report = GtmModels.load(spark, data_dir).channel_performance
-    return write_table(report, spark, "channel_performance", CHANNEL_PERFORMANCE_KEYS)
+    return write_table(report, spark, "channel_performance", CHANNEL_PERFORMANCE_KEYS, small=True)

@@ -46,9 +46,9 @@ def refresh_gtm_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in PUBLISHED:
         publish(getattr(m, name), name)
     stored = {
-        "unit_economics": write_table(m.unit_economics, spark, "unit_economics", UNIT_ECONOMICS_KEYS),
+        "unit_economics": write_table(m.unit_economics, spark, "unit_economics", UNIT_ECONOMICS_KEYS, small=True),
         "channel_performance": write_table(
-            m.channel_performance, spark, "channel_performance", CHANNEL_PERFORMANCE_KEYS
+            m.channel_performance, spark, "channel_performance", CHANNEL_PERFORMANCE_KEYS, small=True
         ),
     }
     for name in PUBLISHED:

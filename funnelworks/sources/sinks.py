@@ -44,12 +44,20 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, spark: SparkSession, name: str, order_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, spark: SparkSession, name: str, order_by: list[str] | None = None,
+                *, small: bool = False) -> DataFrame:
     """Store ``df`` as a whole table, replacing any previous version.
 
     Returns the stored table read back, sorted by ``order_by`` when given.
+    ``small`` marks a report whose size is bounded (months x channels): it
+    is stored as one sorted file and read back in order without a shuffle.
     """
     path = table_location(spark, name)
+    if small:
+        sorted_df = df.coalesce(1).sortWithinPartitions(*(order_by or []))
+        sorted_df.write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        return stored.coalesce(1).sortWithinPartitions(*order_by) if order_by else stored
     df.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return stored.orderBy(*order_by) if order_by else stored

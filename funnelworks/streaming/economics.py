@@ -86,4 +86,4 @@ def run_unit_economics_stream(
             _current(spark, roots["leads"], raw.leads, "lead_id", LEAD_FIELDS),
             _current(spark, roots["opportunities"], raw.opportunities, "opportunity_id", OPPORTUNITY_FIELDS),
         )
-    return latest.orderBy("month", "channel")
+    return latest.coalesce(1).sortWithinPartitions("month", "channel")
