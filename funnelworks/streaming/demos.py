@@ -1,10 +1,14 @@
 """Daily demo outcomes from the opportunity change stream with a watermark.
 
-Spark's event-time watermark (greatest ``modified_at`` seen so far minus two
-days, advanced at the end of each micro-batch) drops rows that arrive too
-late; its deduplication state removes exact repeats.  Surviving rows are
-merged into a versioned latest-version-per-deal state, from which the daily
-outcome counts are derived.
+The watermark after micro-batch ``b`` is the greatest ``modified_at`` seen in
+batches up to ``b`` minus two days; a row of batch ``b`` whose
+``modified_at`` is below the watermark left by batch ``b - 1`` arrives too
+late and is dropped.  The event-time clock (greatest ``modified_at`` so far)
+is a one-row table versioned by micro-batch next to the state, so a replayed
+batch sees exactly the clock it saw the first time and a restart gives the
+same result.  Kept rows are reduced to the latest version per deal (exact
+repeats collapse in the same maximum) and merged into versioned state, from
+which the daily counts are derived.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.parsing import flag_true, wall_clock_timestamp
 from funnelworks.streaming import state
 
-LATENESS = "2 days"
+LATENESS = "INTERVAL 2 DAYS"
 
 
 def latest_per_deal(rows: DataFrame) -> DataFrame:
@@ -44,16 +48,29 @@ def daily_outcomes(latest: DataFrame) -> DataFrame:
 
 
 def run_daily_demo_outcomes(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
-    on_time = stream.withWatermark("modified_at", LATENESS).dropDuplicates()
+    clock_root = f"{state_root}_clock"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        clock = state.read_before(spark, clock_root, epoch_id)
+        seen = batch.agg(F.max("modified_at").alias("max_seen"))
+        if clock is None:
+            kept = batch
+            new_clock = seen
+        else:
+            watermark = clock.select((F.col("max_seen") - F.expr(LATENESS)).alias("_wm"))
+            # One-row clock: broadcast to compare every row with it.
+            kept = batch.crossJoin(F.broadcast(watermark)).where(
+                F.col("_wm").isNull() | (F.col("modified_at") >= F.col("_wm"))
+            ).drop("_wm")
+            new_clock = clock.unionByName(seen).agg(F.max("max_seen").alias("max_seen"))
         current = state.read_before(spark, state_root, epoch_id)
-        fresh = latest_per_deal(batch)
+        fresh = latest_per_deal(kept)
         merged = fresh if current is None else current.unionByName(fresh)
         state.commit(merged.groupBy("opportunity_id").agg(F.max("_v").alias("_v")), state_root, epoch_id)
+        state.commit(new_clock.coalesce(1), clock_root, epoch_id)
 
     query = (
-        on_time.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
