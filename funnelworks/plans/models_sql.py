@@ -160,18 +160,7 @@ CLEAN_TEAM_COSTS_SQL = with_models("SELECT * FROM clean_team_costs")
 LEAD_FUNNEL_SQL = with_models("SELECT * FROM lead_funnel")
 MONTHLY_CHANNEL_COSTS_SQL = with_models("SELECT * FROM monthly_channel_costs")
 
-UNIT_ECONOMICS_SQL = with_models(
-    """
-SELECT m.*, c.advertising_cost, c.team_cost, c.total_channel_cost,
-  c.total_channel_cost::DOUBLE / nullif(m.closed_won, 0) AS cac,
-  m.avg_ltv_per_won_deal / nullif(c.total_channel_cost::DOUBLE / nullif(m.closed_won, 0), 0) AS ltv_to_cac_ratio,
-  c.total_channel_cost::DOUBLE / nullif(m.total_leads, 0) AS cost_per_lead,
-  c.total_channel_cost::DOUBLE / nullif(m.total_opportunities, 0) AS cost_per_opportunity,
-  c.total_channel_cost::DOUBLE / nullif(m.demos_held, 0) AS cost_per_demo
-FROM m LEFT JOIN monthly_channel_costs c ON m.month = c.expense_month AND m.channel = c.channel
-ORDER BY month, channel
-""",
-    """
+UNIT_ECONOMICS_METRICS_CTE = """
 m AS (
   SELECT
     opportunity_created_month AS month, resolved_channel AS channel,
@@ -194,8 +183,22 @@ m AS (
   WHERE opportunity_created_month IS NOT NULL
   GROUP BY ALL
 )
-""",
-)
+"""
+
+UNIT_ECONOMICS_SELECT = """
+SELECT m.*, c.advertising_cost, c.team_cost, c.total_channel_cost,
+  c.total_channel_cost::DOUBLE / nullif(m.closed_won, 0) AS cac,
+  m.avg_ltv_per_won_deal / nullif(c.total_channel_cost::DOUBLE / nullif(m.closed_won, 0), 0) AS ltv_to_cac_ratio,
+  c.total_channel_cost::DOUBLE / nullif(m.total_leads, 0) AS cost_per_lead,
+  c.total_channel_cost::DOUBLE / nullif(m.total_opportunities, 0) AS cost_per_opportunity,
+  c.total_channel_cost::DOUBLE / nullif(m.demos_held, 0) AS cost_per_demo
+FROM m LEFT JOIN monthly_channel_costs c ON m.month = c.expense_month AND m.channel = c.channel
+"""
+
+# Common table expressions that define unit_economics for further queries.
+UNIT_ECONOMICS_CTES = (UNIT_ECONOMICS_METRICS_CTE, f"unit_economics AS ({UNIT_ECONOMICS_SELECT})")
+
+UNIT_ECONOMICS_SQL = with_models(UNIT_ECONOMICS_SELECT + "ORDER BY month, channel", UNIT_ECONOMICS_METRICS_CTE)
 
 
 def _pct2(n: str, d: str) -> str:
@@ -203,25 +206,7 @@ def _pct2(n: str, d: str) -> str:
     return f"((20000 * ({n}) + ({d})) // nullif(2 * ({d}), 0)) / 100.0"
 
 
-CHANNEL_PERFORMANCE_SQL = with_models(
-    f"""
-SELECT s.channel, total_leads, converted_leads, total_opportunities, demos_set, demos_held, closed_won,
-  closed_lost,
-  {_pct2('converted_leads', 'total_leads')} AS lead_to_opp_rate_pct,
-  {_pct2('demos_set', 'total_opportunities')} AS opp_to_demo_set_rate_pct,
-  {_pct2('demos_held', 'demos_set')} AS demo_set_to_held_rate_pct,
-  {_pct2('closed_won', 'demos_held')} AS demo_held_to_won_rate_pct,
-  {_pct2('closed_won', 'closed_won + closed_lost')} AS win_rate_pct,
-  avg_ltv_won_deals, total_ltv_won_deals, avg_days_to_close, avg_days_to_demo, avg_touches_per_lead,
-  total_cost_6mo,
-  total_cost_6mo::DOUBLE / nullif(closed_won, 0) AS cac_6mo,
-  avg_ltv_won_deals / nullif(total_cost_6mo::DOUBLE / nullif(closed_won, 0), 0) AS ltv_to_cac_ratio_6mo,
-  total_cost_6mo::DOUBLE / nullif(total_leads, 0) AS cost_per_lead_6mo,
-  top_lost_reason, top_lost_reason_count
-FROM s LEFT JOIN costs USING (channel) LEFT JOIN top USING (channel)
-ORDER BY channel
-""",
-    """
+CHANNEL_PERFORMANCE_PARTS_CTE = """
 s AS (
   SELECT resolved_channel AS channel,
     count(DISTINCT lead_id) AS total_leads,
@@ -248,5 +233,29 @@ s AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY channel ORDER BY lost_count DESC, lost_reason) AS rn
         FROM reasons) WHERE rn = 1
 )
-""",
+"""
+
+CHANNEL_PERFORMANCE_SELECT = f"""
+SELECT s.channel, total_leads, converted_leads, total_opportunities, demos_set, demos_held, closed_won,
+  closed_lost,
+  {_pct2('converted_leads', 'total_leads')} AS lead_to_opp_rate_pct,
+  {_pct2('demos_set', 'total_opportunities')} AS opp_to_demo_set_rate_pct,
+  {_pct2('demos_held', 'demos_set')} AS demo_set_to_held_rate_pct,
+  {_pct2('closed_won', 'demos_held')} AS demo_held_to_won_rate_pct,
+  {_pct2('closed_won', 'closed_won + closed_lost')} AS win_rate_pct,
+  avg_ltv_won_deals, total_ltv_won_deals, avg_days_to_close, avg_days_to_demo, avg_touches_per_lead,
+  total_cost_6mo,
+  total_cost_6mo::DOUBLE / nullif(closed_won, 0) AS cac_6mo,
+  avg_ltv_won_deals / nullif(total_cost_6mo::DOUBLE / nullif(closed_won, 0), 0) AS ltv_to_cac_ratio_6mo,
+  total_cost_6mo::DOUBLE / nullif(total_leads, 0) AS cost_per_lead_6mo,
+  top_lost_reason, top_lost_reason_count
+FROM s LEFT JOIN costs USING (channel) LEFT JOIN top USING (channel)
+"""
+
+# Common table expressions that define channel_performance for further queries.
+CHANNEL_PERFORMANCE_CTES = (
+    CHANNEL_PERFORMANCE_PARTS_CTE,
+    f"channel_performance AS ({CHANNEL_PERFORMANCE_SELECT})",
 )
+
+CHANNEL_PERFORMANCE_SQL = with_models(CHANNEL_PERFORMANCE_SELECT + "ORDER BY channel", CHANNEL_PERFORMANCE_PARTS_CTE)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from funnelworks.plans import models, models_sql
+from funnelworks.plans import analyses, analyses_sql, models, models_sql, quality
 
 TABLES = ["leads", "opportunities", "advertising", "expenses_salary_and_commissions"]
 
@@ -24,6 +24,13 @@ CASES = {
 }
 
 
+for _const in dir(analyses_sql):
+    if _const.endswith("_SQL"):
+        _name = _const[: -len("_SQL")].lower()
+        _job = getattr(analyses, _name, None) or getattr(quality, _name)
+        CASES[_name] = (_job, getattr(analyses_sql, _const))
+
+
 def norm(v):
     if isinstance(v, Decimal):
         v = float(v)
@@ -49,7 +56,7 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     df = job(spark, data_dir)
     cols, expected = duck(data_dir, sql)
-    assert df.columns == cols
+    assert df.columns == cols, (df.columns, cols)
     got = [tuple(norm(v) for v in row) for row in df.collect()]
     assert Counter(got) == Counter(expected)
     if name in ("unit_economics", "channel_performance"):
