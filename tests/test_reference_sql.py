@@ -3,14 +3,16 @@
 import math
 import os
 from collections import Counter
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
 import pytest
 
-from funnelworks.plans import analyses, analyses_sql, models, models_sql, quality
+from funnelworks.plans import analyses, analyses_sql, changes, changes_sql, models, models_sql, quality
 
-TABLES = ["leads", "opportunities", "advertising", "expenses_salary_and_commissions"]
+TABLES = ["leads", "opportunities", "advertising", "expenses_salary_and_commissions", "lead_updates",
+          "opportunity_updates"]
 
 CASES = {
     "clean_leads": (models.clean_leads, models_sql.CLEAN_LEADS_SQL),
@@ -31,7 +33,15 @@ for _const in dir(analyses_sql):
         CASES[_name] = (_job, getattr(analyses_sql, _const))
 
 
+for _const in dir(changes_sql):
+    if _const.endswith("_SQL"):
+        _name = _const[: -len("_SQL")].lower()
+        CASES[_name] = (getattr(changes, _name), getattr(changes_sql, _const))
+
+
 def norm(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        v = v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         v = float(v)
     if isinstance(v, float):
@@ -43,12 +53,23 @@ def norm(v):
 
 def duck(data_dir, sql):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
     rel = con.sql(sql)
     return rel.columns, [tuple(norm(v) for v in row) for row in rel.fetchall()]
 
 
+# On the odd tables some versions tie on (modified_at, batch_id, extracted_at)
+# with different contents; either row may win, so only the columns that do not
+# depend on the choice are compared there.
+TIE_SAFE_COLUMNS = {
+    "upsert_leads": ["lead_id", "last_batch_id", "last_modified_at"],
+    "upsert_opportunities": ["opportunity_id", "last_batch_id", "last_modified_at"],
+    "stage_transitions_by_batch": ["batch_id"],
+}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", list(CASES))
 def test_matches_reference_sql(spark, data_root, scale, name):
@@ -58,6 +79,12 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     cols, expected = duck(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(norm(v) for v in row) for row in df.collect()]
+    if scale == "odd" and name in TIE_SAFE_COLUMNS:
+        keep = [cols.index(c) for c in TIE_SAFE_COLUMNS[name]]
+        got = [tuple(r[i] for i in keep) for r in got]
+        expected = [tuple(r[i] for i in keep) for r in expected]
+        if name == "stage_transitions_by_batch":
+            got, expected = set(got), set(expected)
     assert Counter(got) == Counter(expected)
     if name in ("unit_economics", "channel_performance"):
         assert got == expected  # both are sorted by their keys
