@@ -22,7 +22,7 @@ KIND = "_table"
 
 
 def _current(spark: SparkSession, root: str, base: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    latest = state.read_latest(spark, root)
+    latest = state.read_latest(spark, root, changes.initial_state(base, key, fields).schema)
     if latest is None:
         latest = changes.initial_state(base, key, fields)
     return changes.visible(latest, fields).select(*fields)
@@ -64,7 +64,7 @@ def run_unit_economics_stream(
         now = {}
         for name, base, key, fields, _ in tables:
             rows = batch.where(F.col(KIND) == F.lit(name)).select(*fields, *CHANGE_FIELDS)
-            current = state.read_before(spark, roots[name], epoch_id)
+            current = state.read_before(spark, roots[name], epoch_id, changes.initial_state(base, key, fields).schema)
             if current is None:
                 current = changes.initial_state(base, key, fields)
             if not rows.isEmpty():

@@ -9,6 +9,7 @@ version from the same inputs: the table ends up as if every batch ran once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from funnelworks.sources.sinks import committed_versions
 
@@ -17,15 +18,21 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
 
-def read_before(spark: SparkSession, root: str, epoch_id: int) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    # A known schema spares the footer scan of schema inference per batch.
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def read_before(spark: SparkSession, root: str, epoch_id: int, schema: StructType | None = None) -> DataFrame | None:
     """Newest committed version written by a batch before ``epoch_id``."""
     earlier = [v for v in committed_versions(spark, root) if v <= epoch_id]
-    return spark.read.parquet(version_path(root, earlier[-1])) if earlier else None
+    return _read(spark, version_path(root, earlier[-1]), schema) if earlier else None
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
     versions = committed_versions(spark, root)
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+    return _read(spark, version_path(root, versions[-1]), schema) if versions else None
 
 
 def commit(df: DataFrame, root: str, epoch_id: int) -> None:

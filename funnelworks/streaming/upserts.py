@@ -38,8 +38,10 @@ def merge_stream(
     Returns the published table after the last batch.
     """
 
+    schema = changes.initial_state(base, key, record_cols).schema
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        current = state.read_before(spark, state_root, epoch_id)
+        current = state.read_before(spark, state_root, epoch_id, schema)
         if current is None:
             current = changes.initial_state(base, key, record_cols)
         state.commit(changes.merge_changes(current, batch, key, record_cols), state_root, epoch_id)
@@ -53,7 +55,7 @@ def merge_stream(
         .start()
     )
     query.awaitTermination()
-    latest = state.read_latest(spark, state_root)
+    latest = state.read_latest(spark, state_root, schema)
     if latest is None:
         latest = changes.initial_state(base, key, record_cols)
     return changes.visible(latest, record_cols)
