@@ -24,7 +24,6 @@ from funnelworks.operators.joins import skew_safe_left_join
 from funnelworks.settings import DEFAULT_RULES, FunnelRules
 from funnelworks.sources.schemas import LEAD_FIELDS
 
-FINDING_COLUMNS = ["column_name", "problem", "bad_value"]
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -57,23 +56,37 @@ def audit_not_null_keys(leads: DataFrame) -> DataFrame:
     return leads.where(F.col("lead_id").isNull()).select(*LEAD_FIELDS)
 
 
-def _finding(df: DataFrame, key: str, cond: Column, column: str, problem: str,
-             value: Column | None) -> DataFrame:
+def _finding_struct(cond: Column, column: str, problem: str, value: Column | None) -> Column:
     bad = value if value is not None else F.lit(None).cast("string")
-    return df.where(cond).select(
-        F.col(key), F.lit(column).alias("column_name"), F.lit(problem).alias("problem"), bad.alias("bad_value")
+    return F.when(
+        F.coalesce(cond, F.lit(False)),
+        F.struct(F.lit(column).alias("column_name"), F.lit(problem).alias("problem"), bad.alias("bad_value")),
     )
 
 
-def key_findings(df: DataFrame, key: str) -> list[DataFrame]:
-    """null_key, empty_key and duplicate_key findings (every duplicate row)."""
-    k = F.col(key)
+def _row_findings(df: DataFrame, key: str, checks: list[Column]) -> DataFrame:
+    """One scan: every row carries an array of its findings, exploded once."""
+    found = F.array_compact(F.array(*checks))
+    return df.select(F.col(key), F.explode(found).alias("_f")).select(
+        key, "_f.column_name", "_f.problem", "_f.bad_value"
+    )
+
+
+def key_findings(df: DataFrame, key: str) -> DataFrame:
+    """duplicate_key findings: every row of a non-NULL key on several rows."""
     dups = duplicate_key_counts(df, key).select(F.col(key).alias("_dup_key"), "occurrences")
     flagged = skew_safe_left_join(df.select(key), dups, key, "_dup_key")
+    return flagged.where(F.col("occurrences").isNotNull()).select(
+        F.col(key), F.lit(key).alias("column_name"), F.lit("duplicate_key").alias("problem"),
+        F.col(key).alias("bad_value"),
+    )
+
+
+def _key_checks(key: str) -> list[Column]:
+    k = F.col(key)
     return [
-        _finding(df, key, k.isNull(), key, "null_key", None),
-        _finding(df, key, k == F.lit(""), key, "empty_key", None),
-        _finding(flagged, key, F.col("occurrences").isNotNull(), key, "duplicate_key", k),
+        _finding_struct(k.isNull(), key, "null_key", None),
+        _finding_struct(k == F.lit(""), key, "empty_key", None),
     ]
 
 
@@ -84,20 +97,23 @@ def _unreadable(raw: Column, parsed: Column, must_be_present: bool) -> Column:
 
 def validate_raw_leads(leads: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
     c = F.col
-    frames = key_findings(leads, "lead_id")
     form = c("form_submission_date")
-    frames.append(_finding(leads, "lead_id", _unreadable(form, repaired_date(form), True),
-                           "form_submission_date", "bad_date", form))
-    for name in LEAD_TIMESTAMPS:
-        frames.append(_finding(leads, "lead_id", _unreadable(c(name), wall_clock_timestamp(name), False),
-                               name, "bad_timestamp", c(name)))
     pred = c("predicted_sales_with_owner")
-    bad_number = pred.isNotNull() & ~pred.isin(*rules.prediction_sentinels) & predicted_sales(pred, rules).isNull()
-    frames.append(_finding(leads, "lead_id", bad_number, "predicted_sales_with_owner", "bad_number", pred))
     flag = c("connected_with_decision_maker")
-    bad_flag = flag.isNotNull() & ~F.upper(flag).isin("TRUE", "FALSE")
-    frames.append(_finding(leads, "lead_id", bad_flag, "connected_with_decision_maker", "bad_flag", flag))
-    return _union_all(frames)
+    checks = _key_checks("lead_id") + [
+        _finding_struct(_unreadable(form, repaired_date(form), True), "form_submission_date", "bad_date", form),
+        *[
+            _finding_struct(_unreadable(c(n), wall_clock_timestamp(n), False), n, "bad_timestamp", c(n))
+            for n in LEAD_TIMESTAMPS
+        ],
+        _finding_struct(
+            pred.isNotNull() & ~pred.isin(*rules.prediction_sentinels) & predicted_sales(pred, rules).isNull(),
+            "predicted_sales_with_owner", "bad_number", pred,
+        ),
+        _finding_struct(flag.isNotNull() & ~F.upper(flag).isin("TRUE", "FALSE"),
+                        "connected_with_decision_maker", "bad_flag", flag),
+    ]
+    return _row_findings(leads, "lead_id", checks).unionByName(key_findings(leads, "lead_id"))
 
 
 def _squashed(text: Column) -> Column:
@@ -107,24 +123,27 @@ def _squashed(text: Column) -> Column:
 
 def validate_raw_opportunities(opportunities: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
     c = F.col
-    frames = key_findings(opportunities, "opportunity_id")
-    for name in OPPORTUNITY_TIMESTAMPS:
-        frames.append(_finding(opportunities, "opportunity_id",
-                               _unreadable(c(name), wall_clock_timestamp(name), False),
-                               name, "bad_timestamp", c(name)))
-    for name in OPPORTUNITY_DATES:
-        frames.append(_finding(opportunities, "opportunity_id",
-                               _unreadable(c(name), repaired_date(name), True), name, "bad_date", c(name)))
     stage = c("stage_name")
     closed = [rules.won_stage, rules.lost_stage]
     near = ~stage.isin(*closed) & _squashed(stage).isin(*[s.lower().replace(" ", "") for s in closed])
-    frames.append(_finding(opportunities, "opportunity_id", near, "stage_name", "near_miss_stage", stage))
     source = c("how_did_you_hear_about_us_c")
     mapped = [*rules.inbound_labels, *rules.outbound_labels]
-    unmapped = present(source) & ~source.isin(*mapped)
-    frames.append(_finding(opportunities, "opportunity_id", unmapped, "how_did_you_hear_about_us_c",
-                           "unmapped_attribution", source))
-    return _union_all(frames)
+    checks = _key_checks("opportunity_id") + [
+        *[
+            _finding_struct(_unreadable(c(n), wall_clock_timestamp(n), False), n, "bad_timestamp", c(n))
+            for n in OPPORTUNITY_TIMESTAMPS
+        ],
+        *[
+            _finding_struct(_unreadable(c(n), repaired_date(n), True), n, "bad_date", c(n))
+            for n in OPPORTUNITY_DATES
+        ],
+        _finding_struct(near, "stage_name", "near_miss_stage", stage),
+        _finding_struct(present(source) & ~source.isin(*mapped), "how_did_you_hear_about_us_c",
+                        "unmapped_attribution", source),
+    ]
+    return _row_findings(opportunities, "opportunity_id", checks).unionByName(
+        key_findings(opportunities, "opportunity_id")
+    )
 
 
 def amount_findings(df: DataFrame, source: str, column: str) -> DataFrame:

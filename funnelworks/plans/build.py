@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators import cleaning, costs, economics, funnel
@@ -49,6 +50,15 @@ class GtmModels:
     def lead_funnel(self) -> DataFrame:
         return funnel.lead_funnel(self.clean_leads, self.clean_opportunities, self.rules, hot_links=self.hot_links)
 
+    def keep_funnel(self) -> DataFrame:
+        """Persist the funnel so that jobs reading it several times build it once.
+
+        Memory first, spilling to disk; a lost executor's blocks are rebuilt
+        from lineage, so the job survives it.  Call before deriving reports.
+        """
+        self.__dict__["lead_funnel"] = self.lead_funnel.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.lead_funnel
+
     @cached_property
     def monthly_channel_costs(self) -> DataFrame:
         return costs.monthly_channel_costs(self.clean_ad_spend, self.clean_team_costs)

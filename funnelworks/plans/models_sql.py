@@ -18,15 +18,15 @@ _TS = "try_cast(regexp_replace(trim({c}), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '')
 _MONEY = "try_cast(replace(regexp_replace({c}, '[^0-9,]', '', 'g'), ',', '.') AS DECIMAL(12,2))"
 
 
-def _date(c: str) -> str:
+def sql_date(c: str) -> str:
     return _DATE.format(c=c)
 
 
-def _ts(c: str) -> str:
+def sql_timestamp(c: str) -> str:
     return _TS.format(c=c)
 
 
-def _money(c: str) -> str:
+def sql_money(c: str) -> str:
     return _MONEY.format(c=c)
 
 
@@ -34,16 +34,16 @@ CLEAN_LEADS_CTE = f"""
 clean_leads AS (
   SELECT
     lead_id,
-    {_date('form_submission_date')} AS form_submission_date,
+    {sql_date('form_submission_date')} AS form_submission_date,
     coalesce(sales_call_count, 0) AS sales_call_count,
     coalesce(sales_text_count, 0) AS sales_text_count,
     coalesce(sales_email_count, 0) AS sales_email_count,
-    {_ts('first_sales_call_date')} AS first_sales_call_date,
-    {_ts('first_text_sent_date')} AS first_text_sent_date,
-    {_ts('first_meeting_booked_date')} AS first_meeting_booked_date,
-    {_ts('last_sales_call_date')} AS last_sales_call_date,
-    {_ts('last_sales_activity_date')} AS last_sales_activity_date,
-    {_ts('last_sales_email_date')} AS last_sales_email_date,
+    {sql_timestamp('first_sales_call_date')} AS first_sales_call_date,
+    {sql_timestamp('first_text_sent_date')} AS first_text_sent_date,
+    {sql_timestamp('first_meeting_booked_date')} AS first_meeting_booked_date,
+    {sql_timestamp('last_sales_call_date')} AS last_sales_call_date,
+    {sql_timestamp('last_sales_activity_date')} AS last_sales_activity_date,
+    {sql_timestamp('last_sales_email_date')} AS last_sales_email_date,
     CASE WHEN predicted_sales_with_owner NOT IN ('nan', '', '0')
          THEN try_cast(replace(predicted_sales_with_owner, ',', '.') AS DECIMAL(12,2)) END
       AS predicted_sales_with_owner,
@@ -57,7 +57,7 @@ clean_leads AS (
     CASE WHEN coalesce(form_submission_date <> '', false) THEN 'inbound' ELSE 'outbound' END AS inferred_channel,
     coalesce(sales_call_count, 0) + coalesce(sales_text_count, 0) + coalesce(sales_email_count, 0)
       AS total_touches,
-    date_diff('day', {_date('form_submission_date')}, ({_ts('first_sales_call_date')})::DATE)
+    date_diff('day', {sql_date('form_submission_date')}, ({sql_timestamp('first_sales_call_date')})::DATE)
       AS days_to_first_contact,
     coalesce(converted_opportunity_id <> '', false) AS is_converted
   FROM leads
@@ -72,12 +72,12 @@ clean_opportunities AS (
     closed_lost_notes_c AS closed_lost_notes,
     business_issue_c AS business_issue,
     how_did_you_hear_about_us_c AS how_did_you_hear_about_us,
-    {_ts('created_date')} AS created_date,
+    {sql_timestamp('created_date')} AS created_date,
     coalesce(upper(demo_held) = 'TRUE', false) AS demo_held,
-    {_date('demo_set_date')} AS demo_set_date,
-    {_ts('demo_time')} AS demo_time,
-    {_date('close_date')} AS close_date,
-    {_ts('last_sales_call_date_time')} AS last_sales_call_date_time,
+    {sql_date('demo_set_date')} AS demo_set_date,
+    {sql_timestamp('demo_time')} AS demo_time,
+    {sql_date('close_date')} AS close_date,
+    {sql_timestamp('last_sales_call_date_time')} AS last_sales_call_date_time,
     account_id,
     stage_name = 'Closed Won' AS is_closed_won,
     stage_name = 'Closed Lost' AS is_closed_lost,
@@ -86,24 +86,24 @@ clean_opportunities AS (
            THEN 'inbound'
          WHEN how_did_you_hear_about_us_c = 'Cold call' THEN 'outbound'
          ELSE 'unknown' END AS attributed_channel,
-    date_diff('day', ({_ts('created_date')})::DATE, {_date('close_date')}) AS days_to_close,
-    date_diff('day', ({_ts('created_date')})::DATE, ({_ts('demo_time')})::DATE) AS days_to_demo,
-    date_trunc('month', ({_ts('created_date')})::DATE)::DATE AS created_month
+    date_diff('day', ({sql_timestamp('created_date')})::DATE, {sql_date('close_date')}) AS days_to_close,
+    date_diff('day', ({sql_timestamp('created_date')})::DATE, ({sql_timestamp('demo_time')})::DATE) AS days_to_demo,
+    date_trunc('month', ({sql_timestamp('created_date')})::DATE)::DATE AS created_month
   FROM opportunities
 )"""
 
 CLEAN_AD_SPEND_CTE = f"""
 clean_ad_spend AS (
   SELECT strptime('01-' || month, '%d-%b-%y')::DATE AS expense_month,
-         {_money('advertising')} AS advertising_spend
+         {sql_money('advertising')} AS advertising_spend
   FROM advertising
 )"""
 
 CLEAN_TEAM_COSTS_CTE = f"""
 clean_team_costs AS (
   SELECT strptime('01-' || month, '%d-%b-%y')::DATE AS expense_month,
-         {_money('outbound_sales_team')} AS outbound_sales_team_cost,
-         {_money('inbound_sales_team')} AS inbound_sales_team_cost
+         {sql_money('outbound_sales_team')} AS outbound_sales_team_cost,
+         {sql_money('inbound_sales_team')} AS inbound_sales_team_cost
   FROM expenses_salary_and_commissions
 )"""
 

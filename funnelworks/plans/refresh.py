@@ -43,6 +43,7 @@ def refresh_gtm_models(spark: SparkSession, data_dir: str) -> DataFrame:
     # Month labels are read first: a bad label raises here, before any write.
     for name in ("clean_ad_spend", "clean_team_costs"):
         counts[name] = getattr(m, name).count()
+    funnel = m.keep_funnel()
     for name in PUBLISHED:
         publish(getattr(m, name), name)
     stored = {
@@ -61,5 +62,6 @@ def refresh_gtm_models(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.sparkContext.setJobDescription(
         f"funnel models built; key tests failing: {', '.join(failed) if failed else 'none'}"
     )
+    funnel.unpersist()
     rows = [(name, counts[name], name in stored) for name in PUBLISHED + list(stored)]
     return spark.createDataFrame(rows, BUILD_SCHEMA)
