@@ -190,3 +190,64 @@ def funnel_leak_sizing(lost_share: DataFrame, kpis: DataFrame, reason: str = "No
         "avg_won_ltv",
         (wins * F.col("avg_won_ltv")).alias("recoverable_revenue"),
     )
+
+
+def budget_allocation(
+    response_fit: DataFrame,
+    channel_performance: DataFrame,
+    monthly_costs: DataFrame,
+    budget: Decimal | None = None,
+    steps: int = 20,
+) -> DataFrame:
+    """Split a monthly growth budget between inbound ads and outbound selling.
+
+    Inbound wins follow the fitted response ``exp(intercept) * spend **
+    elasticity`` (diminishing returns when the elasticity is below one);
+    outbound wins grow linearly at the channel's all-period CAC.  Every split
+    of the budget in ``steps`` equal parts is scored on expected wins and on
+    expected annual value over the budget (LTV-to-CAC); the best split for
+    each goal is flagged.  ``budget`` defaults to the mean monthly total cost
+    of both channels.  All inputs are single-row or per-channel summaries.
+    """
+    mean_cost = monthly_costs.groupBy("expense_month").agg(F.sum("total_channel_cost").alias("c")).agg(
+        F.avg("c").alias("mean_monthly_cost")
+    )
+    per_channel = channel_performance.groupBy().agg(
+        F.max(F.when(F.col("channel") == "outbound", F.col("cac_6mo"))).alias("outbound_cac"),
+        F.max(F.when(F.col("channel") == "inbound", F.col("avg_ltv_won_deals"))).alias("inbound_ltv"),
+        F.max(F.when(F.col("channel") == "outbound", F.col("avg_ltv_won_deals"))).alias("outbound_ltv"),
+    )
+    budget_col = F.lit(float(budget)) if budget is not None else F.col("mean_monthly_cost").cast("double")
+    # Three single-row summaries side by side: one row, nothing grows with data.
+    inputs = response_fit.crossJoin(per_channel).crossJoin(mean_cost).select(
+        budget_col.alias("budget"), "elasticity", "intercept", "outbound_cac", "inbound_ltv", "outbound_ltv",
+        F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("_step"),
+    )
+    share = F.col("_step") / F.lit(float(steps))
+    inbound_spend = F.col("budget") * share
+    outbound_spend = F.col("budget") - inbound_spend
+    inbound_wins = F.when(inbound_spend > 0, F.exp(F.col("intercept")) * F.pow(inbound_spend, F.col("elasticity"))) \
+        .otherwise(F.when(F.col("elasticity").isNotNull(), F.lit(0.0)))
+    outbound_wins = F.coalesce(F.try_divide(outbound_spend, F.col("outbound_cac")), F.lit(0.0))
+    scored = inputs.select(
+        "budget",
+        share.alias("inbound_share"),
+        inbound_spend.alias("inbound_spend"),
+        outbound_spend.alias("outbound_spend"),
+        inbound_wins.alias("expected_inbound_wins"),
+        outbound_wins.alias("expected_outbound_wins"),
+        "inbound_ltv",
+        "outbound_ltv",
+    ).withColumn("expected_wins", F.col("expected_inbound_wins") + F.col("expected_outbound_wins")).withColumn(
+        "expected_annual_value",
+        F.col("expected_inbound_wins") * F.col("inbound_ltv") + F.col("expected_outbound_wins") * F.col("outbound_ltv"),
+    ).withColumn("ltv_to_cac", F.try_divide(F.col("expected_annual_value"), F.col("budget")))
+    everything = Window.partitionBy()
+    return scored.select(
+        "budget", "inbound_share", "inbound_spend", "outbound_spend", "expected_inbound_wins",
+        "expected_outbound_wins", "expected_wins", "expected_annual_value", "ltv_to_cac",
+        F.coalesce(F.col("expected_wins") == F.max("expected_wins").over(everything), F.lit(False))
+        .alias("best_for_wins"),
+        F.coalesce(F.col("ltv_to_cac") == F.max("ltv_to_cac").over(everything), F.lit(False))
+        .alias("best_for_ltv_to_cac"),
+    )

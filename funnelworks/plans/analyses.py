@@ -283,3 +283,10 @@ def lead_account_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads grouped transitively through shared deals and accounts."""
     m = _models(spark, data_dir)
     return graph.lead_account_components(m.clean_leads, m.clean_opportunities)
+
+
+def budget_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best split of a monthly growth budget between inbound ads and outbound selling."""
+    m = _models(spark, data_dir)
+    fit = trends.inbound_spend_response_fit(trends.ad_spend_vs_inbound_wins(m.clean_ad_spend, m.unit_economics))
+    return trends.budget_allocation(fit, m.channel_performance, m.monthly_channel_costs)

@@ -179,3 +179,19 @@ def test_cost_breakdown_and_trends(gtm):
         r = roll[(row.month, row.channel)]
         assert r.months_in_window == len(window)
         assert r.wins_3mo == window.closed_won.sum()
+
+
+def test_budget_allocation_finds_analytic_optimum(spark):
+    """sqrt response inbound and CAC 100 outbound: the best inbound spend is 2500 of 10000."""
+    from decimal import Decimal
+
+    fit = spark.createDataFrame([(4, 0.5, 0.0, 1.0)], "months_used bigint, elasticity double, intercept double, r_squared double")
+    perf = spark.createDataFrame(
+        [("inbound", 50.0, 1000.0), ("outbound", 100.0, 1000.0)], "channel string, cac_6mo double, avg_ltv_won_deals double"
+    )
+    costs = spark.createDataFrame([], "expense_month date, channel string, total_channel_cost decimal(13,2)")
+    rows = trends.budget_allocation(fit, perf, costs, budget=Decimal("10000")).collect()
+    assert len(rows) == 21
+    best = [r for r in rows if r.best_for_wins]
+    assert [r.inbound_spend for r in best] == [2500.0]
+    assert best[0].expected_wins == pytest.approx(50 + 75)
