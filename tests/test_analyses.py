@@ -195,3 +195,31 @@ def test_budget_allocation_finds_analytic_optimum(spark):
     best = [r for r in rows if r.best_for_wins]
     assert [r.inbound_spend for r in best] == [2500.0]
     assert best[0].expected_wins == pytest.approx(50 + 75)
+
+
+def test_lost_note_keywords(gtm):
+    from funnelworks.operators.text import lost_note_keywords
+
+    opps = gtm.clean_opportunities.select(
+        "opportunity_id", "is_closed_lost", "lost_reason", "closed_lost_notes").collect()
+    per_reason = {}
+    for r in opps:
+        if not r.is_closed_lost or not r.lost_reason or r.closed_lost_notes is None:
+            continue
+        words, cur = set(), []
+        for ch in r.closed_lost_notes.lower() + " ":
+            if ch.isalpha() or ch.isdecimal():
+                cur.append(ch)
+            else:
+                if len(cur) >= 3:
+                    words.add("".join(cur))
+                cur = []
+        for w in words:
+            per_reason.setdefault(r.lost_reason, {}).setdefault(w, set()).add(r.opportunity_id)
+    expected = set()
+    for reason, words in per_reason.items():
+        ranked = sorted(((-len(ids - {None}), w) for w, ids in words.items()))
+        for rank, (neg, w) in enumerate(ranked[:20], start=1):
+            expected.add((reason, w, -neg, rank))
+    got = {tuple(r) for r in lost_note_keywords(gtm.clean_opportunities).collect()}
+    assert got == expected

@@ -54,3 +54,18 @@ def test_components(spark):
            for r in lead_account_components(leads, opps).collect()}
     assert got == union_find(lead_rows, opp_rows)
     assert got["L2"] == ("L1", 3, 2, 1)
+
+
+def test_components_on_real_tables(spark, data_root):
+    import os
+
+    from funnelworks.sources.tables import read_raw
+
+    for scale in ("sf0.001", "odd"):
+        leads = read_raw(spark, os.path.join(data_root, scale), "leads")
+        opps = read_raw(spark, os.path.join(data_root, scale), "opportunities")
+        lead_rows = [(r[0], r[1]) for r in leads.select("lead_id", "converted_opportunity_id").collect()]
+        opp_rows = [(r[0], r[1]) for r in opps.select("opportunity_id", "account_id").collect()]
+        got = {r.lead_id: (r.component_id, r.component_leads, r.component_opportunities, r.component_accounts)
+               for r in lead_account_components(leads, opps).collect()}
+        assert got == union_find(lead_rows, opp_rows), scale
