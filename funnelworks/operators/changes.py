@@ -106,7 +106,9 @@ def opportunity_stage_history(updates: DataFrame) -> DataFrame:
     daily extract cadence bounds.
     """
     rows = updates.where(F.col("opportunity_id").isNotNull()).distinct()
-    w = Window.partitionBy("opportunity_id").orderBy(*VERSION_ORDER)
+    # Versions that tie on every stamp are ordered by deletion, then stage
+    # (NULL first), so the history is the same on every run.
+    w = Window.partitionBy("opportunity_id").orderBy(*VERSION_ORDER, "is_deleted", F.asc_nulls_first("stage_name"))
     stepped = (
         rows.withColumn("_prev_stage", F.lag("stage_name").over(w))
         .withColumn("_prev_deleted", F.lag("is_deleted").over(w))
@@ -176,7 +178,7 @@ def stage_transitions_by_batch(opportunities: DataFrame, updates: DataFrame) ->
         )
     )
     live = updates.where(~F.col("is_deleted") & F.col("opportunity_id").isNotNull()).distinct()
-    w = Window.partitionBy("opportunity_id").orderBy("modified_at", "batch_id")
+    w = Window.partitionBy("opportunity_id").orderBy("modified_at", "batch_id", F.asc_nulls_first("stage_name"))
     with_prior = live.join(base_stage, "opportunity_id", "left").withColumn(
         "from_stage",
         F.when(F.row_number().over(w) == 1, F.col("_base_stage")).otherwise(F.lag("stage_name").over(w)),

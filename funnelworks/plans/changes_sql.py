@@ -10,11 +10,13 @@ from funnelworks.sources.schemas import LEAD_FIELDS, OPPORTUNITY_FIELDS
 
 def _upsert(base: str, updates: str, key: str, fields: list[str]) -> str:
     cols = ", ".join(fields)
+    # Versions tied on every stamp: the greatest record, column by column.
+    rest = ", ".join(f"{c} DESC NULLS LAST" for c in fields if c != key)
     return f"""
 WITH u AS (SELECT DISTINCT * FROM {updates} WHERE {key} IS NOT NULL),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY {key}
-    ORDER BY modified_at DESC, batch_id DESC, extracted_at DESC, is_deleted DESC) AS rn
+    ORDER BY modified_at DESC, batch_id DESC, extracted_at DESC, is_deleted DESC, {rest}) AS rn
   FROM u
 )
 SELECT {cols}, batch_id AS last_batch_id, modified_at AS last_modified_at
@@ -56,7 +58,7 @@ WITH base AS (
   SELECT live.*, base.base_stage,
     row_number() OVER w AS rn, lag(stage_name) OVER w AS prev_stage
   FROM live LEFT JOIN base USING (opportunity_id)
-  WINDOW w AS (PARTITION BY opportunity_id ORDER BY modified_at, batch_id)
+  WINDOW w AS (PARTITION BY opportunity_id ORDER BY modified_at, batch_id, stage_name NULLS FIRST)
 ), moves AS (
   SELECT batch_id, CASE WHEN rn = 1 THEN base_stage ELSE prev_stage END AS from_stage, stage_name AS to_stage,
     opportunity_id
@@ -73,7 +75,8 @@ WITH v AS (
 ), o AS (
   SELECT *, row_number() OVER w AS rn, lag(stage_name) OVER w AS prev_stage,
     lag(is_deleted) OVER w AS prev_deleted, lead(modified_at) OVER w AS next_modified
-  FROM v WINDOW w AS (PARTITION BY opportunity_id ORDER BY modified_at, batch_id, extracted_at)
+  FROM v WINDOW w AS (PARTITION BY opportunity_id
+    ORDER BY modified_at, batch_id, extracted_at, is_deleted, stage_name NULLS FIRST)
 ), s AS (
   SELECT *, sum(CASE WHEN NOT is_deleted AND (rn = 1 OR prev_deleted OR stage_name IS DISTINCT FROM prev_stage)
                      THEN 1 ELSE 0 END) OVER (PARTITION BY opportunity_id ORDER BY rn) AS period

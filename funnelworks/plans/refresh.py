@@ -9,6 +9,8 @@ stores the same tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -18,6 +20,8 @@ from funnelworks.plans.build import GtmModels
 from funnelworks.plans.quality import key_test_relations
 from funnelworks.sources.sinks import publish, write_table
 
+LOG = logging.getLogger(__name__)
+
 PUBLISHED = [
     "clean_leads",
     "clean_opportunities",
@@ -59,9 +63,8 @@ def refresh_gtm_models(spark: SparkSession, data_dir: str) -> DataFrame:
         counts[name] = df.count()
     tests = audits.run_data_tests(key_test_relations(m)).collect()
     failed = [f"{t['relation']}.{t['column_name']} {t['test']}" for t in tests if t["status"] != "pass"]
-    spark.sparkContext.setJobDescription(
-        f"funnel models built; key tests failing: {', '.join(failed) if failed else 'none'}"
-    )
+    if failed:
+        LOG.warning("funnel models built; key tests failing: %s", ", ".join(failed))
     funnel.unpersist()
     rows = [(name, counts[name], name in stored) for name in PUBLISHED + list(stored)]
     return spark.createDataFrame(rows, BUILD_SCHEMA)

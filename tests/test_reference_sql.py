@@ -66,16 +66,6 @@ def duck(data_dir, sql):
     return rel.columns, [tuple(norm(v) for v in row) for row in rel.fetchall()]
 
 
-# On the odd tables some versions tie on (modified_at, batch_id, extracted_at)
-# with different contents; either row may win, so only the columns that do not
-# depend on the choice are compared there.
-TIE_SAFE_COLUMNS = {
-    "upsert_leads": ["lead_id", "last_batch_id", "last_modified_at"],
-    "upsert_opportunities": ["opportunity_id", "last_batch_id", "last_modified_at"],
-    "stage_transitions_by_batch": ["batch_id"],
-}
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", list(CASES))
 def test_matches_reference_sql(spark, data_root, scale, name):
@@ -85,12 +75,6 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     cols, expected = duck(data_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(norm(v) for v in row) for row in df.collect()]
-    if scale == "odd" and name in TIE_SAFE_COLUMNS:
-        keep = [cols.index(c) for c in TIE_SAFE_COLUMNS[name]]
-        got = [tuple(r[i] for i in keep) for r in got]
-        expected = [tuple(r[i] for i in keep) for r in expected]
-        if name == "stage_transitions_by_batch":
-            got, expected = set(got), set(expected)
     assert Counter(got) == Counter(expected)
     if name in ("unit_economics", "channel_performance"):
         assert got == expected  # both are sorted by their keys
