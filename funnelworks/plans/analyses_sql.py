@@ -309,3 +309,31 @@ FROM (SELECT lead_id, max(predicted_sales_with_owner) FILTER (WHERE inferred_cha
       FROM clean_leads WHERE coalesce(lead_id <> '', false) GROUP BY lead_id)
 WHERE NOT conv AND p IS NOT NULL
 ORDER BY p DESC, lead_id LIMIT 100""")
+
+FUNNEL_LEAK_SIZING_SQL = with_models(f"""
+SELECT 'No Demo Held' AS lost_reason, lost_count, recovered_demos, won_per_held_pct,
+  recovered_wins, avg_won_ltv, recovered_wins * avg_won_ltv AS recoverable_revenue
+FROM (SELECT lost_count, recovered_demos, won_per_held_pct, avg_won_ltv,
+        round(recovered_demos * won_per_held_pct / 100.0)::BIGINT AS recovered_wins
+      FROM (SELECT lost_count, floor(lost_count * 0.5)::BIGINT AS recovered_demos FROM lost_reason),
+           (SELECT {pct('closed_won', 'demos_held')} AS won_per_held_pct, avg_won_ltv
+            FROM (SELECT count(DISTINCT opportunity_id) FILTER (WHERE demo_held) AS demos_held,
+                    count(DISTINCT opportunity_id) FILTER (WHERE is_closed_won) AS closed_won,
+                    {mean('estimated_annual_ltv', 'is_closed_won')} AS avg_won_ltv
+                  FROM lead_funnel)))""",
+    """lost_reason AS (SELECT count(DISTINCT opportunity_id) AS lost_count FROM clean_opportunities
+                      WHERE is_closed_lost AND lost_reason = 'No Demo Held')""")
+
+INBOUND_SPEND_RESPONSE_FIT_SQL = with_models("""
+SELECT n AS months_used,
+  CASE WHEN ok THEN slope END AS elasticity,
+  CASE WHEN ok THEN icpt END AS intercept,
+  CASE WHEN ok THEN 1.0 - (syy - sxy * sxy / sxx) / nullif(syy, 0) END AS r_squared
+FROM (SELECT count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS icpt, regr_sxx(y, x) AS sxx,
+        regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy, count(*) >= 3 AND regr_sxx(y, x) > 0 AS ok
+      FROM (SELECT ln(advertising_spend::DOUBLE) AS x, ln(inbound_wins::DOUBLE) AS y FROM spend
+            WHERE advertising_spend > 0 AND inbound_wins > 0))""",
+    *UNIT_ECONOMICS_CTES,
+    """spend AS (SELECT a.expense_month AS month, a.advertising_spend, coalesce(u.closed_won, 0) AS inbound_wins
+                FROM clean_ad_spend a LEFT JOIN unit_economics u
+                ON u.month = a.expense_month AND u.channel = 'inbound')""")

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from funnelworks.plans import analyses, analyses_sql, changes, changes_sql, models, models_sql, quality, quality_sql
+from funnelworks.plans import analyses, analyses_sql, changes, changes_sql, lists_sql, models, models_sql, quality, quality_sql
 
 TABLES = ["leads", "opportunities", "advertising", "expenses_salary_and_commissions", "lead_updates",
           "opportunity_updates"]
@@ -45,6 +45,12 @@ for _const in dir(quality_sql):
         CASES[_name] = (getattr(quality, _name), getattr(quality_sql, _const))
 
 
+for _const in dir(lists_sql):
+    if _const.endswith("_SQL"):
+        _name = _const[: -len("_SQL")].lower()
+        CASES[_name] = (getattr(analyses, _name), getattr(lists_sql, _const))
+
+
 def norm(v):
     if isinstance(v, datetime) and v.tzinfo is not None:
         v = v.astimezone(timezone.utc).replace(tzinfo=None)
