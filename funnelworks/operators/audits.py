@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.parsing import (
-    currency_amount,
     predicted_sales,
     present,
     repaired_date,

@@ -7,7 +7,6 @@ needs (lazily, as one Catalyst plan) and returns the analysis DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelworks.operators import (
     breakdowns,
