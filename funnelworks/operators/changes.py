@@ -187,3 +187,23 @@ def stage_transitions_by_batch(opportunities: DataFrame, updates: DataFrame) ->
     return moves.groupBy("batch_id", "from_stage", F.col("stage_name").alias("to_stage")).agg(
         F.count_distinct("opportunity_id").alias("opportunities")
     )
+
+
+def stage_dwell_times(history: DataFrame) -> DataFrame:
+    """How long deals stay in each stage, from closed stage periods.
+
+    One row per stage_name (exact text, NULL its own group): closed_periods
+    counts periods with an end; mean_hours and median_hours (nearest rank)
+    measure valid_to - valid_from; open_periods counts current periods.
+    """
+    hours = (F.col("valid_to").cast("long") - F.col("valid_from").cast("long")) / F.lit(3600.0)
+    return (
+        history.withColumn("_hours", F.when(F.col("valid_to").isNotNull(), hours))
+        .groupBy("stage_name")
+        .agg(
+            F.count("_hours").alias("closed_periods"),
+            F.count_if(F.col("is_current")).alias("open_periods"),
+            (F.sum("_hours") / F.count("_hours")).alias("mean_hours"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _hours)").alias("median_hours"),
+        )
+    )

@@ -92,3 +92,8 @@ def stage_transitions_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.stage_transitions_by_batch(
         read_raw(spark, data_dir, "opportunities"), read_raw(spark, data_dir, "opportunity_updates")
     )
+
+
+def stage_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time deals spend in each CRM stage, from the change extracts."""
+    return changes.stage_dwell_times(changes.opportunity_stage_history(read_raw(spark, data_dir, "opportunity_updates")))

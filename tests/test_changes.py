@@ -116,3 +116,14 @@ def test_stage_transitions(spark):
     )
     got = sorted(tuple(r) for r in changes.stage_transitions_by_batch(base, updates).collect())
     assert got == sorted([(2, "Open", "Closed Won", 1), (1, None, "Demo Set", 1), (3, None, "Open", 1)])
+
+
+def test_stage_dwell_times(spark):
+    rows = [upd("A", "Open", 1, 0), upd("A", "Demo Set", 2, 120), upd("A", "Closed Won", 3, 180),
+            upd("B", "Open", 1, 0), upd("B", "Closed Lost", 2, 600)]
+    history = changes.opportunity_stage_history(spark.createDataFrame(rows, OPPORTUNITY_UPDATES))
+    got = {r.stage_name: (r.closed_periods, r.open_periods, r.mean_hours, r.median_hours)
+           for r in changes.stage_dwell_times(history).collect()}
+    assert got["Open"] == (2, 0, (2 + 10) / 2, 2.0)
+    assert got["Demo Set"] == (1, 0, 1.0, 1.0)
+    assert got["Closed Won"] == (0, 1, None, None)
