@@ -6,6 +6,8 @@ shuffle join sends every row of one key to one task.  ``skew_safe_left_join``
 splits the work three ways:
 
 * rows whose key is NULL can never match; they skip the shuffle entirely;
+  so do rows of a hot key that has no partner on the other side (an empty
+  link text, say), found by a probe bounded by the hot-key list;
 * hot keys (each holding at least ``hot_share`` of the keyed rows, so at most
   ``1 / hot_share`` of them exist) are spread over ``salt_buckets`` tasks by
   salting the large side and replicating only the hot rows of the other side;
@@ -81,6 +83,16 @@ def skew_safe_left_join(
         joined = keyed.join(right, cond_cold, "left")
         return unkeyed.unionByName(joined)
 
+    # Hot keys without any partner keep their rows out of every shuffle.
+    partnered = [r[0] for r in right.where(F.col(right_key).isin(hot)).select(right_key).distinct().collect()]
+    lonely = [k for k in hot if k not in set(partnered)]
+    if lonely:
+        unkeyed = unkeyed.unionByName(keyed.where(F.col(left_key).isin(lonely)).select("*", *null_right))
+        keyed = keyed.where(~F.col(left_key).isin(lonely))
+    hot = partnered
+    if not hot:
+        return unkeyed.unionByName(keyed.join(right, cond_cold, "left"))
+
     is_hot_left = F.col(left_key).isin(hot)
     is_hot_right = F.col(right_key).isin(hot)
 
