@@ -61,13 +61,14 @@ def run_unit_economics_stream(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
+        present_tables = {r[0] for r in batch.groupBy(KIND).count().collect()}
         now = {}
         for name, base, key, fields, _ in tables:
             rows = batch.where(F.col(KIND) == F.lit(name)).select(*fields, *CHANGE_FIELDS)
             current = state.read_before(spark, roots[name], epoch_id, changes.initial_state(base, key, fields).schema)
             if current is None:
                 current = changes.initial_state(base, key, fields)
-            if not rows.isEmpty():
+            if name in present_tables:
                 state.commit(changes.merge_changes(current, rows, key, fields), roots[name], epoch_id)
             now[name] = _current(spark, roots[name], base, key, fields)
         state.commit(report(now["leads"], now["opportunities"]), roots["report"], epoch_id)

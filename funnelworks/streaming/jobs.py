@@ -3,7 +3,7 @@
 Each job takes the folder holding the raw base tables and a landing folder
 where change files arrive (one or more files per extract run, with the
 columns of the change extract).  State and checkpoints live under the shared
-work folder, named after the job and its inputs.
+table folder, named after the job and its inputs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.sources.schemas import LEAD_FIELDS, LEAD_UPDATES, OPPORTUNITY_FIELDS, OPPORTUNITY_UPDATES
-from funnelworks.sources.sinks import work_dir
+from funnelworks.sources.sinks import table_location
 from funnelworks.sources.tables import RawTables, read_raw
 from funnelworks.streaming.demos import run_daily_demo_outcomes
 from funnelworks.streaming.economics import run_unit_economics_stream
@@ -22,8 +22,9 @@ from funnelworks.streaming.upserts import merge_stream, read_changes
 
 
 def stream_root(spark: SparkSession, job: str, *inputs: str) -> str:
+    """Folder of a job's state and checkpoint, next to the stored tables."""
     digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/funnelworks_streams/{job}/{digest}"
+    return table_location(spark, f"streams/{job}/{digest}")
 
 
 def stream_lead_upserts(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
