@@ -57,11 +57,9 @@ def run_daily_demo_outcomes(spark: SparkSession, stream: DataFrame, state_root:
             kept = batch
             new_clock = seen
         else:
-            watermark = clock.select((F.col("max_seen") - F.expr(LATENESS)).alias("_wm"))
-            # One-row clock: broadcast to compare every row with it.
-            kept = batch.crossJoin(F.broadcast(watermark)).where(
-                F.col("_wm").isNull() | (F.col("modified_at") >= F.col("_wm"))
-            ).drop("_wm")
+            # The clock is one value: read it and compare every row with it.
+            watermark = clock.select((F.col("max_seen") - F.expr(LATENESS)).alias("_wm")).first()[0]
+            kept = batch if watermark is None else batch.where(F.col("modified_at") >= F.lit(watermark))
             new_clock = clock.unionByName(seen).agg(F.max("max_seen").alias("max_seen"))
         current = state.read_before(spark, state_root, epoch_id)
         fresh = latest_per_deal(kept)
