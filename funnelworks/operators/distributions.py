@@ -49,7 +49,8 @@ def touches_by_stage(funnel: DataFrame) -> DataFrame:
 def closed_deals_by_close_month(funnel: DataFrame) -> DataFrame:
     """Bookings per close month and channel with the median days to close.
 
-    The median counts each won opportunity once, at its smallest day count.
+    The median counts each distinct won opportunity once, at its smallest
+    day count: the smallest value with at least half of them at or below it.
     """
     closed = funnel.where(
         F.col("close_date").isNotNull() & (F.col("is_closed_won") | F.col("is_closed_lost"))
@@ -59,12 +60,18 @@ def closed_deals_by_close_month(funnel: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT opportunity_id) FILTER (WHERE is_closed_lost)").alias("closed_lost"),
         F.sum(F.when(F.col("is_closed_won"), F.col("estimated_annual_ltv"))).alias("won_annual_ltv"),
     )
+    # Every won deal of the group counts; one whose day count is unknown can
+    # never be at or below a value, so it sorts last.  The median is NULL
+    # when the known values do not reach half of the deals.
+    unknown = F.lit(2**62)
     per_deal = (
-        closed.where(F.col("is_closed_won") & F.col("days_to_close").isNotNull())
+        closed.where(F.col("is_closed_won"))
         .groupBy("close_month", "resolved_channel", "opportunity_id")
-        .agg(F.min("days_to_close").alias("days_to_close"))
+        .agg(F.coalesce(F.min("days_to_close"), unknown).alias("days_to_close"))
         .groupBy("close_month", "resolved_channel")
-        .agg(nearest_rank("days_to_close", 0.5).alias("median_days_to_close"))
+        .agg(nearest_rank("days_to_close", 0.5).alias("_median"))
+        .select("close_month", "resolved_channel",
+                F.when(F.col("_median") != unknown, F.col("_median")).alias("median_days_to_close"))
     )
     return counts.join(per_deal, ["close_month", "resolved_channel"], "left")
 

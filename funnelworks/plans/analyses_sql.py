@@ -106,9 +106,12 @@ FROM (SELECT close_month, resolved_channel,
 LEFT JOIN med m USING (close_month, resolved_channel)""",
     """closed AS (SELECT *, date_trunc('month', close_date)::DATE AS close_month FROM lead_funnel
                  WHERE close_date IS NOT NULL AND (is_closed_won OR is_closed_lost))""",
-    """per_deal AS (SELECT close_month, resolved_channel, opportunity_id, min(days_to_close) AS d FROM closed
-                   WHERE is_closed_won AND days_to_close IS NOT NULL GROUP BY ALL)""",
-    nearest_rank("per_deal", "close_month, resolved_channel", "d", 0.5, "med"))
+    """per_deal AS (SELECT close_month, resolved_channel, opportunity_id,
+                   coalesce(min(days_to_close), 4611686018427387904) AS d
+                   FROM closed WHERE is_closed_won GROUP BY ALL)""",
+    nearest_rank("per_deal", "close_month, resolved_channel", "d", 0.5, "med_any"),
+    """med AS (SELECT close_month, resolved_channel, CASE WHEN v < 4611686018427387904 THEN v END AS v
+              FROM med_any)""")
 
 INBOUND_COHORT_CONVERSION_SQL = lead_rate_breakdown(
     "date_trunc('month', form_submission_date)::DATE AS form_month", "form_month",

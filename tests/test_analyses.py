@@ -223,3 +223,28 @@ def test_lost_note_keywords(gtm):
             expected.add((reason, w, -neg, rank))
     got = {tuple(r) for r in lost_note_keywords(gtm.clean_opportunities).collect()}
     assert got == expected
+
+
+def test_close_month_median_counts_unknown_days(spark):
+    """Won deals with an unreadable creation date count, but never at or below a value."""
+    from funnelworks.plans.build import GtmModels
+    from funnelworks.sources.schemas import ADVERTISING, LEADS, OPPORTUNITIES, TEAM_COSTS
+    from funnelworks.sources.tables import RawTables
+    from tests.fixtures import lead, opp
+
+    leads = [lead(f"L{i}", None, 1, 0, 0, None, "1000", f"O{i}") for i in range(1, 6)]
+    opps = [
+        opp("O1", "Closed Won", None, "Cold call", "2024-03-01 09:00:00", "TRUE", None, None, "2024-03-06"),
+        opp("O2", "Closed Won", None, "Cold call", "bad", "TRUE", None, None, "2024-03-20"),
+        opp("O3", "Closed Won", None, "Youtube", "2024-03-01 09:00:00", "TRUE", None, None, "2024-03-04"),
+        opp("O4", "Closed Won", None, "Youtube", "bad", "TRUE", None, None, "2024-03-10"),
+        opp("O5", "Closed Won", None, "Youtube", "bad", "TRUE", None, None, "2024-03-11"),
+    ]
+    raw = RawTables(
+        spark.createDataFrame(leads, LEADS), spark.createDataFrame(opps, OPPORTUNITIES),
+        spark.createDataFrame([], ADVERTISING), spark.createDataFrame([], TEAM_COSTS),
+    )
+    got = {r.resolved_channel: (r.closed_won, r.median_days_to_close)
+           for r in distributions.closed_deals_by_close_month(GtmModels(raw).lead_funnel).collect()}
+    # outbound: 2 won, one known value (5) covers half -> 5; inbound: 3 won, one known (3) < half -> NULL.
+    assert got == {"outbound": (2, 5), "inbound": (3, None)}
