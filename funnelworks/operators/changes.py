@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.parsing import present
+from funnelworks.operators.joins import broadcast_if_small
 
 VERSION_ORDER = ["modified_at", "batch_id", "extracted_at"]
 STATE_EXTRA = ["last_batch_id", "last_modified_at"]
@@ -54,6 +55,11 @@ def initial_state(base: DataFrame, key: str, record_cols: list[str]) -> DataFram
     )
 
 
+# Touched keys up to this many are broadcast, so the stored state is not
+# shuffled just to find the rows a batch replaces (about 50 bytes a key).
+BROADCAST_KEYS = 2_000_000
+
+
 def merge_changes(state: DataFrame, updates: DataFrame, key: str, record_cols: list[str]) -> DataFrame:
     """Apply change rows to a state table (with tombstones) and return the new state.
 
@@ -62,7 +68,9 @@ def merge_changes(state: DataFrame, updates: DataFrame, key: str, record_cols: l
     were never updated are replaced.  ``state`` is read twice, so callers
     that chain merges should pass a stored or checkpointed state.
     """
-    touched = updates.where(F.col(key).isNotNull()).select(key).distinct()
+    touched = broadcast_if_small(
+        updates.where(F.col(key).isNotNull()).select(key).distinct(), BROADCAST_KEYS
+    )
     untouched = state.join(touched, key, "left_anti")
     earlier = state.where(F.col("last_batch_id") > 0).join(touched, key, "left_semi").select(
         *record_cols,

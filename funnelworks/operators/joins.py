@@ -112,3 +112,12 @@ def skew_safe_left_join(
     ).drop(SALT, "_rsalt")
 
     return unkeyed.unionByName(cold).unionByName(hot_joined)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is taken first, so only a side of proven size is shipped to
+    every executor; a larger side stays a normal shuffle-join input.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
