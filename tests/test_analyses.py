@@ -182,7 +182,10 @@ def test_cost_breakdown_and_trends(gtm):
 
 
 def test_budget_allocation_finds_analytic_optimum(spark):
-    """sqrt response inbound and CAC 100 outbound: the best inbound spend is 2500 of 10000."""
+    """sqrt response inbound and CAC 100 outbound: the best inbound spend is 2500 of 10000.
+
+    The summaries are made up for the test.
+    """
     from decimal import Decimal
 
     fit = spark.createDataFrame([(4, 0.5, 0.0, 1.0)], "months_used bigint, elasticity double, intercept double, r_squared double")
@@ -226,7 +229,10 @@ def test_lost_note_keywords(gtm):
 
 
 def test_close_month_median_counts_unknown_days(spark):
-    """Won deals with an unreadable creation date count, but never at or below a value."""
+    """Won deals with an unreadable creation date count, but never at or below a value.
+
+    The leads and deals are made up for the test.
+    """
     from funnelworks.plans.build import GtmModels
     from funnelworks.sources.schemas import ADVERTISING, LEADS, OPPORTUNITIES, TEAM_COSTS
     from funnelworks.sources.tables import RawTables

@@ -1,4 +1,7 @@
-"""Cleaning rules on single values, including the odd ones of the exports."""
+"""Cleaning rules on single values, including the odd ones of the exports.
+
+The dirty texts are made up for the tests.
+"""
 
 from datetime import date, datetime
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Lead groups through shared deals and accounts against a union-find."""
+"""Lead groups through shared deals and accounts against a union-find.
+
+The ids of the first test are made up for it.
+"""
 
 from funnelworks.operators.graph import lead_account_components
 from funnelworks.sources.schemas import LEADS, OPPORTUNITIES

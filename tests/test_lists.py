@@ -1,4 +1,7 @@
-"""List-as-text parsing: well-formed lists, escapes, None and malformed text."""
+"""List-as-text parsing: well-formed lists, escapes, None and malformed text.
+
+The list texts of the first test are made up for it.
+"""
 
 from pyspark.sql import functions as F
 

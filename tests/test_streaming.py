@@ -1,4 +1,7 @@
-"""Streaming merges survive stops and equal the batch merge."""
+"""Streaming merges survive stops and equal the batch merge.
+
+The deal rows of the late-row test are made up for it.
+"""
 
 import os
 import tempfile
