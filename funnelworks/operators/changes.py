@@ -204,14 +204,16 @@ def stage_dwell_times(history: DataFrame) -> DataFrame:
     counts periods with an end; mean_hours and median_hours (nearest rank)
     measure valid_to - valid_from; open_periods counts current periods.
     """
-    hours = (F.col("valid_to").cast("long") - F.col("valid_from").cast("long")) / F.lit(3600.0)
+    seconds = F.col("valid_to").cast("long") - F.col("valid_from").cast("long")
     return (
-        history.withColumn("_hours", F.when(F.col("valid_to").isNotNull(), hours))
+        history.withColumn("_seconds", F.when(F.col("valid_to").isNotNull(), seconds))
+        .withColumn("_hours", F.col("_seconds") / F.lit(3600.0))
         .groupBy("stage_name")
         .agg(
             F.count("_hours").alias("closed_periods"),
             F.count_if(F.col("is_current")).alias("open_periods"),
-            (F.sum("_hours") / F.count("_hours")).alias("mean_hours"),
+            # Whole seconds sum exactly, so the mean does not depend on order.
+            (F.sum("_seconds").cast("double") / F.count("_seconds") / F.lit(3600.0)).alias("mean_hours"),
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _hours)").alias("median_hours"),
         )
     )

@@ -88,3 +88,19 @@ SELECT opportunity_id, arg_min_null(stage_name, rn) AS stage_name, arg_min(modif
 FROM s WHERE NOT is_deleted
 GROUP BY opportunity_id, period
 """
+
+STAGE_DWELL_TIMES_SQL = f"""
+WITH history AS ({OPPORTUNITY_STAGE_HISTORY_SQL}),
+d AS (SELECT *, CASE WHEN valid_to IS NOT NULL
+                     THEN epoch(valid_to)::BIGINT - epoch(valid_from)::BIGINT END AS seconds FROM history),
+d2 AS (SELECT *, seconds / 3600.0 AS hours FROM d),
+ranked AS (SELECT stage_name, hours,
+             row_number() OVER (PARTITION BY stage_name ORDER BY hours) AS rn,
+             count(hours) OVER (PARTITION BY stage_name) AS n
+           FROM d2 WHERE hours IS NOT NULL)
+SELECT stage_name, count(hours) AS closed_periods, count(*) FILTER (WHERE is_current) AS open_periods,
+  sum(seconds)::DOUBLE / nullif(count(seconds), 0) / 3600.0 AS mean_hours,
+  (SELECT min(hours) FROM ranked r WHERE r.stage_name IS NOT DISTINCT FROM d2.stage_name
+     AND r.rn >= ceil(0.5 * r.n - 1e-9)) AS median_hours
+FROM d2 GROUP BY stage_name
+"""
