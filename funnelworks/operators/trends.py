@@ -210,7 +210,7 @@ def budget_allocation(
     of both channels.  All inputs are single-row or per-channel summaries.
     """
     mean_cost = monthly_costs.groupBy("expense_month").agg(F.sum("total_channel_cost").alias("c")).agg(
-        F.avg("c").alias("mean_monthly_cost")
+        ratio(F.sum("c"), F.count("c")).alias("mean_monthly_cost")
     )
     per_channel = channel_performance.groupBy().agg(
         F.max(F.when(F.col("channel") == "outbound", F.col("cac_6mo"))).alias("outbound_cac"),

@@ -340,3 +340,34 @@ FROM (SELECT count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS i
     """spend AS (SELECT a.expense_month AS month, a.advertising_spend, coalesce(u.closed_won, 0) AS inbound_wins
                 FROM clean_ad_spend a LEFT JOIN unit_economics u
                 ON u.month = a.expense_month AND u.channel = 'inbound')""")
+
+BUDGET_ALLOCATION_SQL = with_models("""
+SELECT budget, inbound_share, inbound_spend, outbound_spend, expected_inbound_wins, expected_outbound_wins,
+  expected_wins, expected_annual_value, ltv_to_cac,
+  coalesce(expected_wins = max(expected_wins) OVER (), false) AS best_for_wins,
+  coalesce(ltv_to_cac = max(ltv_to_cac) OVER (), false) AS best_for_ltv_to_cac
+FROM (SELECT *, expected_inbound_wins + expected_outbound_wins AS expected_wins,
+        expected_inbound_wins * inbound_ltv + expected_outbound_wins * outbound_ltv AS expected_annual_value,
+        (expected_inbound_wins * inbound_ltv + expected_outbound_wins * outbound_ltv) / nullif(budget, 0)
+          AS ltv_to_cac
+      FROM (SELECT budget, inbound_share, inbound_spend, budget - inbound_spend AS outbound_spend,
+              CASE WHEN inbound_spend > 0 THEN exp(intercept) * pow(inbound_spend, elasticity)
+                   WHEN elasticity IS NOT NULL THEN 0.0 END AS expected_inbound_wins,
+              coalesce((budget - inbound_spend) / nullif(outbound_cac, 0), 0.0) AS expected_outbound_wins,
+              inbound_ltv, outbound_ltv
+            FROM (SELECT *, step / 20.0 AS inbound_share, budget * (step / 20.0) AS inbound_spend
+                  FROM fit, perf, month_budget, range(0, 21) r(step))))""",
+    *UNIT_ECONOMICS_CTES, *CHANNEL_PERFORMANCE_CTES,
+    """spend AS (SELECT a.expense_month AS month, a.advertising_spend, coalesce(u.closed_won, 0) AS inbound_wins
+                FROM clean_ad_spend a LEFT JOIN unit_economics u
+                ON u.month = a.expense_month AND u.channel = 'inbound')""",
+    """fit AS (SELECT CASE WHEN count(*) >= 3 AND regr_sxx(y, x) > 0 THEN regr_slope(y, x) END AS elasticity,
+                      CASE WHEN count(*) >= 3 AND regr_sxx(y, x) > 0 THEN regr_intercept(y, x) END AS intercept
+              FROM (SELECT ln(advertising_spend::DOUBLE) AS x, ln(inbound_wins::DOUBLE) AS y FROM spend
+                    WHERE advertising_spend > 0 AND inbound_wins > 0))""",
+    """perf AS (SELECT max(cac_6mo) FILTER (WHERE channel = 'outbound') AS outbound_cac,
+                       max(avg_ltv_won_deals) FILTER (WHERE channel = 'inbound') AS inbound_ltv,
+                       max(avg_ltv_won_deals) FILTER (WHERE channel = 'outbound') AS outbound_ltv
+               FROM channel_performance)""",
+    """month_budget AS (SELECT sum(c)::DOUBLE / nullif(count(c), 0) AS budget
+                FROM (SELECT expense_month, sum(total_channel_cost) AS c FROM monthly_channel_costs GROUP BY ALL))""")
