@@ -259,3 +259,17 @@ CHANNEL_PERFORMANCE_CTES = (
 )
 
 CHANNEL_PERFORMANCE_SQL = with_models(CHANNEL_PERFORMANCE_SELECT + "ORDER BY channel", CHANNEL_PERFORMANCE_PARTS_CTE)
+
+# One row per built relation with its row count; the two reports are stored.
+REFRESH_GTM_MODELS_SQL = with_models(
+    "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS relation, count(*) AS row_count, {str(stored).lower()} AS stored FROM {name}"
+        for name, stored in [
+            ("clean_leads", False), ("clean_opportunities", False), ("clean_ad_spend", False),
+            ("clean_team_costs", False), ("lead_funnel", False), ("monthly_channel_costs", False),
+            ("unit_economics", True), ("channel_performance", True),
+        ]
+    ),
+    *UNIT_ECONOMICS_CTES,
+    *CHANNEL_PERFORMANCE_CTES,
+)

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from funnelworks.plans import analyses, analyses_sql, changes, changes_sql, lists_sql, models, models_sql, quality, quality_sql
+from funnelworks.plans import analyses, analyses_sql, changes, changes_sql, lists_sql, models, models_sql, quality, quality_sql, refresh
 
 TABLES = ["leads", "opportunities", "advertising", "expenses_salary_and_commissions", "lead_updates",
           "opportunity_updates"]
@@ -23,6 +23,7 @@ CASES = {
     "monthly_channel_costs": (models.monthly_channel_costs, models_sql.MONTHLY_CHANNEL_COSTS_SQL),
     "unit_economics": (models.unit_economics, models_sql.UNIT_ECONOMICS_SQL),
     "channel_performance": (models.channel_performance, models_sql.CHANNEL_PERFORMANCE_SQL),
+    "refresh_gtm_models": (refresh.refresh_gtm_models, models_sql.REFRESH_GTM_MODELS_SQL),
 }
 
 
