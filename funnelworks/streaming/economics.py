@@ -16,16 +16,14 @@ from funnelworks.plans.build import GtmModels
 from funnelworks.sources.schemas import CHANGE_COLUMNS, LEAD_FIELDS, OPPORTUNITY_FIELDS
 from funnelworks.sources.tables import RawTables
 from funnelworks.streaming import state
+from funnelworks.streaming.upserts import current_state, merge_batch
 
 CHANGE_FIELDS = [name for name, _ in CHANGE_COLUMNS]
 KIND = "_table"
 
 
 def _current(spark: SparkSession, root: str, base: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    latest = state.read_latest(spark, root, changes.initial_state(base, key, fields).schema)
-    if latest is None:
-        latest = changes.initial_state(base, key, fields)
-    return changes.visible(latest, fields).select(*fields)
+    return changes.visible(current_state(spark, base, key, fields, root), fields).select(*fields)
 
 
 def run_unit_economics_stream(
@@ -65,11 +63,8 @@ def run_unit_economics_stream(
         now = {}
         for name, base, key, fields, _ in tables:
             rows = batch.where(F.col(KIND) == F.lit(name)).select(*fields, *CHANGE_FIELDS)
-            current = state.read_before(spark, roots[name], epoch_id, changes.initial_state(base, key, fields).schema)
-            if current is None:
-                current = changes.initial_state(base, key, fields)
             if name in present_tables:
-                state.commit(changes.merge_changes(current, rows, key, fields), roots[name], epoch_id)
+                merge_batch(spark, base, rows, key, fields, roots[name], epoch_id)
             now[name] = _current(spark, roots[name], base, key, fields)
         state.commit(report(now["leads"], now["opportunities"]), roots["report"], epoch_id)
         batch.unpersist()
