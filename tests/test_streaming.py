@@ -59,6 +59,9 @@ def test_stream_upserts_restart(spark, sf001):
     expected = sorted(tuple(r) for r in changes.upsert(base, updates, "opportunity_id", OPPORTUNITY_FIELDS).collect())
     assert streamed == expected
     assert again == expected
+    # More than 16 batches ran, so the delta store has compacted at least once.
+    if len(batches) >= 16:
+        assert any(name.startswith("v=") for name in os.listdir(os.path.join(work, "state", "snapshots")))
 
 
 def test_read_changes_declares_schema(spark):
