@@ -1,12 +1,10 @@
 """Connected groups of leads linked through shared opportunities and accounts.
 
 Nodes are lead, opportunity and account ids, tagged by kind so ids of
-different kinds never match.  Components come from iterative minimum-label
-propagation: every node repeatedly takes the smallest label among itself and
-its neighbours until no label changes.  Each round is a join of edges to
-labels (skew-safe: a chain deal can have a large share of all leads as
-neighbours) and a map-side combined ``min`` aggregation; labels are
-checkpointed every round so lineage stays one round deep.
+different kinds never match.  Components come from label propagation with
+shortcuts.  Each round joins edges to labels, where adaptive execution splits
+the partition of a hub (a chain deal can have a large share of all leads as
+neighbours), and takes minima that are combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.parsing import present
-from funnelworks.operators.joins import find_hot_keys, skew_safe_left_join
 
 # Kind tags sort leads first, so a component's smallest label is its
 # smallest lead id whenever it holds a lead.
@@ -44,30 +41,44 @@ def link_graph(leads: DataFrame, opportunities: DataFrame) -> tuple[DataFrame, D
     return nodes, edges
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, label) with label = smallest node of the node's component."""
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) with label = smallest node of the node's component.
+
+    ``edges`` has (src, dst) in both directions; its nodes are the result's.
+    Every node points at a parent, itself at first.  In each round a node
+    takes the smallest grandparent among its neighbours and offers it to its
+    own parent as well, so whole trees merge and paths halve: rounds grow
+    with the logarithm of a component's length.  Labels and edges are
+    checkpointed, so lineage stays one round deep.
+    """
     edges = edges.checkpoint()
-    hot = find_hot_keys(edges, "src", 0.001, 1000)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = edges.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.min("dst"), F.first("src")).alias("parent")
+    ).checkpoint()
     while True:
-        offers = skew_safe_left_join(edges, labels, "src", "node", hot_keys=hot, salt_columns=["dst"]).select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        above = labels.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
+        known = labels.join(above, "parent").select("node", "parent", "grand").checkpoint()
+        offered = (
+            edges.join(known.select(F.col("node").alias("dst"), "grand"), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("grand").alias("offer"))
         )
-        labels = updated
-        if changed == 0:
-            return labels
+        offers = known.join(offered, "node").select(
+            F.explode(F.array(
+                F.struct("node", F.least("grand", "offer").alias("parent"), F.col("parent").alias("old")),
+                F.struct(F.col("parent").alias("node"), F.col("offer").alias("parent"),
+                         F.lit(None).cast(labels.schema["node"].dataType).alias("old")),
+            )).alias("o")
+        ).select("o.*")
+        labels = offers.groupBy("node").agg(F.min("parent").alias("parent"), F.max("old").alias("old")).checkpoint()
+        if labels.where("parent != old").isEmpty():
+            return labels.select("node", F.col("parent").alias("label"))
 
 
 def lead_account_components(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
     nodes, edges = link_graph(leads, opportunities)
-    labels = connected_labels(nodes, edges)
+    linked = connected_components(edges)
+    labels = nodes.join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     kind = F.substring("node", 1, 1)
     sizes = labels.groupBy("label").agg(
         F.count_if(kind == LEAD).alias("component_leads"),
