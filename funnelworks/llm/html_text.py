@@ -1,11 +1,11 @@
 """Main text of web pages by two-pass block rules.
 
-A page is cut into blocks at its block-level tags.  The first pass decides
-the clear ones: a block that is mostly links, or lies in a part of the page
-marked as navigation, notice, advert, form or comments, is boilerplate; a
-block with enough words and enough function words among them is text.  The
-second pass gives every undecided block, mostly short ones such as headings,
-the label of its nearest decided neighbour.
+A page is cut into blocks at its block-level tags.  Parts marked as
+navigation, notice, advert, form or comments are left out.  The first pass
+decides the clear blocks: one that is mostly links is boilerplate, one with
+enough words and enough function words among them is text.  The second pass
+gives every undecided block, mostly short ones such as headings, the label of
+its nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ def blocks_of(html: str) -> list[Block]:
 def first_label(block: Block) -> bool | None:
     """True for text, False for boilerplate, None where the block alone does not tell."""
     text = block.text
-    if block.side or block.link_chars > MAX_LINK_SHARE * len(text):
+    if block.link_chars > MAX_LINK_SHARE * len(text):
         return False
     words = LETTERS.findall(text)
     if len(words) < MIN_WORDS:
@@ -167,7 +167,7 @@ def second_labels(labels: list[bool | None], articles: list[bool]) -> list[bool]
 
 def main_text(html: str) -> str:
     """The article's blocks, white space collapsed, joined by an empty line."""
-    blocks = blocks_of(html)
+    blocks = [b for b in blocks_of(html) if not b.side]
     labels = second_labels([first_label(b) for b in blocks], [b.article for b in blocks])
     return "\n\n".join(b.text for b, keep in zip(blocks, labels) if keep)
 

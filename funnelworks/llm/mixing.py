@@ -192,7 +192,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     times.  The same documents and seed give the same mix.  A source's words
     in the mix differ from its target by less than a document.  NULL is a
     source of its own; documents without words count nothing towards a
-    target; rows that share an id get the same number of copies.
+    target; rows of a source that share an id get the same number of copies.
     """
     sized = _sized(docs, id_column, text_column, source_column)
     plan = sampling_plan(sized, weights, share, max_copies, seed)
