@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One list element: a quoted string with backslash escapes, or None.
-ELEMENT = r"""'(?:[^'\\]|\\[\s\S])*'|"(?:[^"\\]|\\[\s\S])*"|None"""
+# One list element: a quoted string with backslash escapes, or None.  The
+# possessive quantifiers never step back, so texts of any length are read
+# without deep recursion.
+ELEMENT = r"""'(?:[^'\\]++|\\[\s\S])*+'|"(?:[^"\\]++|\\[\s\S])*+"|None"""
 # A whole list: brackets around zero or more comma-separated elements.
-LIST = rf"""^\s*\[\s*(?:(?:{ELEMENT})(?:\s*,\s*(?:{ELEMENT}))*)?\s*\]\s*$"""
+LIST = rf"""^\s*\[\s*(?:(?:{ELEMENT})(?:\s*,\s*(?:{ELEMENT}))*+)?\s*\]\s*$"""
 
 
 def reads_as_list(text: Column) -> Column:

@@ -39,9 +39,11 @@ def repaired_date(c: Column | str) -> Column:
 def wall_clock_timestamp(c: Column | str) -> Column:
     """ISO date-time text read as its wall-clock time; zone suffix ignored.
 
-    No year repair; text that is not an ISO date-time gives NULL.
+    No year repair; text that does not start with a whole ISO date, or has
+    spaces around it, gives NULL.
     """
-    return col_of(c).try_cast("timestamp_ntz")
+    c = col_of(c)
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}(?:[T ].*\S)?$"), c.try_cast("timestamp_ntz"))
 
 
 def month_label(c: Column | str, what: str = "month label") -> Column:

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 from funnelworks.operators import changes
 from funnelworks.sources.schemas import LEAD_FIELDS, OPPORTUNITY_FIELDS
-from funnelworks.sources.sinks import committed_versions, table_location, write_table
-from funnelworks.sources.tables import read_raw
+from funnelworks.sources.sinks import committed_versions, file_versions, table_location, write_table
+from funnelworks.sources.tables import read_raw, table_path
 
 
-def _source_digest(data_dir: str, *frames: DataFrame) -> str:
-    """Identity of the inputs, so states of different data never mix."""
-    parts = [data_dir] + sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+def _base_version(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Identity of a base table: where it lies and the size and time of its files.
+
+    A merged state belongs to one base version.  New change extracts leave it
+    as it is, so only their batches are merged; a replaced base starts anew.
+    """
+    path = table_path(data_dir, table)
+    return hashlib.sha1("\n".join([path, *file_versions(spark, path)]).encode()).hexdigest()[:16]
 
 
 def apply_pending_batches(
@@ -62,7 +66,7 @@ def upsert_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     base = read_raw(spark, data_dir, "leads")
     updates = read_raw(spark, data_dir, "lead_updates")
     return apply_pending_batches(
-        spark, "leads_current", base, updates, "lead_id", LEAD_FIELDS, _source_digest(data_dir, base, updates)
+        spark, "leads_current", base, updates, "lead_id", LEAD_FIELDS, _base_version(spark, data_dir, "leads")
     )
 
 
@@ -72,14 +76,14 @@ def upsert_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_raw(spark, data_dir, "opportunity_updates")
     return apply_pending_batches(
         spark, "opportunities_current", base, updates, "opportunity_id", OPPORTUNITY_FIELDS,
-        _source_digest(data_dir, base, updates),
+        _base_version(spark, data_dir, "opportunities"),
     )
 
 
 def opportunity_stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated stage periods of every opportunity, stored as a table."""
     history = changes.opportunity_stage_history(read_raw(spark, data_dir, "opportunity_updates"))
-    return write_table(history, spark, "opportunity_stage_history", ["opportunity_id", "valid_from"])
+    return write_table(history, spark, "opportunity_stage_history")
 
 
 def lead_conversion_events(spark: SparkSession, data_dir: str) -> DataFrame:

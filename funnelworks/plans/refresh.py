@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from funnelworks.operators import audits
@@ -46,7 +47,7 @@ def refresh_gtm_models(spark: SparkSession, data_dir: str) -> DataFrame:
     counts: dict[str, int] = {}
     # Month labels are read first: a bad label raises here, before any write.
     for name in ("clean_ad_spend", "clean_team_costs"):
-        counts[name] = getattr(m, name).count()
+        counts[name] = getattr(m, name).agg(F.count("*"), F.max("expense_month")).first()[0]
     funnel = m.keep_funnel()
     for name in PUBLISHED:
         publish(getattr(m, name), name)

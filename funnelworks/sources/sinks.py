@@ -87,3 +87,13 @@ def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> li
             if fs.exists(marker):
                 found.append(int(name[len(prefix):]))
     return sorted(found)
+
+
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of each data file of a table."""
+    fs, root, _ = _fs_and_path(spark, path)
+    return sorted(
+        f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}"
+        for f in fs.listStatus(root)
+        if not f.getPath().getName().startswith(("_", "."))
+    )

@@ -1,19 +1,19 @@
 """Daily demo outcomes from the opportunity change stream with a watermark.
 
-The watermark after micro-batch ``b`` is the greatest ``modified_at`` seen in
-batches up to ``b`` minus two days; a row of batch ``b`` whose
-``modified_at`` is below the watermark left by batch ``b - 1`` arrives too
-late and is dropped.  The event-time clock (greatest ``modified_at`` so far)
-is a one-row table versioned by micro-batch next to the state, so a replayed
-batch sees exactly the clock it saw the first time and a restart gives the
-same result.  Kept rows are reduced to the latest version per deal (exact
+The watermark after extract run ``b`` is the greatest ``modified_at`` seen in
+runs up to ``b`` minus two days; a row of run ``b`` whose ``modified_at`` is
+below the watermark left by the runs before it arrives too late and is
+dropped.  The event-time clock keeps the greatest ``modified_at`` of each run,
+so it does not matter in how many files or micro-batches a run arrives.  It is
+versioned by micro-batch next to the state: a replayed batch sees exactly the
+clock it saw the first time and a restart gives the same result.  Kept rows are reduced to the latest version per deal (exact
 repeats collapse in the same maximum) and merged into versioned state, from
 which the daily counts are derived.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.parsing import flag_true, wall_clock_timestamp
@@ -48,19 +48,21 @@ def daily_outcomes(latest: DataFrame) -> DataFrame:
 
 
 def run_daily_demo_outcomes(spark: SparkSession, stream: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
-    clock_root = f"{state_root}_clock"
+    clock_root = f"{state_root}_run_clock"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         clock = state.read_before(spark, clock_root, epoch_id)
-        seen = batch.agg(F.max("modified_at").alias("max_seen"))
-        if clock is None:
-            kept = batch
-            new_clock = seen
-        else:
-            # The clock is one value: read it and compare every row with it.
-            watermark = clock.select((F.col("max_seen") - F.expr(LATENESS)).alias("_wm")).first()[0]
-            kept = batch if watermark is None else batch.where(F.col("modified_at") >= F.lit(watermark))
-            new_clock = clock.unionByName(seen).agg(F.max("max_seen").alias("max_seen"))
+        seen = batch.groupBy("batch_id").agg(F.max("modified_at").alias("max_seen"))
+        runs = seen if clock is None else clock.unionByName(seen)
+        new_clock = runs.groupBy("batch_id").agg(F.max("max_seen").alias("max_seen"))
+        # One row per extract run: small enough for every task.
+        before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        limits = new_clock.select("batch_id", (F.max("max_seen").over(before) - F.expr(LATENESS)).alias("_watermark"))
+        kept = (
+            batch.join(F.broadcast(limits), "batch_id")
+            .where(F.col("_watermark").isNull() | (F.col("modified_at") >= F.col("_watermark")))
+            .select(batch.columns)
+        )
         current = state.read_before(spark, state_root, epoch_id)
         fresh = latest_per_deal(kept)
         merged = fresh if current is None else current.unionByName(fresh)

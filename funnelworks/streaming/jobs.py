@@ -60,7 +60,8 @@ def stream_daily_demo_outcomes(spark: SparkSession, landing_dir: str) -> DataFra
 
 
 def stream_unit_economics(spark: SparkSession, data_dir: str, lead_landing: str,
-                          opportunity_landing: str) -> DataFrame:
+                          opportunity_landing: str, files_per_batch: int = 8) -> DataFrame:
+    """Unit economics kept current; a backlog is caught up ``files_per_batch`` extracts of each kind at a time."""
     root = stream_root(spark, "unit_economics", data_dir, lead_landing, opportunity_landing)
     roots = {
         "leads": f"{root}/leads",
@@ -70,7 +71,7 @@ def stream_unit_economics(spark: SparkSession, data_dir: str, lead_landing: str,
     }
     return run_unit_economics_stream(
         spark, RawTables.load(spark, data_dir),
-        read_changes(spark, lead_landing, LEAD_UPDATES),
-        read_changes(spark, opportunity_landing, OPPORTUNITY_UPDATES),
+        read_changes(spark, lead_landing, LEAD_UPDATES, files_per_batch),
+        read_changes(spark, opportunity_landing, OPPORTUNITY_UPDATES, files_per_batch),
         roots,
     )

@@ -127,3 +127,33 @@ def test_stage_dwell_times(spark):
     assert got["Open"] == (2, 0, (2 + 10) / 2, 2.0)
     assert got["Demo Set"] == (1, 0, 1.0, 1.0)
     assert got["Closed Won"] == (0, 1, None, None)
+
+
+def test_stored_merge_follows_new_extracts_and_a_new_base(spark, tmp_path):
+    from funnelworks.plans.changes import upsert_opportunities
+    from funnelworks.sources.schemas import RAW_SCHEMAS
+
+    def write(table, rows, part):
+        schema = RAW_SCHEMAS[table]
+        full = [tuple(r.get(f.name) for f in schema) for r in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append" if part else "overwrite").parquet(
+            str(tmp_path / f"{table}.parquet")
+        )
+
+    def change(oid, stage, batch):
+        at = datetime(2025, 1, batch)
+        return {"opportunity_id": oid, "stage_name": stage, "batch_id": batch, "extracted_at": at, "modified_at": at,
+                "is_deleted": False}
+
+    def stages():
+        return {r.opportunity_id: r.stage_name for r in upsert_opportunities(spark, str(tmp_path)).collect()}
+
+    write("opportunities", [{"opportunity_id": x, "stage_name": "New"} for x in "AB"], 0)
+    write("opportunity_updates", [change("A", "Won", 1)], 0)
+    assert stages() == {"A": "Won", "B": "New"}
+    write("opportunity_updates", [change("B", "Lost", 2)], 1)
+    assert stages() == {"A": "Won", "B": "Lost"}
+    write("opportunities", [{"opportunity_id": "A", "stage_name": "New"}], 0)
+    assert stages() == {"A": "Won", "B": "Lost"}
+    write("opportunities", [{"opportunity_id": x, "stage_name": "New"} for x in "AC"], 0)
+    assert stages() == {"A": "Won", "B": "Lost", "C": "New"}

@@ -5,6 +5,7 @@ The list texts of the first test are made up for it.
 
 from pyspark.sql import functions as F
 
+from funnelworks.functions import lists
 from funnelworks.operators.lists import lead_list_values
 
 
@@ -97,3 +98,11 @@ def test_list_values_on_real_tables(spark, data_root):
                     expected.append((row.lead_id, column, pos, value))
         got = [tuple(r) for r in lead_list_values(leads).collect()]
         assert sorted(got, key=repr) == sorted(expected, key=repr), scale
+
+
+def test_very_long_lists_and_values(spark):
+    many = "[" + ", ".join(["'x'"] * 20_000) + "]"
+    long_value = "['" + "a\\'" * 100_000 + "']"
+    df = spark.createDataFrame([(many,), (long_value,), (many[:-1],)], "t string")
+    tokens = [r[0] for r in df.select(lists.list_tokens(df.t)).collect()]
+    assert [None if t is None else (len(t), len(t[0])) for t in tokens] == [(20_000, 3), (1, 300_002), None]

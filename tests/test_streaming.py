@@ -5,6 +5,8 @@ The deal rows of the late-row test are made up for it.
 
 import os
 import tempfile
+
+import pytest
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -70,8 +72,9 @@ def test_read_changes_declares_schema(spark):
     assert stream.isStreaming and stream.schema == OPPORTUNITY_UPDATES
 
 
-def test_demo_outcomes_drop_late_rows(spark):
-    """A row older than the watermark (max seen minus two days) is dropped."""
+@pytest.mark.parametrize("files", [1, 3])
+def test_demo_outcomes_drop_late_rows(spark, files):
+    """A row older than the watermark of earlier runs is dropped, in however many files its run arrives."""
     def row(oid, held, demo, batch, modified):
         return (oid, "Demo Set", None, None, None, None, None, held, None, demo, None, None, None,
                 batch, modified, modified, False)
@@ -81,12 +84,16 @@ def test_demo_outcomes_drop_late_rows(spark):
     rows = {
         1: [row("A", "TRUE", "2025-01-10 10:00:00", 1, datetime(2025, 1, 10))],
         2: [row("B", "FALSE", "2025-01-11 10:00:00", 2, datetime(2025, 1, 5)),  # late: below Jan 8
+            row("D", "true", "2025-01-12 09:00:00", 2, datetime(2025, 1, 20)),
             row("C", "true", "2025-01-11 09:00:00", 2, datetime(2025, 1, 9))],
     }
     for b, batch_rows in rows.items():
-        target = os.path.join(landing, f"batch_{b:03d}")
-        spark.createDataFrame(batch_rows, OPPORTUNITY_UPDATES).coalesce(1).write.parquet(target)
-        stamp(target, b)
+        for part in range(files):
+            target = os.path.join(landing, f"batch_{b:03d}_{part}")
+            own = batch_rows[part::files]
+            if own:
+                spark.createDataFrame(own, OPPORTUNITY_UPDATES).coalesce(1).write.parquet(target)
+                stamp(target, 10 * b + part)
     stream = (
         spark.readStream.schema(OPPORTUNITY_UPDATES)
         .option("recursiveFileLookup", "true")
@@ -96,4 +103,4 @@ def test_demo_outcomes_drop_late_rows(spark):
     got = sorted(tuple(r) for r in run_daily_demo_outcomes(
         spark, stream, os.path.join(work, "state"), os.path.join(work, "ckpt")).collect())
     from datetime import date
-    assert got == [(date(2025, 1, 10), 1, 0, 1), (date(2025, 1, 11), 1, 0, 1)]
+    assert got == [(date(2025, 1, 10), 1, 0, 1), (date(2025, 1, 11), 1, 0, 1), (date(2025, 1, 12), 1, 0, 1)]
