@@ -72,8 +72,9 @@ def canonical(text: Column) -> Column:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """(digest, licence) of known texts (licence, text)."""
-    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").distinct()
+    """(digest, licence) of known texts (licence, text); a text without words is none."""
+    texts = known.select(canonical(F.col("text")).alias("text"), "licence").where("text != ''")
+    return texts.select(F.sha2("text", 256).alias("digest"), "licence").distinct()
 
 
 def known_licences(docs: DataFrame) -> DataFrame:
@@ -93,14 +94,15 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_column: st
     """
     digests = licence_digests(known_licences(docs) if known is None else known)
     texts = texts_of(docs, id_column, text_column)
-    lines = F.split("text", r"\r\n?|\n")
-    paragraphs = F.split("text", r"(?:\r\n?|\n)[ \t]*+(?:\r\n?|\n)\s*+")
-    several = lambda parts: F.when(F.size(parts) > 1, parts).otherwise(F.array().cast("array<string>"))
-    parts = F.posexplode(F.concat(F.array("text"), several(paragraphs), several(lines))).alias("place", "unit")
-    units = texts.select("doc_id", parts).select("doc_id", "place", canonical(F.col("unit")).alias("unit"))
+    line_end, blank_line = r"\r\n?|\n", r"(?:\r\n?|\n)[ \t]*+(?:\r\n?|\n)"
+    parts = lambda border, rest="": F.when(
+        F.regexp_like("text", F.lit(border)), F.split("text", border + rest)
+    ).otherwise(F.array().cast("array<string>"))
+    units = F.concat(F.array("text"), parts(blank_line, r"\s*+"), parts(line_end))
+    # Digests are made before the rows are, so that no later filter on them repeats the work.
+    digest = F.transform(units, lambda unit: F.sha2(canonical(unit), 256))
     found = (
-        units.where("unit != ''")
-        .select("doc_id", "place", F.sha2("unit", 256).alias("digest"))
+        texts.select("doc_id", F.posexplode(digest).alias("place", "digest"))
         .join(F.broadcast(digests), "digest")
         .groupBy(F.col("doc_id").alias("found_id"))
         .agg(F.array_sort(F.collect_set("licence")).alias("found"), F.bool_or(F.col("place") == 0).alias("whole"))
