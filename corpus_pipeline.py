@@ -2,13 +2,15 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, data_dir)``
 and works on what the step before kept; all but the last return the columns
-of ``docs``.  Rows without an id cannot be told apart by one and stay in the
-filtering steps.
+of ``docs``.  Decisions hold for a row's id together with its text: rows that
+share an id, or have none, are judged each by its own text.  Rows repeated
+whole count as copies, of which one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelworks.llm.decontamination import find_contamination
 from funnelworks.llm.exact_dedup import exact_duplicates
@@ -19,30 +21,57 @@ from funnelworks.llm.mixing import mixed_documents
 from funnelworks.llm.simhash import group_survivors, near_duplicates
 
 
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def text_sha256() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Documents whose ``doc_id`` is made of the id and a hash of the text."""
+    return docs.withColumn("doc_id", F.struct(F.col("doc_id").alias("id"), text_hash().alias("digest")))
+
+
+def matched(docs: DataFrame, rows: DataFrame, digest: Column, how: str) -> DataFrame:
+    """Documents with (``left_semi``) or without (``left_anti``) a partner in ``rows`` (id, digest)."""
+    other = rows.select(F.col("id").alias("other_id"), F.col("digest").alias("other_digest"))
+    return docs.join(other, docs["doc_id"].eqNullSafe(other["other_id"]) & (digest == other["other_digest"]), how)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among the dropped ones."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that are not among the dropped ones, which carry ids of :func:`by_row`."""
+    return matched(docs, dropped.select("doc_id.*"), text_hash(), "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be identified."""
-    found = identify_languages(docs, learn_profiles(docs))
+    found = identify_languages(by_row(docs), learn_profiles(docs))
     return without(docs, found.where(found["lang_pred"] == UNDETERMINED))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    copies = stored(exact_duplicates(docs).where("group_size > 1").select(
+        F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"), "kept"
+    ))
+    # Rows that share the id that stays were all kept so far; they become one.
+    repeated = copies.where("kept").groupBy("id", "digest").count().where("count > 1").select("id", "digest")
+    gone = copies.where("not kept").select("id", "digest").unionByName(repeated)
+    once = matched(docs, repeated, text_sha256(), "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(docs, gone, text_sha256(), "left_anti").unionByName(once)
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without(docs, group_survivors(near_duplicates(docs, shingle_words=3, max_bits=2)).where("not kept"))
+    groups = near_duplicates(by_row(docs), shingle_words=3, max_bits=2)
+    return without(docs, group_survivors(groups).where("not kept"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of ten words from the benchmark."""
-    found = find_contamination(docs, read(spark, data_dir, "benchmark"), window=10)
+    found = find_contamination(by_row(docs), read(spark, data_dir, "benchmark"), window=10)
     return without(docs, found.where("n_hit > 0"))
 
 
