@@ -3,16 +3,16 @@
 CRM links are heavily skewed: most leads carry no opportunity link, and a
 chain-wide deal can be named by a tenth of all leads or more.  A plain
 shuffle join sends every row of one key to one task.  ``skew_safe_left_join``
-splits the work three ways:
+splits the work in two:
 
-* rows whose key is NULL can never match; they skip the shuffle entirely;
-  so do rows of a hot key that has no partner on the other side (an empty
-  link text, say), found by a probe bounded by the hot-key list;
-* hot keys (each holding at least ``hot_share`` of the keyed rows, so at most
-  ``1 / hot_share`` of them exist) are spread over ``salt_buckets`` tasks by
-  salting the large side and replicating only the hot rows of the other side;
-* every other key takes an ordinary shuffle join, which adaptive execution
+* rows whose key is NULL or hot (held by at least ``hot_share`` of the keyed
+  rows, so at most ``1 / hot_share`` such keys exist) stay where they are and
+  meet the few partner rows of the hot keys in a broadcast join;
+* every other row takes an ordinary shuffle join, which adaptive execution
   can still rebalance.
+
+Should the hot keys have too many partner rows to broadcast, their rows are
+salted over many tasks instead.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+# Partner rows of hot keys up to this many are broadcast (notes of several KB included, under 100 MB).
+BROADCAST_ROWS = 10_000
 
 
 # Hot keys already measured in this process, by the semantic hash of the
@@ -72,52 +74,17 @@ def skew_safe_left_join(
     is deterministic and a recomputed task sends rows to the same place.
     ``hot_keys`` skips the measurement when the caller already knows them.
     """
-    null_right = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns]
-
-    unkeyed = left.where(F.col(left_key).isNull()).select("*", *null_right)
-    keyed = left.where(F.col(left_key).isNotNull())
-
     hot = hot_keys if hot_keys is not None else find_hot_keys(left, left_key, hot_share, min_hot_rows)
-    cond_cold = F.col(left_key) == F.col(right_key)
-    if not hot:
-        joined = keyed.join(right, cond_cold, "left")
-        return unkeyed.unionByName(joined)
-
-    # Hot keys without any partner keep their rows out of every shuffle.
-    partnered = [r[0] for r in right.where(F.col(right_key).isin(hot)).select(right_key).distinct().collect()]
-    lonely = [k for k in hot if k not in set(partnered)]
-    if lonely:
-        unkeyed = unkeyed.unionByName(keyed.where(F.col(left_key).isin(lonely)).select("*", *null_right))
-        keyed = keyed.where(~F.col(left_key).isin(lonely))
-    hot = partnered
-    if not hot:
-        return unkeyed.unionByName(keyed.join(right, cond_cold, "left"))
-
-    is_hot_left = F.col(left_key).isin(hot)
-    is_hot_right = F.col(right_key).isin(hot)
-
-    cold = keyed.where(~is_hot_left).join(right.where(~is_hot_right), cond_cold, "left")
-
-    salt_src = [F.col(c) for c in (salt_columns or left.columns)]
-    hot_left = keyed.where(is_hot_left).withColumn(
-        SALT, F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets)).cast("int")
-    )
-    hot_right = right.where(is_hot_right).withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    hot_joined = hot_left.join(
-        hot_right.withColumnRenamed(SALT, "_rsalt"),
-        (F.col(left_key) == F.col(right_key)) & (F.col(SALT) == F.col("_rsalt")),
-        "left",
-    ).drop(SALT, "_rsalt")
-
-    return unkeyed.unionByName(cold).unionByName(hot_joined)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
-
-    The count is taken first, so only a side of proven size is shipped to
-    every executor; a larger side stays a normal shuffle-join input.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    is_hot, same_key = F.col(left_key).isin(hot), F.col(left_key) == F.col(right_key)
+    hot_right = right.where(F.col(right_key).isin(hot))
+    if not hot or hot_right.count() <= BROADCAST_ROWS:
+        aside = left.where(F.col(left_key).isNull() | is_hot).join(F.broadcast(hot_right), same_key, "left")
+    else:
+        salt_src = [F.col(c) for c in (salt_columns or left.columns)]
+        salted = left.where(F.col(left_key).isNull() | is_hot).withColumn(
+            SALT, F.pmod(F.xxhash64(*salt_src), F.lit(salt_buckets)).cast("int")
+        )
+        copies = hot_right.withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        aside = salted.join(copies, same_key & (F.col(SALT) == F.col("_rsalt")), "left").drop(SALT, "_rsalt")
+    others = left.where(F.col(left_key).isNotNull() & ~is_hot)
+    return aside.unionByName(others.join(right, same_key, "left"))
