@@ -163,9 +163,9 @@ def impute_lost_reasons(opportunities: DataFrame, rules: FunnelRules = DEFAULT_R
     known = F.when(F.col("lost_reason").isin(*reasons), F.col("lost_reason"))
     per_deal = lost.groupBy("opportunity_id").agg(
         F.max(known).alias("known_reason"),
-        # One note text per deal, chosen deterministically and combined
-        # map-side, so a deal repeated on many rows never gathers them all.
-        F.coalesce(F.max("closed_lost_notes"), F.lit("")).alias("notes"),
+        # Every different note of the deal; repeats are dropped map-side, so a
+        # deal on many rows gathers only its distinct notes.
+        F.array_join(F.array_sort(F.collect_set("closed_lost_notes")), " ").alias("notes"),
         F.max(F.col("demo_held").cast("double")).alias("held"),
         F.max(F.col("demo_time").isNull().cast("double")).alias("no_demo_time"),
         F.max("days_to_close").alias("days_to_close"),
