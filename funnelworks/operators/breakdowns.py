@@ -319,3 +319,56 @@ def open_deal_aging(funnel: DataFrame, as_of: str = "2024-12-31") -> DataFrame:
         distinct_ids("opportunity_id").alias("open_deals"),
         distinct_ids("opportunity_id", "demo_held").alias("with_demo_held"),
     )
+
+
+def show_rate_by_month_and_touches(funnel: DataFrame) -> DataFrame:
+    """Show rate per creation month and touch bucket, with the bucket's share of the month's demos."""
+    demos = funnel.where(
+        F.col("demo_set_date").isNotNull() & F.col("opportunity_id").isNotNull()
+        & F.col("opportunity_created_month").isNotNull()
+    ).select(
+        F.col("opportunity_created_month").alias("month"), touch_bucket(F.col("total_touches")).alias("touch_bucket"),
+        "opportunity_id", "demo_held",
+    )
+    grouped = demos.groupingSets([["month", "touch_bucket"], ["month"]], "month", "touch_bucket").agg(
+        distinct_ids("opportunity_id").alias("demos_set"),
+        distinct_ids("opportunity_id", "demo_held").alias("demos_held"),
+        F.grouping_id().alias("_g"),
+    ).withColumn("show_rate_pct", percent(F.col("demos_held"), F.col("demos_set")))
+    return with_total_share(grouped, F.col("_g") == 0, "demos_set", "share_of_demos_pct", ["month"]).drop("_g")
+
+
+def lead_response_sla(leads: DataFrame, submissions: DataFrame, hours: tuple[int, ...] = (1, 4, 24)) -> DataFrame:
+    """Inbound leads first called within some hours of their form, per month, and how both groups convert."""
+    called = leads.where(present("lead_id")).groupBy("lead_id").agg(
+        F.bool_or(F.col("inferred_channel") == "inbound").alias("inbound"),
+        F.min("first_sales_call_date").alias("first_call"),
+        F.bool_or("is_converted").alias("converted"),
+    ).where("inbound")
+    # The CRM's timestamps are wall-clock times of UTC, whatever the session's zone.
+    since_epoch = F.make_dt_interval(secs=(F.unix_micros(F.min("submitted_at")) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    sent = submissions.where(present("lead_id")).groupBy("lead_id").agg(
+        (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch).alias("submitted")
+    )
+    rows = called.join(sent, "lead_id")
+
+    def in_time(h: int) -> Column:
+        limit = F.col("submitted") + F.make_dt_interval(hours=F.lit(h))
+        return F.coalesce(F.col("first_call").between(F.col("submitted"), limit), F.lit(False))
+
+    counts = rows.groupBy(F.trunc(F.col("submitted").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if("converted").alias("converted"),
+        F.array(*[
+            F.struct(F.lit(h).alias("sla_hours"), F.count_if(in_time(h)).alias("called_in_time"),
+                     F.count_if(in_time(h) & F.col("converted")).alias("won_over"))
+            for h in hours
+        ]).alias("slas"),
+    ).select("month", "leads", "converted", F.inline("slas"))
+    late = F.col("leads") - F.col("called_in_time")
+    return counts.select(
+        "month", "sla_hours", "leads", "called_in_time",
+        percent(F.col("called_in_time"), F.col("leads")).alias("in_time_pct"),
+        percent(F.col("won_over"), F.col("called_in_time")).alias("in_time_conversion_pct"),
+        percent(F.col("converted") - F.col("won_over"), late).alias("other_conversion_pct"),
+    )

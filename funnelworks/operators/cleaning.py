@@ -128,3 +128,11 @@ def clean_team_costs(raw: DataFrame) -> DataFrame:
         currency_amount("outbound_sales_team").alias("outbound_sales_team_cost"),
         currency_amount("inbound_sales_team").alias("inbound_sales_team_cost"),
     )
+
+
+def clean_executive_costs(raw: DataFrame) -> DataFrame:
+    """One row per month with the cost of the account executives."""
+    return raw.select(
+        month_label("month", "executive cost month label").alias("expense_month"),
+        currency_amount("account_executive_team").alias("executive_team_cost"),
+    )

@@ -1,4 +1,4 @@
-"""Month-over-month views and scenarios derived from the two reports.
+"""Month-over-month views, forecasts and scenarios, most derived from the two reports.
 
 The reports hold one row per month and channel (or per channel), so these
 windows and self-joins work on a few hundred rows whatever the data size.
@@ -6,12 +6,13 @@ windows and self-joins work on a few hundred rows whatever the data size.
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelworks.functions.ratios import percent, ratio
+from funnelworks.functions.ratios import mean, percent, ratio
 
 
 def month_index(month: F.Column) -> F.Column:
@@ -251,3 +252,78 @@ def budget_allocation(
         F.coalesce(F.col("ltv_to_cac") == F.max("ltv_to_cac").over(everything), F.lit(False))
         .alias("best_for_ltv_to_cac"),
     )
+
+
+def open_deal_forecast(funnel: DataFrame, as_of: date = date(2024, 12, 31)) -> DataFrame:
+    """Chance to win and expected annual value of each open deal.
+
+    A deal of some age is compared with the closed deals of its channel that
+    took longer than that to close.  They are counted per channel and day
+    first, so the running totals work on a table bounded by the calendar.
+    """
+    closed_row = F.coalesce(F.col("is_closed_won") | F.col("is_closed_lost"), F.lit(False))
+    deals = (
+        funnel.where(F.col("opportunity_id").isNotNull() & (F.year("opportunity_created_date") >= 2000))
+        .groupBy("resolved_channel", "opportunity_id")
+        .agg(
+            F.coalesce(F.bool_or("is_closed_won"), F.lit(False)).alias("won"),
+            F.coalesce(F.bool_or(closed_row), F.lit(False)).alias("closed"),
+            F.coalesce(F.bool_or("is_open"), F.lit(False)).alias("open"),
+            F.min("opportunity_created_date").cast("date").alias("created"),
+            F.max(F.when(closed_row, F.col("days_to_close"))).alias("days"),
+            mean(F.col("estimated_annual_ltv")).alias("estimated_annual_ltv"),
+        )
+    )
+    still_open = deals.where(~F.col("closed") & F.col("open") & (F.col("created") <= F.lit(as_of))).withColumn(
+        "age_days", F.datediff(F.lit(as_of), F.col("created")).cast("bigint")
+    )
+    days = deals.where("closed AND days IS NOT NULL").select(
+        "resolved_channel", "days", F.lit(1).alias("n"), F.col("won").cast("int").alias("wins")
+    ).unionByName(still_open.select(
+        "resolved_channel", F.col("age_days").alias("days"), F.lit(0).alias("n"), F.lit(0).alias("wins")
+    ))
+    longer = Window.partitionBy("resolved_channel").orderBy("days").rowsBetween(1, Window.unboundedFollowing)
+    outcomes = days.groupBy("resolved_channel", "days").agg(F.sum("n").alias("n"), F.sum("wins").alias("wins")).select(
+        "resolved_channel", F.col("days").alias("age_days"),
+        F.coalesce(F.sum("n").over(longer), F.lit(0)).alias("comparable_deals"),
+        F.sum("wins").over(longer).alias("comparable_wins"),
+    )
+    return still_open.join(outcomes, ["resolved_channel", "age_days"]).select(
+        "resolved_channel", "opportunity_id", "age_days", "comparable_deals",
+        ratio(F.col("comparable_wins"), F.col("comparable_deals")).alias("win_probability"),
+        "estimated_annual_ltv",
+    ).withColumn("expected_annual_value", F.col("win_probability") * F.col("estimated_annual_ltv"))
+
+
+def fully_loaded_cac(report: DataFrame, executive_costs: DataFrame) -> DataFrame:
+    """CAC per month and channel with the account executives' cost included.
+
+    Account executives work the deals of all channels, so a month's cost is
+    split by the channels' numbers of deals.  NULL in months without a
+    readable cost.
+    """
+    share = ratio(F.col("total_opportunities"), F.sum("total_opportunities").over(Window.partitionBy("month")))
+    executives = F.broadcast(executive_costs.select(F.col("expense_month").alias("month"), "executive_team_cost"))
+    return report.join(executives, "month", "left").select(
+        "month", "channel", "closed_won", "total_channel_cost",
+        (F.col("executive_team_cost").cast("double") * share).alias("executive_cost"), "cac",
+    ).withColumn(
+        "fully_loaded_cac", ratio(F.col("total_channel_cost") + F.col("executive_cost"), F.col("closed_won"))
+    )
+
+
+RESTATED_METRICS = ["total_leads", "total_opportunities", "demos_set", "demos_held", "closed_won", "closed_lost",
+                    "open_pipeline", "total_estimated_annual_revenue", "cac"]
+
+
+def report_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each headline figure of two versions of the monthly report, one row per month, channel and metric."""
+    figures = F.struct(*[F.col(m).cast("double").alias(m) for m in RESTATED_METRICS])
+    old, new = (r.select("month", "channel", figures.alias(name)) for r, name in ((before, "old"), (after, "new")))
+    metrics = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"old.{m}").alias("value_before"), F.col(f"new.{m}").alias("value_after"))
+        for m in RESTATED_METRICS
+    ])
+    return old.join(new, ["month", "channel"], "full").select("month", "channel", F.inline(metrics)).withColumn(
+        "change", F.col("value_after") - F.col("value_before")
+    )

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators import (
     breakdowns,
+    cleaning,
     distributions,
     economics,
     graph,
     lists,
     models,
+    retention,
     selection,
     text,
     trends,
 )
 from funnelworks.plans.build import GtmModels
+from funnelworks.sources.tables import read_raw
 
 
 def _models(spark: SparkSession, data_dir: str) -> GtmModels:
@@ -78,6 +81,11 @@ def show_rate_by_follow_up_touches(spark: SparkSession, data_dir: str) -> DataFr
     return breakdowns.show_rate_by_follow_up_touches(_models(spark, data_dir).lead_funnel)
 
 
+def show_rate_by_month_and_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show rate per month by number of sales touches, to see whether follow-up pays off over time."""
+    return breakdowns.show_rate_by_month_and_touches(_models(spark, data_dir).lead_funnel)
+
+
 def same_day_demo_show_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show rate of demos on the booking day against later demos."""
     return breakdowns.same_day_demo_show_rate(_models(spark, data_dir).lead_funnel)
@@ -260,6 +268,38 @@ def high_value_outbound_prospects(spark: SparkSession, data_dir: str) -> DataFra
     return selection.high_value_outbound_prospects(_models(spark, data_dir).clean_leads)
 
 
+# --- speed to lead, open deals, customers ---------------------------------
+
+def lead_response_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inbound leads called within 1, 4 and 24 hours of their form, and how they convert."""
+    return breakdowns.lead_response_sla(
+        _models(spark, data_dir).clean_leads, read_raw(spark, data_dir, "form_submissions")
+    )
+
+
+def open_deal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win probability and expected annual value of each open deal."""
+    return trends.open_deal_forecast(_models(spark, data_dir).lead_funnel)
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers still subscribed after each month, per start month and channel."""
+    return retention.customer_retention_cohorts(
+        _models(spark, data_dir).lead_funnel, read_raw(spark, data_dir, "subscriptions")
+    )
+
+
+def multi_year_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime value of a customer per channel over one to five years, from observed churn."""
+    return retention.multi_year_ltv(_models(spark, data_dir).lead_funnel, read_raw(spark, data_dir, "subscriptions"))
+
+
+def fully_loaded_cac(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly CAC per channel with the account executives' cost included."""
+    executives = cleaning.clean_executive_costs(read_raw(spark, data_dir, "account_executive_costs"))
+    return trends.fully_loaded_cac(_models(spark, data_dir).unit_economics, executives)
+
+
 # --- models ---------------------------------------------------------------
 
 def lead_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:

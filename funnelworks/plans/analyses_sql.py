@@ -371,3 +371,66 @@ FROM (SELECT *, expected_inbound_wins + expected_outbound_wins AS expected_wins,
                FROM channel_performance)""",
     """month_budget AS (SELECT sum(c)::DOUBLE / nullif(count(c), 0) AS budget
                 FROM (SELECT expense_month, sum(total_channel_cost) AS c FROM monthly_channel_costs GROUP BY ALL))""")
+
+SHOW_RATE_BY_MONTH_AND_TOUCHES_SQL = with_models(f"""
+SELECT month, touch_bucket, demos_set, demos_held, {pct('demos_held', 'demos_set')} AS show_rate_pct,
+  {pct('demos_set', 'month_demos')} AS share_of_demos_pct
+FROM (SELECT month, touch_bucket, count(DISTINCT opportunity_id) AS demos_set,
+        count(DISTINCT opportunity_id) FILTER (WHERE demo_held) AS demos_held FROM demos GROUP BY ALL)
+JOIN (SELECT month, count(DISTINCT opportunity_id) AS month_demos FROM demos GROUP BY month) USING (month)""",
+    """demos AS (SELECT *, opportunity_created_month AS month,
+         CASE WHEN total_touches <= 0 THEN '0' WHEN total_touches <= 2 THEN '1-2'
+           WHEN total_touches <= 5 THEN '3-5' WHEN total_touches <= 10 THEN '6-10'
+           WHEN total_touches <= 25 THEN '11-25' ELSE '26+' END AS touch_bucket
+       FROM lead_funnel WHERE demo_set_date IS NOT NULL AND opportunity_id IS NOT NULL
+         AND opportunity_created_month IS NOT NULL)""")
+
+LEAD_RESPONSE_SLA_SQL = with_models(f"""
+SELECT date_trunc('month', submitted)::DATE AS month, sla_hours, count(*) AS leads,
+  count(*) FILTER (WHERE in_time) AS called_in_time,
+  {pct('count(*) FILTER (WHERE in_time)', 'count(*)')} AS in_time_pct,
+  {pct('count(*) FILTER (WHERE in_time AND converted)', 'count(*) FILTER (WHERE in_time)')} AS in_time_conversion_pct,
+  {pct('count(*) FILTER (WHERE NOT in_time AND converted)', 'count(*) FILTER (WHERE NOT in_time)')}
+    AS other_conversion_pct
+FROM (SELECT *, coalesce(first_call >= submitted AND first_call <= submitted + to_hours(sla_hours), false) AS in_time
+      FROM called JOIN sent USING (lead_id), (SELECT unnest([1, 4, 24])::INTEGER AS sla_hours))
+GROUP BY ALL""",
+    """called AS (SELECT lead_id, min(first_sales_call_date) AS first_call, bool_or(is_converted) AS converted
+       FROM clean_leads WHERE lead_id <> '' GROUP BY lead_id HAVING bool_or(inferred_channel = 'inbound'))""",
+    """sent AS (SELECT lead_id, min(submitted_at) AT TIME ZONE 'UTC' AS submitted
+       FROM form_submissions WHERE lead_id <> '' GROUP BY lead_id)""")
+
+OPEN_DEAL_FORECAST_SQL = with_models(f"""
+SELECT resolved_channel, opportunity_id, age_days, comparable_deals,
+  comparable_wins::DOUBLE / nullif(comparable_deals, 0) AS win_probability, estimated_annual_ltv,
+  comparable_wins::DOUBLE / nullif(comparable_deals, 0) * estimated_annual_ltv AS expected_annual_value
+FROM (SELECT o.resolved_channel, o.opportunity_id, o.age_days, o.estimated_annual_ltv,
+        count(c.opportunity_id) AS comparable_deals, count(c.opportunity_id) FILTER (WHERE c.won) AS comparable_wins
+      FROM (SELECT *, date_diff('day', created, DATE '2024-12-31') AS age_days FROM deals
+            WHERE is_open AND NOT won AND NOT lost AND created <= DATE '2024-12-31') o
+      LEFT JOIN (SELECT * FROM deals WHERE won OR lost) c
+        ON c.resolved_channel = o.resolved_channel AND c.days > o.age_days
+      GROUP BY ALL)""",
+    f"""deals AS (SELECT resolved_channel, opportunity_id, coalesce(bool_or(is_closed_won), false) AS won,
+         coalesce(bool_or(is_closed_lost), false) AS lost, coalesce(bool_or(is_open), false) AS is_open,
+         min(opportunity_created_date)::DATE AS created,
+         max(days_to_close) FILTER (WHERE is_closed_won OR is_closed_lost) AS days,
+         {mean('estimated_annual_ltv')} AS estimated_annual_ltv
+       FROM lead_funnel WHERE opportunity_id IS NOT NULL AND opportunity_created_date >= DATE '2000-01-01'
+       GROUP BY ALL)""")
+
+CUSTOMER_RETENTION_COHORTS_SQL = with_models(f"""
+SELECT cohort_month, resolved_channel, months_since, count(*) AS customers,
+  count(*) FILTER (WHERE active) AS active_customers, {pct('count(*) FILTER (WHERE active)', 'count(*)')} AS retention_pct
+FROM (SELECT cohort_month, resolved_channel, months_since,
+        ended IS NULL OR ended > last_day((cohort_month + to_months(months_since))::DATE) AS active
+      FROM (SELECT *, unnest(range(0, date_diff('month', cohort_month, DATE '2025-02-28') + 1))::INTEGER AS months_since
+            FROM (SELECT date_trunc('month', started)::DATE AS cohort_month, ended,
+                    coalesce(resolved_channel, 'unlinked') AS resolved_channel
+                  FROM customers LEFT JOIN (SELECT DISTINCT opportunity_id, resolved_channel FROM lead_funnel)
+                    USING (opportunity_id))))
+GROUP BY ALL""",
+    """customers AS (SELECT opportunity_id, min(started_on) AS started,
+         CASE WHEN bool_and(coalesce(cancelled_on <= DATE '2025-02-28', false)) THEN max(cancelled_on) END AS ended
+       FROM subscriptions WHERE opportunity_id IS NOT NULL AND started_on <= DATE '2025-02-28'
+       GROUP BY opportunity_id)""")

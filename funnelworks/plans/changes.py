@@ -10,14 +10,16 @@ yet applied and never applies one twice.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import changes
+from funnelworks.operators import changes, trends
+from funnelworks.plans.build import GtmModels
 from funnelworks.sources.schemas import LEAD_FIELDS, OPPORTUNITY_FIELDS
 from funnelworks.sources.sinks import committed_versions, file_versions, table_location, write_table
-from funnelworks.sources.tables import read_raw, table_path
+from funnelworks.sources.tables import RawTables, read_raw, table_path
 
 
 def _base_version(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -101,3 +103,17 @@ def stage_transitions_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time deals spend in each CRM stage, from the change extracts."""
     return changes.stage_dwell_times(changes.opportunity_stage_history(read_raw(spark, data_dir, "opportunity_updates")))
+
+
+def unit_economics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the change extracts restate the monthly report: each headline figure before and after them."""
+    raw = RawTables.load(spark, data_dir)
+    before = replace(
+        raw,
+        leads=changes.visible(changes.initial_state(raw.leads, "lead_id", LEAD_FIELDS), LEAD_FIELDS),
+        opportunities=changes.visible(
+            changes.initial_state(raw.opportunities, "opportunity_id", OPPORTUNITY_FIELDS), OPPORTUNITY_FIELDS
+        ),
+    )
+    after = replace(raw, leads=upsert_leads(spark, data_dir), opportunities=upsert_opportunities(spark, data_dir))
+    return trends.report_restatement(GtmModels(before).unit_economics, GtmModels(after).unit_economics)

@@ -5,6 +5,8 @@ version of a record is the update row with the greatest
 (modified_at, batch_id, extracted_at); exact repeated rows count once.
 """
 
+from funnelworks.operators.trends import RESTATED_METRICS
+from funnelworks.plans import models_sql
 from funnelworks.sources.schemas import LEAD_FIELDS, OPPORTUNITY_FIELDS
 
 
@@ -104,3 +106,21 @@ SELECT stage_name, count(hours) AS closed_periods, count(*) FILTER (WHERE is_cur
      AND r.rn >= ceil(0.5 * r.n - 1e-9)) AS median_hours
 FROM d2 GROUP BY stage_name
 """
+
+
+def _report_over(leads: str, opportunities: str) -> str:
+    """The monthly report as rows (month, channel, metric, value) over other lead and deal tables."""
+    values = ", ".join(f"{{'metric': '{m}', 'value': {m}::DOUBLE}}" for m in RESTATED_METRICS)
+    return f"""(WITH leads AS (SELECT * FROM {leads}), opportunities AS (SELECT * FROM {opportunities})
+  SELECT month, channel, unnest([{values}], recursive := true) FROM ({models_sql.UNIT_ECONOMICS_SQL}))"""
+
+
+UNIT_ECONOMICS_RESTATEMENT_SQL = f"""
+WITH leads_before AS (SELECT DISTINCT * FROM leads WHERE lead_id IS NOT NULL),
+opportunities_before AS (SELECT DISTINCT * FROM opportunities WHERE opportunity_id IS NOT NULL),
+leads_after AS ({UPSERT_LEADS_SQL}),
+opportunities_after AS ({UPSERT_OPPORTUNITIES_SQL})
+SELECT month, channel, metric, b.value AS value_before, a.value AS value_after, a.value - b.value AS change
+FROM {_report_over('leads_before', 'opportunities_before')} b
+FULL JOIN {_report_over('leads_after', 'opportunities_after')} a USING (month, channel, metric)
+"""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.operators import audits
+from funnelworks.operators import audits, repair
 from funnelworks.plans.build import GtmModels
+from funnelworks.sources.sinks import write_table
 from funnelworks.sources.tables import read_raw
 
 
@@ -51,3 +52,27 @@ def key_test_relations(models: GtmModels) -> list:
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen declared unique and not-null key tests with failure counts."""
     return audits.run_data_tests(key_test_relations(GtmModels.load(spark, data_dir)))
+
+
+def repair_export_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both exports with one current row per key; count the rows removed per key and reason.
+
+    The removed rows go to ``leads_quarantine`` and
+    ``opportunities_quarantine``, repeats once with their number.  Fails if a
+    repaired key is missing or not unique.
+    """
+    exports = [
+        ("leads", "lead_id", repair.lead_currency()),
+        ("opportunities", "opportunity_id", repair.opportunity_currency()),
+    ]
+    repaired, counts = [], []
+    for table, key, currency in exports:
+        distinct = write_table(repair.count_rows(read_raw(spark, data_dir, table)), spark, f"{table}_distinct_rows")
+        keys = repair.KeyRepair(distinct, key, currency)
+        repaired.append((table, write_table(keys.repaired, spark, f"{table}_repaired"), key))
+        removed = write_table(keys.removed, spark, f"{table}_quarantine")
+        counts.append(repair.removal_counts(removed, table, key))
+    failing = audits.run_data_tests(repaired).where("status = 'fail'").collect()
+    if failing:
+        raise ValueError(f"keys still broken after the repair: {failing}")
+    return counts[0].unionByName(counts[1])

@@ -102,3 +102,20 @@ RUN_DATA_TESTS_SQL = with_models(
         ]
     )
 )
+
+
+def _removed(table: str, key: str) -> str:
+    """Rows removed per key and reason."""
+    return f"""
+SELECT '{table}' AS table_name, {key} AS key_value, 'missing_key' AS reason, count(*) AS removed_rows
+FROM {table} WHERE coalesce({key}, '') = '' GROUP BY {key}
+UNION ALL
+SELECT '{table}', {key}, unnest(['repeat', 'superseded']), unnest([count(*) - count(DISTINCT r), count(DISTINCT r) - 1])
+FROM (SELECT {key}, {table} AS r FROM {table} WHERE {key} <> '') GROUP BY {key}
+"""
+
+
+REPAIR_EXPORT_KEYS_SQL = f"""
+SELECT * FROM ({_removed('leads', 'lead_id')} UNION ALL {_removed('opportunities', 'opportunity_id')})
+WHERE removed_rows > 0
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     LongType,
     StringType,
     StructField,
@@ -74,6 +75,9 @@ LEAD_UPDATES = _struct(LEAD_COLUMNS + CHANGE_COLUMNS)
 OPPORTUNITY_UPDATES = _struct(OPPORTUNITY_COLUMNS + CHANGE_COLUMNS)
 ADVERTISING = _struct([("month", S), ("advertising", S)])
 TEAM_COSTS = _struct([("month", S), ("outbound_sales_team", S), ("inbound_sales_team", S)])
+EXECUTIVE_COSTS = _struct([("month", S), ("account_executive_team", S)])
+FORM_SUBMISSIONS = _struct([("lead_id", S), ("submitted_at", TimestampType())])
+SUBSCRIPTIONS = _struct([("opportunity_id", S), ("started_on", DateType()), ("cancelled_on", DateType())])
 
 RAW_SCHEMAS: dict[str, StructType] = {
     "leads": LEADS,
@@ -82,6 +86,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "opportunity_updates": OPPORTUNITY_UPDATES,
     "advertising": ADVERTISING,
     "expenses_salary_and_commissions": TEAM_COSTS,
+    "account_executive_costs": EXECUTIVE_COSTS,
+    "form_submissions": FORM_SUBMISSIONS,
+    "subscriptions": SUBSCRIPTIONS,
 }
 
 LEAD_FIELDS = [name for name, _ in LEAD_COLUMNS]

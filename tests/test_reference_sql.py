@@ -12,7 +12,7 @@ import pytest
 from funnelworks.plans import analyses, analyses_sql, changes, changes_sql, lists_sql, models, models_sql, quality, quality_sql, refresh
 
 TABLES = ["leads", "opportunities", "advertising", "expenses_salary_and_commissions", "lead_updates",
-          "opportunity_updates"]
+          "opportunity_updates", "account_executive_costs", "form_submissions", "subscriptions"]
 
 CASES = {
     "clean_leads": (models.clean_leads, models_sql.CLEAN_LEADS_SQL),
