@@ -11,6 +11,7 @@ its nearest decided neighbour.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -50,6 +51,18 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LISTS, CELLS, ROW_GROUPS = ("ul", "ol", "menu", "dir"), ("td", "th"), ("tbody", "thead", "tfoot")
+#: Elements that an end tag or an implied end inside them does not reach beyond.
+SCOPES = ("table", "caption", "button", *CELLS)
+#: Elements whose end tag may be left out: what the start of each ends, and within which element.
+SIBLINGS = {
+    "li": (("li",), (*LISTS, *SCOPES)),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", *SCOPES))),
+    **dict.fromkeys(("option", "optgroup"), (("option",), ("select", "datalist"))),
+    **dict.fromkeys(CELLS, (CELLS, ("table",))),
+    "tr": (("tr", "caption", *CELLS), ("table",)),
+    **dict.fromkeys(ROW_GROUPS, (("tr", "caption", *CELLS, *ROW_GROUPS), ("table",))),
+}
 LETTERS = re.compile(r"[^\W\d_]+")
 
 MAX_LINK_SHARE = 0.33
@@ -78,10 +91,61 @@ def _side_part(tag: str, attributes: str) -> bool:
     return not SIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", words))
 
 
+def _element_ends(marks: list[re.Match]) -> list[int]:
+    """Where each element ends.
+
+    Elements are named by the place of their start tag in ``marks``; they end
+    at their end tag, or where HTML implies it: at the next sibling, or at the
+    end of the parent.
+    """
+    ends = [len(marks)] * len(marks)
+    stack: list[tuple[str, int]] = []
+    opened: dict[str, list[int]] = defaultdict(list)  # depths in the stack at which a tag is open
+
+    def nearest(tags: tuple[str, ...], within: tuple[str, ...]) -> int | None:
+        border = max((opened[t][-1] for t in within if opened[t]), default=-1)
+        return min((opened[t][-1] for t in tags if opened[t] and opened[t][-1] > border), default=None)
+
+    def end(depth: int | None, at: int) -> None:
+        while depth is not None and len(stack) > depth:
+            tag, start = stack.pop()
+            ends[start] = min(ends[start], at)
+            if opened[tag] and opened[tag][-1] == len(stack):
+                opened[tag].pop()
+
+    for k, m in enumerate(marks):
+        tag = (m["tag"] or "").lower()
+        if not tag or tag == "html" or tag in VOID_TAGS and tag != "hr":
+            continue
+        if tag == "body":
+            end(0, k)
+        elif m["close"]:
+            if tag not in BLOCK_TAGS or tag == "form":
+                # These may end across the borders of other elements, which stay open.
+                if opened[tag]:
+                    ends[stack[opened[tag].pop()][1]] = k
+            elif tag in SIBLINGS:
+                end(nearest((tag,), SIBLINGS[tag][1]), k)
+            else:
+                end(nearest((tag,), () if tag == "table" else ("table",) if tag == "caption" else SCOPES), k)
+        else:
+            if tag in BLOCK_TAGS:
+                end(nearest(("p",), SCOPES), k)
+            if tag in SIBLINGS:
+                end(nearest(*SIBLINGS[tag]), k)
+            if tag != "hr":
+                opened[tag].append(len(stack))
+                stack.append((tag, k))
+
+    return ends
+
+
 def blocks_of(html: str) -> list[Block]:
     """The non-empty blocks of a page, in order."""
     blocks, at, links = [Block(False, False)], 0, 0
-    side_tag, side_depth, articles = "", 0, 0
+    marks = list(MARKUP.finditer(html))
+    ends = _element_ends(marks)
+    side_tag, side_end, articles = "", 0, 0
 
     def add(piece: str) -> None:
         piece = unescape(piece)
@@ -89,7 +153,7 @@ def blocks_of(html: str) -> list[Block]:
         if links:
             blocks[-1].link_chars += len(piece.strip())
 
-    for m in MARKUP.finditer(html):
+    for k, m in enumerate(marks):
         if m.start() > at:
             add(html[at : m.start()])
         at = m.end()
@@ -100,21 +164,18 @@ def blocks_of(html: str) -> list[Block]:
             # An article that begins inside an unclosed side part ends that part, unless it is a comment.
             articles = max(0, articles + (-1 if closes else 1))
             if not closes and side_tag in ("head", "header", "nav"):
-                side_tag, side_depth = "", 0
-        if side_depth:
-            if tag == side_tag:
-                side_depth += -1 if closes else 1
-            elif tag == "body" or (side_tag == "p" and tag in BLOCK_TAGS):
-                side_depth = 0
-        if not closes and not side_depth and _side_part(tag, m["attributes"]):
+                side_end = 0
+        if k >= side_end:
+            side_tag, side_end = "", 0
+        if not closes and not side_end and _side_part(tag, m["attributes"]):
             if not (tag == "header" and articles):
-                side_tag, side_depth = tag, 1
+                side_tag, side_end = tag, ends[k]
         if tag == "a":
             links = 0 if closes else 1
         elif tag == "br":
             add("\n")
-        if tag in BLOCK_TAGS or bool(side_depth) != blocks[-1].side:
-            blocks.append(Block(bool(side_depth), bool(articles)))
+        if tag in BLOCK_TAGS or bool(side_end) != blocks[-1].side:
+            blocks.append(Block(bool(side_end), bool(articles)))
             links = links if tag == "a" else 0
     if at < len(html):
         add(html[at:])

@@ -88,6 +88,15 @@ def test_main_text():
     assert main_text("plain a < b text") == "plain a < b text"
 
 
+@pytest.mark.parametrize("html", [
+    "<table><tr><td class=nav>Home<td>{}</table>", "<table><tr class=nav><th>Home<tr><td>{}</table>",
+    "<ul><li class=ad>Buy<li>{}</ul>", "<ul><li class=ad>Buy</ul>{}", "<dl><dt class=ad>Buy<dd>{}</dl>",
+    "<ul><li class=ad>Buy<ul><li>more</ul>this</ul>{}", "<select><option class=ad>Buy</select>{}",
+])
+def test_side_parts_without_end_tag_end_where_html_says(html):
+    assert main_text(html.format(ARTICLE)) == ARTICLE
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", None, "x"), (None, None, "<p" + "a" * 100_000, None)],
                                   "page_id int, url string, html string, text string")
