@@ -38,7 +38,12 @@ SIDE_WORDS = frozenset(
     "pagination pager popup promo promoted promotion related replies respond share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words after which a side word tells something about the page or its topic, not about the part.
+TOPIC_WORDS = frozenset("has no with category tag".split())
+COMMENT_WORDS = frozenset("comment comments reply replies".split())
 ARTICLE_TAGS = frozenset({"article", "main"})
+#: An article inside one of these is not the page's own.
+ASIDE_TAGS = ("aside", "dialog", "footer", "menu", "search")
 #: Elements without content, which cannot hold a part of the page.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -82,17 +87,27 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
+def _labels(attributes: str) -> list[list[str]]:
+    """The words of each class, id and role name; numbers are left out."""
+    names = " ".join("".join(m) for m in LABELS.findall(attributes)).lower().split()
+    return [[w for w in re.split(r"[_-]+", name) if w and not w.isdigit()] for name in names]
+
+
 def _side_part(tag: str, attributes: str) -> bool:
     if tag in SIDE_TAGS:
         return True
     if not attributes or tag in VOID_TAGS or tag in ("html", "body"):
         return False
-    words = " ".join("".join(m) for m in LABELS.findall(attributes)).lower()
-    return not SIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", words))
+    for words in _labels(attributes):
+        # Page builders call every part, the article too, some kind of widget.
+        if words and words[-1] in SIDE_WORDS and (len(words) == 1 or words[-1] != "widget"):
+            if TOPIC_WORDS.isdisjoint(words[:-1]):
+                return True
+    return False
 
 
-def _element_ends(marks: list[re.Match]) -> list[int]:
-    """Where each element ends.
+def _outline(marks: list[re.Match], length: int) -> tuple[list[int], set[int]]:
+    """Where each element ends, and which elements are or hold the page's article.
 
     Elements are named by the place of their start tag in ``marks``; they end
     at their end tag, or where HTML implies it: at the next sibling, or at the
@@ -101,6 +116,7 @@ def _element_ends(marks: list[re.Match]) -> list[int]:
     ends = [len(marks)] * len(marks)
     stack: list[tuple[str, int]] = []
     opened: dict[str, list[int]] = defaultdict(list)  # depths in the stack at which a tag is open
+    articles: list[int] = []
 
     def nearest(tags: tuple[str, ...], within: tuple[str, ...]) -> int | None:
         border = max((opened[t][-1] for t in within if opened[t]), default=-1)
@@ -133,18 +149,23 @@ def _element_ends(marks: list[re.Match]) -> list[int]:
                 end(nearest(("p",), SCOPES), k)
             if tag in SIBLINGS:
                 end(nearest(*SIBLINGS[tag]), k)
+            if tag in ARTICLE_TAGS and not any(opened[t] for t in ASIDE_TAGS):
+                if not any(COMMENT_WORDS.intersection(words) for words in _labels(m["attributes"])):
+                    articles.append(k)
             if tag != "hr":
                 opened[tag].append(len(stack))
                 stack.append((tag, k))
 
-    return ends
+    size = lambda k: (marks[ends[k]].start() if ends[k] < len(marks) else length) - marks[k].start()
+    own = [max(found, key=size) for t in ARTICLE_TAGS if (found := [k for k in articles if marks[k]["tag"].lower() == t])]
+    return ends, {k for a in own for k in range(a + 1) if ends[k] > a}
 
 
 def blocks_of(html: str) -> list[Block]:
     """The non-empty blocks of a page, in order."""
     blocks, at, links = [Block(False, False)], 0, 0
     marks = list(MARKUP.finditer(html))
-    ends = _element_ends(marks)
+    ends, holders = _outline(marks, len(html))
     side_tag, side_end, articles = "", 0, 0
 
     def add(piece: str) -> None:
@@ -168,7 +189,7 @@ def blocks_of(html: str) -> list[Block]:
         if k >= side_end:
             side_tag, side_end = "", 0
         if not closes and not side_end and _side_part(tag, m["attributes"]):
-            if not (tag == "header" and articles):
+            if not (tag == "header" and articles) and (k not in holders or tag in ("head", "header", "nav")):
                 side_tag, side_end = tag, ends[k]
         if tag == "a":
             links = 0 if closes else 1

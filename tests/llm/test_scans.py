@@ -97,6 +97,17 @@ def test_side_parts_without_end_tag_end_where_html_says(html):
     assert main_text(html.format(ARTICLE)) == ARTICLE
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="layout has-sidebar"><article>{}</article></div>', '<article class="post category-social">{}</article>',
+    '<div class="elementor-widget elementor-widget-theme-post-content">{}</div>',
+    '<form class="page-sidebar"><nav>Home</nav><main class="social">{}</main></form>',
+    '<article>{0}</article><div id="comments"><article class="comment-body">{0} {0}</article></div>',
+    '<div class="cookie-notice">{0}</div><div id="sidebar-1">{0}</div><p>{0}',
+])
+def test_side_words_do_not_drop_the_article(html):
+    assert main_text(html.format(ARTICLE)) == ARTICLE
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", None, "x"), (None, None, "<p" + "a" * 100_000, None)],
                                   "page_id int, url string, html string, text string")
