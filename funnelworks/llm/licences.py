@@ -1,7 +1,7 @@
 """Licence scan by canonical digests.
 
 Texts are brought into a canonical form in which copies of a licence agree:
-copyright lines go, letter case, punctuation and white space are levelled,
+copyright statements go, letter case, punctuation and white space are levelled,
 and spellings with the same meaning are unified.  The digests of entire
 texts are then joined to those of known licences.  Besides the whole
 document, each of its paragraphs and lines is looked up as a text of its
@@ -60,12 +60,19 @@ SPELLINGS = (
     ("favour", "favor"), ("honour", "honor"), ("organisation", "organization"), ("acknowledgement", "acknowledgment"),
     ("https", "http"), ("copyright owner", "copyright holder"), ("v2 0", "version 2 0"),
 )
+#: A copyright mark and a year, a place for one, or another mark; then names up to the end of the sentence or line, or
+#: to the first words of a notice.  A full stop after an initial, or before more names, ends no sentence.
+COPYRIGHT = (
+    r"(?:\bcopyright\b|\(c\)|©)[ \t:,]*+(?=[\[<({]?(?:\d{4}\b|yyyy\b|year\b)|copyright\b|\(c\)|©)"
+    r"(?:(?!\b(?:released|licen[sc]ed|distributed|permission|redistribution|everyone is|this (?:work|program|software|file|library|source))\b)"
+    r"(?:[^\r\n.]|\.(?![\s]|\z)|(?<=\b\p{L})\.|\.(?=[ \t]++(?:and\b|or\b|[&<(\[]))))*+"
+    r"(?:[\s.]*+all rights reserved\b)?"
+)
 
 
 def canonical(text: Column) -> Column:
-    """Canonical form of a text; its lines must be separated by line feeds."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©]*+(?:copyright\b|\(c\)|©)[^\n]*+\n?", "")
-    words = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]++", " "))
+    """Canonical form of a text."""
+    words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT, " "), r"[^\p{L}\p{N}]++", " "))
     for old, new in SPELLINGS:
         words = F.replace(words, F.lit(old), F.lit(new))
     return words

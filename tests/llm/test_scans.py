@@ -1,5 +1,7 @@
 """Licences, test passages, secrets and page texts on small made-up rows."""
 
+import textwrap
+
 import pytest
 
 from funnelworks.llm.credentials import find_secrets
@@ -22,6 +24,20 @@ def test_licences(spark):
     assert got == [(["MIT"], True), (["MIT"], False), ([], False), ([], False), ([], False), ([], False)]
 
 
+def test_licences_with_other_line_breaks(spark):
+    known = [(name, text) for name, text in LICENCES if len(text) > 200]
+    wraps = [lambda t: " ".join(t.split()), lambda t: "\n".join(t.split()), lambda t: textwrap.fill(" ".join(t.split()), 72)]
+    texts = ["Copyright (c) 2001-2004 J. Body, Inc. and others\nAll rights reserved.\n\n" + wrap(t) for _, t in known for wrap in wraps]
+    got = [(r.licences, r.whole_text) for r in scan_licences(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [([name], True) for name, _ in known for _ in wraps]
+
+
+def test_copyright_statements_end_before_notices(spark):
+    notice = "Released under the MIT License."
+    texts = [f"Copyright 2024 Jane. {notice}", f"(c) 2024 Jane Doe, Inc. {notice}", f"© 2024 J. Doe {notice}", f"Copyright holders: {notice}"]
+    assert [r.licences for r in scan_licences(table(spark, texts)).orderBy("doc_id").collect()] == [["MIT"]] * 3 + [[]]
+
+
 def test_contamination(spark):
     passage = "One two three, four five six seven eight nine ten eleven"
     items = spark.createDataFrame([(1, passage), (2, "Short phrase"), (3, None), (None, "!!")], "item_id int, text string")
