@@ -7,7 +7,7 @@ import pytest
 from funnelworks.llm.credentials import find_secrets
 from funnelworks.llm.decontamination import find_contamination
 from funnelworks.llm.html_text import extract_text, main_text
-from funnelworks.llm.licences import LICENCES, scan_licences
+from funnelworks.llm.licences import LICENCES, known_licences, scan_licences
 
 SCHEMA = "doc_id long, text string, licences int, items string, spans string"
 
@@ -38,6 +38,21 @@ def test_copyright_statements_end_before_notices(spark):
     assert [r.licences for r in scan_licences(table(spark, texts)).orderBy("doc_id").collect()] == [["MIT"]] * 3 + [[]]
 
 
+def test_licences_of_several_paragraphs(spark):
+    text = {name: t for name, t in LICENCES if len(t) > 200}
+    mit = "Copyright (c) 2024 Jane Doe\n\n" + text["MIT"]
+    bsd = text["BSD-3-Clause"].replace("the copyright holder nor", "Example Ltd. nor").replace("1. ", "* ")
+    gpl = next(r.text for r in known_licences(table(spark, [])).where("licence = 'GPL-3.0-only'").collect() if "How to Apply" in r.text)
+    texts = [
+        "MIT License\n\n" + mit, "The MIT License (MIT) " + " ".join(mit.split()),
+        f"About this tool.\n\n{mit}\n\nThird parties\n\n{text['ISC']}\nThe end.", "BSD 3-Clause License\n\n" + bsd,
+        gpl, "Some program\n" + gpl[: gpl.index("How to Apply")].replace("\n\n", "\n"), mit.replace("sell copies", "sell no copies"),
+    ]
+    got = [(r.licences, r.whole_text) for r in scan_licences(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [(["MIT"], True), (["MIT"], True), (["ISC", "MIT"], False), (["BSD-3-Clause"], True),
+                   (["GPL-3.0-only"], True), (["GPL-3.0-only"], False), ([], False)]
+
+
 def test_contamination(spark):
     passage = "One two three, four five six seven eight nine ten eleven"
     items = spark.createDataFrame([(1, passage), (2, "Short phrase"), (3, None), (None, "!!")], "item_id int, text string")
