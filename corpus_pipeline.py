@@ -46,8 +46,15 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified."""
-    found = identify_languages(by_row(docs), learn_profiles(docs))
+    """Drop documents in which no language can be identified.
+
+    Languages are learned from the documents' own labels.  Where none can be
+    learned, only texts without a letter are dropped.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = identify_languages(by_row(docs), profiles)
     return without(docs, found.where(found["lang_pred"] == UNDETERMINED))
 
 

@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, id_column: str = "do
 
     ``score`` is 1 for a document whose n-grams rank as in the profile and 0
     for one that shares none.  Texts without a letter are ``und`` with score
-    0; of equally near languages the first by name is taken.
+    0, and so are all texts if no profile was learned; of equally near
+    languages the first by name is taken.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,13 @@ def test_stages_judge_rows_by_id_and_text(spark, tmp_path):
     ])
 
 
+def test_corpus_without_language_labels_is_kept(spark, tmp_path):
+    texts = [prose(1), "один два", "12 --", "", None]
+    docs = spark.createDataFrame([(i, t, None, "a", "x", "y", 0) for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
