@@ -109,13 +109,14 @@ def _search(docs: DataFrame, phrases: Phrases, tolerance: int) -> DataFrame:
                 np.add.at(cover, np.array(begins, np.int64) + start, 1)
                 np.add.at(cover, np.array(ends, np.int64) + start, -1)
             exact, near = [set(x) for x in old["items"]], [set(x) for x in old["near_items"]]
-            in_docs = lambda at: np.unique(np.searchsorted(starts, np.maximum(at, 0), side="right") - 1)
+            in_docs = lambda at: np.unique(np.searchsorted(starts, at, side="right") - 1)
             for phrase, items in phrases.phrases:
                 around = index.find(phrase, tolerance)
                 if not len(around):
                     continue
                 names = [phrases.items[i] for i in items]
-                for doc in in_docs(around):
+                # A proximity match may begin up to the tolerance before its document.
+                for doc in in_docs(around + tolerance):
                     near[doc].update(names)
                 begins = index.find(phrase)
                 np.add.at(cover, begins, 1)

@@ -70,6 +70,13 @@ def test_contamination(spark):
     assert found[3].near_items == ["1"]  # one word more in between
 
 
+def test_near_match_at_the_start_of_a_document(spark):
+    items = spark.createDataFrame([("a", "red green blue")], "item_id string, text string")
+    docs = table(spark, ["nothing", "red blue green red green"]).coalesce(1)  # the rarest word stands too far left
+    found = find_contamination(docs, items).orderBy("doc_id").collect()
+    assert [r.near_items for r in found] == [[], ["a"]]
+
+
 def test_items_in_several_passes_add_up(spark):
     items = spark.createDataFrame([("a", "red green blue"), ("b", "green blue sky"), ("c", "no match here")], "item_id string, text string")
     docs = table(spark, ["the red green blue sky", "nothing"])
