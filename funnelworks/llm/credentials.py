@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.llm.frames import same_id, texts_of
+from funnelworks.llm.frames import same_id, stored, texts_of
+from funnelworks.llm.spans import matches
 
 #: Code points between the starts of two parts of one credential, at most.
 SCOPE = 400
@@ -50,29 +51,9 @@ SPAN = "struct<start:bigint,kind:int,end:bigint>"
 
 
 def _spans(text: Column, kind: Kind, number: int) -> Column:
-    """Leftmost non-overlapping matches of a kind as (start, kind number, end), in code points.
-
-    A match starts after all text between matches and all matches before it.
-    """
-    pattern = F.lit(kind.pattern)
-    found = F.arrays_zip(
-        F.transform(F.split(text, kind.pattern, -1), lambda x: F.length(x).cast("long")).alias("gap"),
-        F.transform(F.regexp_extract_all(text, pattern, 0), lambda x: F.length(x).cast("long")).alias("length"),
-        F.transform(F.regexp_extract_all(text, pattern, kind.value), F.length).alias("value"),
-    )
-    none = F.array().cast(f"array<{SPAN}>")
-    begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.coalesce(x["length"], F.lit(0).cast("long"))
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind"), end.alias("end"))
-        return F.struct(
-            end.alias("at"),
-            F.when(x["value"] >= kind.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
-        )
-
-    return F.when(F.regexp_like(text, pattern), F.aggregate(found, begin, add, lambda x: x["spans"])).otherwise(none)
+    """Matches of a kind whose value is long enough, as (start, kind number, end)."""
+    found = F.filter(matches(text, kind.pattern, kind.value), lambda m: F.length(m["value"]) >= kind.least)
+    return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end")))
 
 
 def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
@@ -120,10 +101,10 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE, id_column: str = "doc_id",
     weak = F.concat(*[_spans(text, k, len(STRONG) + i) for i, k in enumerate(WEAK)])
     # An identifier is part of every link, so texts without any need no look for weak parts.
     identifier = F.lit("|".join(k.pattern for k in kinds if k.part == "identifier"))
-    scanned = texts_of(docs, id_column, text_column).select(
+    scanned = stored(texts_of(docs, id_column, text_column).select(
         "doc_id", F.xxhash64("text").alias("text_key"), strong.alias("strong"),
         F.when(F.regexp_like(text, identifier), weak).otherwise(F.array().cast(f"array<{SPAN}>")).alias("weak"),
-    )
+    ))
     of_part = F.array(*[F.lit(k.part) for k in kinds])
     parts = scanned.where(F.size("weak") > 0).select(
         "doc_id", "text_key", F.explode(F.concat("strong", "weak")).alias("span")

@@ -12,10 +12,13 @@ from funnelworks.llm.frames import stored
 from funnelworks.llm.html_text import extract_text
 from funnelworks.llm.language_id import identify_languages, learn_profiles
 from funnelworks.llm.licences import scan_licences
+from funnelworks.llm.manifest import proof_digest, row_digest, verify_rows
 from funnelworks.llm.mixing import mix_sources
+from funnelworks.llm.personal_data import KINDS, find_personal_data
 from funnelworks.llm.quality import learn_rules, score_quality, text_statistics
 from funnelworks.llm.repeats import remove_repeats
 from funnelworks.llm.simhash import near_duplicates
+from funnelworks.llm.spelling import count_words, spelling_variants
 from funnelworks.sources.tables import table_path
 
 #: Source weights of the training mix, taken in turn by the sources in order of name.
@@ -68,11 +71,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_text(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def span_list(spans: Column) -> Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def span_count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of each document, with those that only their context gives away."""
+    found = find_personal_data(read(spark, data_dir, "documents"))
+    strong = F.col("strong")
+    of_kind = lambda kind: F.array_sort(F.filter(F.concat("strong", "linked"), lambda s: s["kind"] == kind))
+    both = F.concat(*[of_kind(k) for k in KINDS])
+    return found.select(
+        "doc_id", *[span_count(strong, k) for k in KINDS],
+        F.sha2(span_list(strong), 256).alias("base_sha256"), span_list(both).alias("spans"),
+        F.size("linked").cast("long").alias("n_linked"),
+    )
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of each document, with the parts linked to them."""
     found = find_secrets(read(spark, data_dir, "documents"))
-    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    strong = F.col("strong")
     # A stable order by start: strong kinds come before linked ones at the same place.
     rank = lambda s: F.array_position(F.array(*[F.lit(k) for k in ("assign", "access", "hex", "user", "word", "endpoint")]), s["kind"])
     keyed = F.transform(
@@ -80,8 +104,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")),
     )
     return found.select(
-        "doc_id", count("assign"), count("access"), count("hex"),
-        F.sha2(listed(F.col("strong")), 256).alias("base_sha256"), listed(F.array_sort(keyed)).alias("spans"),
+        "doc_id", *[span_count(strong, kind) for kind in ("assign", "access", "hex")],
+        F.sha2(span_list(strong), 256).alias("base_sha256"), span_list(F.array_sort(keyed)).alias("spans"),
     )
 
 
@@ -97,6 +121,31 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
+def document_manifest(docs: DataFrame) -> DataFrame:
+    """Check copies of documents against the digest tree of all documents.
+
+    ``docs`` has the columns of ``documents`` and ``copy``, a struct of the
+    same columns as they arrived.  Three neighbours share a parent; sources
+    have trees of their own.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    rows = docs.select(
+        "doc_id", "source", row_digest(*[F.col(c) for c in columns]).alias("digest"),
+        row_digest(*[F.col(f"copy.{c}") for c in columns]).alias("received"),
+    )
+    as_text = lambda c: F.lower(F.hex(c))
+    return verify_rows(rows, "source", ["doc_id"], fanout=3).select(
+        "doc_id", as_text("digest").alias("leaf"), as_text("subroot").alias("subroot"), as_text("root").alias("root"),
+        proof_digest(F.col("proof")).alias("proof_sha256"), as_text("folded_root").alias("folded_root"), "verified",
+    )
+
+
+def document_spelling(docs: DataFrame) -> DataFrame:
+    """Spelling variants among words of six letters or more that occur five times or more."""
+    words = count_words(docs, r"[a-z\u00C0-\u00FF]{6,}").where("n >= 5")
+    return spelling_variants(words, lead=5).select("word", "form", "root", "n", "n_near", "form_n")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from two thirds of the labelled ones."""
     statistics, ensemble, held_out = quality_model(spark, data_dir)
