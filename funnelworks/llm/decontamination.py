@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.llm.frames import slices, stored, texts_of
@@ -36,6 +36,11 @@ SEGMENT_BYTES = 16 << 20
 BLOCK_BYTES = 16 << 20
 
 
+def word_count(text: Column) -> Column:
+    """Number of words as :func:`words_of` finds them."""
+    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
 def words_of(text: bytes) -> list[bytes]:
     return WORD.findall(text.lower())
 

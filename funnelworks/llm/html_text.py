@@ -5,7 +5,8 @@ navigation, notice, advert, form or comments are left out.  The first pass
 decides the clear blocks: one that is mostly links is boilerplate, one with
 enough words and enough function words among them is text.  The second pass
 gives every undecided block, mostly short ones such as headings, the label of
-its nearest decided neighbour.
+its nearest decided neighbour.  Inside the page's article links are part of
+the text, but for lists of links before or after it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,11 +35,13 @@ BLOCK_TAGS = frozenset(
 SIDE_TAGS = frozenset("aside button dialog fieldset footer form head header menu nav search select".split())
 #: Class, id or role words of parts that are not the article.
 SIDE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs byline comment comments consent cookie "
+    "ad ads advert alert advertisement advertising banner breadcrumb breadcrumbs byline comment comments consent cookie "
     "cookies copyright disqus footer form header login masthead menu modal nav navbar navigation newsletter notice "
     "pagination pager popup promo promoted promotion related replies respond share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of a column at the side, on pages that have their article elsewhere.
+SIDE_COLUMNS = (frozenset("left right".split()), frozenset("col column rail".split()))
 #: Words after which a side word tells something about the page or its topic, not about the part.
 TOPIC_WORDS = frozenset("has no with category tag".split())
 COMMENT_WORDS = frozenset("comment comments reply replies".split())
@@ -70,7 +74,11 @@ SIBLINGS = {
 }
 LETTERS = re.compile(r"[^\W\d_]+")
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 MAX_LINK_SHARE = 0.33
+#: Blocks of links at an article's border that make a list of links.
+LINK_LIST = 2
 MIN_WORDS = 12
 MIN_FUNCTION_SHARE = 0.1
 
@@ -79,6 +87,7 @@ MIN_FUNCTION_SHARE = 0.1
 class Block:
     side: bool
     article: bool
+    heading: bool = False
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -86,6 +95,10 @@ class Block:
     def text(self) -> str:
         return " ".join("".join(self.pieces).split())
 
+    @property
+    def linked(self) -> bool:
+        return self.link_chars > MAX_LINK_SHARE * len(self.text)
+
 
 def _labels(attributes: str) -> list[list[str]]:
     """The words of each class, id and role name; numbers are left out."""
@@ -93,7 +106,7 @@ def _labels(attributes: str) -> list[list[str]]:
     return [[w for w in re.split(r"[_-]+", name) if w and not w.isdigit()] for name in names]
 
 
-def _side_part(tag: str, attributes: str) -> bool:
+def _side_part(tag: str, attributes: str, has_article: bool) -> bool:
     if tag in SIDE_TAGS:
         return True
     if not attributes or tag in VOID_TAGS or tag in ("html", "body"):
@@ -103,6 +116,8 @@ def _side_part(tag: str, attributes: str) -> bool:
         if words and words[-1] in SIDE_WORDS and (len(words) == 1 or words[-1] != "widget"):
             if TOPIC_WORDS.isdisjoint(words[:-1]):
                 return True
+        if has_article and all(side.intersection(words) for side in SIDE_COLUMNS):
+            return True
     return False
 
 
@@ -188,7 +203,7 @@ def blocks_of(html: str) -> list[Block]:
                 side_end = 0
         if k >= side_end:
             side_tag, side_end = "", 0
-        if not closes and not side_end and _side_part(tag, m["attributes"]):
+        if not closes and not side_end and _side_part(tag, m["attributes"], bool(holders)):
             if not (tag == "header" and articles) and (k not in holders or tag in ("head", "header", "nav")):
                 side_tag, side_end = tag, ends[k]
         if tag == "a":
@@ -196,52 +211,77 @@ def blocks_of(html: str) -> list[Block]:
         elif tag == "br":
             add("\n")
         if tag in BLOCK_TAGS or bool(side_end) != blocks[-1].side:
-            blocks.append(Block(bool(side_end), bool(articles)))
+            blocks.append(Block(bool(side_end), bool(articles), tag in HEADINGS and not closes))
             links = links if tag == "a" else 0
     if at < len(html):
         add(html[at:])
     return [b for b in blocks if b.text]
 
 
-def first_label(block: Block) -> bool | None:
+def link_lists(blocks: list[Block]) -> set[int]:
+    """Blocks of the article that belong to a list of links before or after it.
+
+    A heading keeps the list after it, such as one of sources, unless it names
+    a side part itself.
+    """
+    inside = [i for i, b in enumerate(blocks) if b.article]
+    found: set[int] = set()
+    for order in (inside, inside[::-1]):
+        run = list(takewhile(lambda i: blocks[i].linked and not blocks[i].heading, order))
+        before = order[len(run)] if order is not inside and len(run) < len(order) else None
+        named = before is not None and blocks[before].heading
+        aside = named and not SIDE_WORDS.isdisjoint(w.lower() for w in LETTERS.findall(blocks[before].text))
+        if len(run) >= LINK_LIST and (aside or not named):
+            found.update(run, [before] if aside else [])
+    return found
+
+
+def first_labels(blocks: list[Block]) -> list[bool | None]:
     """True for text, False for boilerplate, None where the block alone does not tell."""
-    text = block.text
-    if block.link_chars > MAX_LINK_SHARE * len(text):
-        return False
-    words = LETTERS.findall(text)
-    if len(words) < MIN_WORDS:
+    lists = link_lists(blocks)
+
+    def label(i: int, block: Block) -> bool | None:
+        if block.linked:
+            return block.article and i not in lists
+        if i in lists:
+            return False
+        words = LETTERS.findall(block.text)
+        if len(words) < MIN_WORDS:
+            return None
+        if block.article or sum(w.lower() in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_SHARE * len(words):
+            return True
         return None
-    if block.article or sum(w.lower() in FUNCTION_WORDS for w in words) >= MIN_FUNCTION_SHARE * len(words):
-        return True
-    return None
+
+    return [label(i, b) for i, b in enumerate(blocks)]
 
 
-def second_labels(labels: list[bool | None], articles: list[bool]) -> list[bool]:
+def second_labels(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks take the label of the nearest decided one; the following one if both are as near.
 
-    Neighbours on the same side of an article's border are preferred.  A
-    page without any decided block keeps all it has.
+    Neighbours on the same side of an article's border are preferred, and
+    headings pass over boilerplate made of links.  A page without any decided
+    block keeps all it has.
     """
-    decided = [None if x is None else (x, inside) for x, inside in zip(labels, articles)]
+    n = range(len(blocks))
 
-    def nearest(order: range, inside: bool) -> list[tuple[int, bool] | None]:
-        found, last = [None] * len(labels), None
+    def nearest(order: range, inside: bool, heading: bool) -> list[tuple[int, bool] | None]:
+        found, last = [None] * len(blocks), None
         for i in order:
-            if decided[i] is not None and decided[i][1] == inside:
-                last = (i, decided[i][0])
+            if labels[i] is not None and blocks[i].article == inside and not (heading and blocks[i].linked and not labels[i]):
+                last = (i, labels[i])
             found[i] = last
         return found
 
-    n = range(len(labels))
-    by_side = {s: (nearest(n, s), nearest(n[::-1], s)) for s in (False, True)}
+    near = {(s, h): (nearest(n, s, h), nearest(n[::-1], s, h)) for s in (False, True) for h in (False, True)}
     result = []
-    for i in n:
+    for i, block in enumerate(blocks):
         label = labels[i]
-        for side in (articles[i], not articles[i]):
+        for side in (block.article, not block.article):
             if label is None:
-                near = [x for x in (by_side[side][1][i], by_side[side][0][i]) if x]
-                label = min(near, key=lambda x: abs(x[0] - i))[1] if near else None
-            if label is None and articles[i]:
+                before, after = (found[i] for found in near[side, block.heading])
+                closest = [x for x in (after, before) if x]
+                label = min(closest, key=lambda x: abs(x[0] - i))[1] if closest else None
+            if label is None and block.article:
                 label = True
         result.append(label is not False)
     return result
@@ -250,8 +290,8 @@ def second_labels(labels: list[bool | None], articles: list[bool]) -> list[bool]
 def main_text(html: str) -> str:
     """The article's blocks, white space collapsed, joined by an empty line."""
     blocks = [b for b in blocks_of(html) if not b.side]
-    labels = second_labels([first_label(b) for b in blocks], [b.article for b in blocks])
-    return "\n\n".join(b.text for b, keep in zip(blocks, labels) if keep)
+    keep = second_labels(blocks, first_labels(blocks))
+    return "\n\n".join(b.text for b, kept in zip(blocks, keep) if kept)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", id_columns: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

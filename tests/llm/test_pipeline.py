@@ -41,6 +41,24 @@ def test_corpus_without_language_labels_is_kept(spark, tmp_path):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
 
 
+def test_missing_language_labels_are_filled_in(spark, tmp_path):
+    texts = {"en": "the ship and the crew of the island", "de": "das Schiff und die Leute auf der Insel"}
+    rows = [(i, f"{texts[lang]} {i}", lang) for i, lang in enumerate(["en", "de"] * 5)]
+    rows += [(20, texts["de"], None), (20, texts["de"], None), (21, texts["en"], None), (22, texts["en"], "xx"), (23, "12 --", "en")]
+    docs = spark.createDataFrame([(i, t, lang, "a", "x", "y", 0) for i, t, lang in rows], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.lang) for r in kept.collect() if r.doc_id >= 20) == [(20, "de"), (20, "de"), (21, "en"), (22, "xx")]
+
+
+def test_short_test_items_drop_nothing(spark, tmp_path):
+    passage = prose(2, 12)
+    items = [("one", "Paris"), ("five", "the ship and the crew"), ("nine", " ".join(passage.split()[:9])), ("twelve", passage)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["We saw the ship and the crew in Paris.", passage.rsplit(" ", 3)[0] + " x", passage.upper(), None]
+    docs = spark.createDataFrame([(i, t, "en", "a", "x", "y", 0) for i, t in enumerate(texts)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.decontaminated(spark, docs, str(tmp_path)).collect()) == [0, 1, 3]
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -146,6 +146,24 @@ def test_side_words_do_not_drop_the_article(html):
     assert main_text(html.format(ARTICLE)) == ARTICLE
 
 
+@pytest.mark.parametrize("body, kept", [
+    (f'<main><h1>The ship</h1><p>By <a>Jane Doe of the Island Post</a></p><p>{ARTICLE}</main>',
+     f"The ship\n\nBy Jane Doe of the Island Post\n\n{ARTICLE}"),
+    (f"<article><h1>The ship</h1><p><a>{ARTICLE}</a></p></article>", f"The ship\n\n{ARTICLE}"),
+    (f"<article><p>{ARTICLE}</p><h2>Sources</h2><ul><li><a>Island Post</a><li><a>Harbour log</a></ul></article>",
+     f"{ARTICLE}\n\nSources\n\nIsland Post\n\nHarbour log"),
+    (f"<article><p><a>Home</a><p><a>News</a><h1>The ship</h1><p>{ARTICLE}</p><h2>Related news</h2><p><a>A</a><p><a>B</a></article>",
+     f"The ship\n\n{ARTICLE}"),
+    (f'<div class="alert">We and our partners use cookies to make the site work, and to show you adverts that you like.</div><p>{ARTICLE}',
+     ARTICLE),
+    (f'<div class="left-col">{ARTICLE} Sign up for our letter.</div><article>{ARTICLE}</article>', ARTICLE),
+    (f'<div class="left-col">{ARTICLE}</div>', ARTICLE),
+    (f"<p><a>Some link</a><h2>The ship</h2><ul><li><a>Other</a></ul><p>{ARTICLE}", f"The ship\n\n{ARTICLE}"),
+])
+def test_links_and_notices(body, kept):
+    assert main_text(body) == kept
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", None, "x"), (None, None, "<p" + "a" * 100_000, None)],
                                   "page_id int, url string, html string, text string")
