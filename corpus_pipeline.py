@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.llm.decontamination import find_contamination
+from funnelworks.llm.decontamination import find_contamination, word_count
 from funnelworks.llm.exact_dedup import exact_duplicates
 from funnelworks.llm.frames import stored
 from funnelworks.llm.jobs import MIX_COPIES, MIX_SHARE, MIX_WEIGHTS, read
@@ -46,7 +46,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be identified.
+    """Drop documents in which no language can be identified; name the language of those without a label.
 
     Languages are learned from the documents' own labels.  Where none can be
     learned, only texts without a letter are dropped.
@@ -54,8 +54,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     profiles = learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = identify_languages(by_row(docs), profiles)
-    return without(docs, found.where(found["lang_pred"] == UNDETERMINED))
+    found = identify_languages(by_row(docs), profiles).groupBy("doc_id").agg(F.first("lang_pred").alias("found_lang"))
+    known = found.where(F.col("found_lang") != UNDETERMINED).select(
+        F.col("doc_id.id").alias("other_id"), F.col("doc_id.digest").alias("other_digest"), "found_lang"
+    )
+    named = docs.join(known, docs["doc_id"].eqNullSafe(known["other_id"]) & (text_hash() == known["other_digest"]))
+    return named.select(*(F.coalesce(docs[c], "found_lang").alias(c) if c == "lang" else docs[c] for c in docs.columns))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -77,8 +81,13 @@ def distinct_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of ten words from the benchmark."""
-    found = find_contamination(by_row(docs), read(spark, data_dir, "benchmark"), window=10)
+    """Drop documents that hold a passage of ten words from the benchmark.
+
+    Shorter items, such as one-word answers, occur in any text and are no
+    ground to drop it.
+    """
+    items = read(spark, data_dir, "benchmark").where(word_count(F.col("text")) >= 10)
+    found = find_contamination(by_row(docs), items, window=10)
     return without(docs, found.where("n_hit > 0"))
 
 
