@@ -21,6 +21,12 @@ from funnelworks.operators.metrics import (
     won_ltv_sum,
 )
 
+#: Funnel columns that the two reports and the funnel's key tests read.
+REPORT_COLUMNS = [
+    "lead_id", "is_converted", "opportunity_id", "resolved_channel", "opportunity_created_month", "demo_set_date",
+    "demo_held", "is_closed_won", "is_closed_lost", "is_open", "lost_reason", "estimated_annual_ltv",
+    "predicted_sales_with_owner", "days_to_close", "days_to_demo", "total_touches",
+]
 UNIT_ECONOMICS_KEYS = ["month", "channel"]
 CHANNEL_PERFORMANCE_KEYS = ["channel"]
 
@@ -91,7 +97,13 @@ def unit_economics(funnel: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def channel_funnel_metrics(funnel: DataFrame) -> DataFrame:
-    """All-period funnel volumes, value and velocity per resolved channel."""
+    """All-period funnel volumes, value and velocity per resolved channel, with its top lost reason.
+
+    Channels and their lost reasons are grouped in one pass, so the funnel is
+    built once: a lost row with a reason counts for its channel and for the
+    reason, every other row for its channel alone.  The top reason is the one
+    with most distinct lost deals; the first by name if several have as many.
+    """
     measures = {
         "total_leads": distinct_ids("lead_id"),
         "converted_leads": distinct_ids("lead_id", "is_converted"),
@@ -103,7 +115,21 @@ def channel_funnel_metrics(funnel: DataFrame) -> DataFrame:
         "avg_days_to_demo": mean(F.col("days_to_demo")),
         "avg_touches_per_lead": mean(F.col("total_touches")),
     }
-    return funnel.groupBy(F.col("resolved_channel").alias("channel")).agg(*named(measures))
+    whole = F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("reason"))
+    part = F.struct(F.lit(False).alias("whole"), F.col("lost_reason").alias("reason"))
+    groups = F.when(F.col("is_closed_lost") & present("lost_reason"), F.array(whole, part)).otherwise(F.array(whole))
+    columns = ["lead_id", "is_converted", "opportunity_id", "demo_set_date", "demo_held", "is_closed_won", "is_closed_lost",
+               "estimated_annual_ltv", "days_to_close", "days_to_demo", "total_touches"]
+    grouped = funnel.select(F.col("resolved_channel").alias("channel"), *columns, F.inline(groups)).groupBy(
+        "channel", "whole", "reason"
+    ).agg(*named(measures))
+    # One row per channel and reason is left: small enough to pick from in one task per channel.
+    return grouped.groupBy("channel").agg(
+        *[F.max(F.when(F.col("whole"), F.col(name))).alias(name) for name in measures],
+        F.min(F.when(~F.col("whole"), F.struct((-F.col("closed_lost")).alias("order"), "reason"))).alias("top"),
+    ).select(
+        "channel", *measures, F.col("top.reason").alias("top_lost_reason"), (-F.col("top.order")).alias("top_lost_reason_count")
+    )
 
 
 def lost_reason_counts(funnel: DataFrame) -> DataFrame:
@@ -125,23 +151,13 @@ def channel_cost_totals(costs: DataFrame) -> DataFrame:
 def channel_performance(funnel: DataFrame, costs: DataFrame) -> DataFrame:
     """All-period conversion, velocity, lost-reason leader and unit economics."""
     metrics = channel_funnel_metrics(funnel)
-    # Both right sides hold one row per channel: safe to broadcast.
+    # One row per channel: safe to broadcast.
     totals = F.broadcast(channel_cost_totals(costs))
-    top = F.broadcast(
-        lost_reason_counts(funnel)
-        .where(F.col("reason_rank") == 1)
-        .select(
-            F.col("resolved_channel").alias("channel"),
-            F.col("lost_reason").alias("top_lost_reason"),
-            F.col("lost_count").alias("top_lost_reason_count"),
-        )
-    )
     c = F.col
     cost = c("total_cost_6mo")
     cac = ratio(cost, c("closed_won"))
     return (
         metrics.join(totals, "channel", "left")
-        .join(top, "channel", "left")
         .select(
             "channel", "total_leads", "converted_leads", "total_opportunities", "demos_set",
             "demos_held", "closed_won", "closed_lost",

@@ -50,14 +50,18 @@ class GtmModels:
     def lead_funnel(self) -> DataFrame:
         return funnel.lead_funnel(self.clean_leads, self.clean_opportunities, self.rules, hot_links=self.hot_links)
 
+    @cached_property
+    def report_funnel(self) -> DataFrame:
+        """The funnel columns that the reports read."""
+        return self.lead_funnel.select(*economics.REPORT_COLUMNS)
+
     def keep_funnel(self) -> DataFrame:
-        """Persist the funnel so that jobs reading it several times build it once.
+        """Persist the reports' part of the funnel, so that jobs making both build it once.
 
         Memory first, spilling to disk; a lost executor's blocks are rebuilt
         from lineage, so the job survives it.  Call before deriving reports.
         """
-        self.__dict__["lead_funnel"] = self.lead_funnel.persist(StorageLevel.MEMORY_AND_DISK)
-        return self.lead_funnel
+        return self.report_funnel.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def monthly_channel_costs(self) -> DataFrame:
@@ -65,8 +69,8 @@ class GtmModels:
 
     @cached_property
     def unit_economics(self) -> DataFrame:
-        return economics.unit_economics(self.lead_funnel, self.monthly_channel_costs)
+        return economics.unit_economics(self.report_funnel, self.monthly_channel_costs)
 
     @cached_property
     def channel_performance(self) -> DataFrame:
-        return economics.channel_performance(self.lead_funnel, self.monthly_channel_costs)
+        return economics.channel_performance(self.report_funnel, self.monthly_channel_costs)

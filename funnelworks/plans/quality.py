@@ -41,7 +41,7 @@ def key_test_relations(models: GtmModels) -> list:
     return [
         ("leads", models.raw.leads, "lead_id"),
         ("clean_leads", models.clean_leads, "lead_id"),
-        ("lead_funnel", models.lead_funnel, "lead_id"),
+        ("lead_funnel", models.report_funnel, "lead_id"),
         ("opportunities", models.raw.opportunities, "opportunity_id"),
         ("clean_opportunities", models.clean_opportunities, "opportunity_id"),
         ("clean_ad_spend", models.clean_ad_spend, "expense_month"),

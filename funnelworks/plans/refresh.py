@@ -57,6 +57,7 @@ def refresh_gtm_models(spark: SparkSession, data_dir: str) -> DataFrame:
             m.channel_performance, spark, "channel_performance", CHANNEL_PERFORMANCE_KEYS, small=True
         ),
     }
+    counts["lead_funnel"] = funnel.count()
     for name in PUBLISHED:
         if name not in counts:
             counts[name] = getattr(m, name).count()
