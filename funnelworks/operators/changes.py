@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.parsing import present
+from funnelworks.operators.cleaning import clean_leads
 
 VERSION_ORDER = ["modified_at", "batch_id", "extracted_at"]
 STATE_EXTRA = ["last_batch_id", "last_modified_at"]
@@ -209,3 +210,52 @@ def stage_dwell_times(history: DataFrame) -> DataFrame:
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _hours)").alias("median_hours"),
         )
     )
+
+
+LEAD_STATE = ["total_touches", "predicted_sales_with_owner", "connected_with_decision_maker"]
+
+
+def lead_states(leads: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each lead's versions with the deal they name and how long they hold: NULL ``since`` and ``until`` are open ends.
+
+    The base export holds until the first update; several of its rows that
+    name one deal count as one, with the greatest of each value.
+    """
+    keyed = F.col("lead_id").isNotNull() & (F.col("lead_id") != "")
+    changed = updates.where(keyed)
+    first = changed.groupBy("lead_id").agg(F.min("modified_at").alias("until"))
+    base = (
+        clean_leads(leads.where(keyed & present("converted_opportunity_id")))
+        .groupBy("lead_id", F.col("converted_opportunity_id").alias("opportunity_id"))
+        .agg(*[F.max(c).alias(c) for c in LEAD_STATE])
+        .join(first, "lead_id", "left")
+        .withColumn("since", F.lit(None).cast("timestamp"))
+    )
+    # Values are read as in the lead table; the version's own stamps ride along in the lead id.
+    stamped = clean_leads(changed.withColumn("lead_id", F.struct("lead_id", "is_deleted", *VERSION_ORDER))).select(
+        "lead_id.*", "converted_opportunity_id", *LEAD_STATE
+    )
+    version = F.struct("batch_id", "extracted_at", "is_deleted", "converted_opportunity_id", *LEAD_STATE)
+    latest = stamped.groupBy("lead_id", "modified_at").agg(F.max(version).alias("v"))
+    by_time = Window.partitionBy("lead_id").orderBy("modified_at")
+    versions = latest.withColumn("until", F.lead("modified_at").over(by_time)).where("NOT v.is_deleted").select(
+        "lead_id", F.col("v.converted_opportunity_id").alias("opportunity_id"), *[f"v.{c}" for c in LEAD_STATE],
+        "until", F.col("modified_at").alias("since"),
+    )
+    return base.unionByName(versions.where(F.col("opportunity_id").isNotNull()))
+
+
+def lead_state_at_stage_moves(leads: DataFrame, updates: DataFrame, history: DataFrame) -> DataFrame:
+    """Every stage move of a deal with its leads as they were at that moment.
+
+    An as-of join: a lead's version holds from its change to the next one,
+    and meets the moves of the deal it names that fall in between.  Later
+    changes of a lead never reach an earlier move.
+    """
+    moves = history.where(~F.col("valid_to").eqNullSafe(F.col("valid_from"))).select("opportunity_id", "valid_from", "stage_name")
+    held = (F.col("since").isNull() | (F.col("since") <= F.col("valid_from"))) & (
+        F.col("until").isNull() | (F.col("until") > F.col("valid_from"))
+    )
+    return moves.join(lead_states(leads, updates), "opportunity_id").where(held).select(
+        "opportunity_id", "valid_from", "stage_name", "lead_id", F.col("since").alias("version_from"), *LEAD_STATE
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.ratios import mean
+from funnelworks.operators.cleaning import LEAD_TIMESTAMPS
 
 
 def nearest_rank(col: str, q: float) -> Column:
@@ -99,3 +100,32 @@ def approx_distinct_leads_by_month_channel(funnel: DataFrame, rsd: float = 0.01)
         F.approx_count_distinct("lead_id", rsd).alias("approx_leads"),
         F.approx_count_distinct("opportunity_id", rsd).alias("approx_opportunities"),
     )
+
+
+def monthly_lead_sketches(leads: DataFrame, precision: int = 14) -> DataFrame:
+    """(inferred_channel, month, sketch): a mergeable sketch of the leads worked in each month.
+
+    A lead is worked in the month of each of its activity timestamps.  The
+    relative error is about 1 in the square root of 2 to the ``precision``.
+    """
+    named = leads.where(F.col("lead_id").isNotNull() & (F.col("lead_id") != ""))
+    months = F.array_distinct(F.array(*[F.trunc(F.col(c).cast("date"), "month") for c in LEAD_TIMESTAMPS]))
+    worked = named.select("lead_id", "inferred_channel", F.explode(months).alias("month"))
+    return worked.where(F.year("month") >= 2000).groupBy("inferred_channel", "month").agg(
+        F.hll_sketch_agg("lead_id", precision).alias("sketch")
+    )
+
+
+def leads_worked_over_months(sketches: DataFrame) -> DataFrame:
+    """Estimated number of different leads worked in each span of months, from the monthly sketches alone.
+
+    Leads recur, so monthly counts cannot be added; their sketches can.
+    Months and channels are few, and so are their spans.
+    """
+    spans = sketches.select("inferred_channel", F.col("month").alias("from_month")).join(
+        sketches.select("inferred_channel", F.col("month").alias("to_month")), "inferred_channel"
+    ).where("from_month <= to_month")
+    covered = spans.join(sketches, "inferred_channel").where("month BETWEEN from_month AND to_month")
+    return covered.groupBy("inferred_channel", "from_month", "to_month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_leads")
+    )

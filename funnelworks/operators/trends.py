@@ -254,15 +254,13 @@ def budget_allocation(
     )
 
 
-def open_deal_forecast(funnel: DataFrame, as_of: date = date(2024, 12, 31)) -> DataFrame:
-    """Chance to win and expected annual value of each open deal.
+def deal_outcomes(funnel: DataFrame) -> DataFrame:
+    """One row per channel and deal: won, closed (won or lost), open, created, days to close, mean annual value.
 
-    A deal of some age is compared with the closed deals of its channel that
-    took longer than that to close.  They are counted per channel and day
-    first, so the running totals work on a table bounded by the calendar.
+    Rows created before 2000 carry a year typo and are left out.
     """
     closed_row = F.coalesce(F.col("is_closed_won") | F.col("is_closed_lost"), F.lit(False))
-    deals = (
+    return (
         funnel.where(F.col("opportunity_id").isNotNull() & (F.year("opportunity_created_date") >= 2000))
         .groupBy("resolved_channel", "opportunity_id")
         .agg(
@@ -274,6 +272,16 @@ def open_deal_forecast(funnel: DataFrame, as_of: date = date(2024, 12, 31)) -> D
             mean(F.col("estimated_annual_ltv")).alias("estimated_annual_ltv"),
         )
     )
+
+
+def open_deal_forecast(funnel: DataFrame, as_of: date = date(2024, 12, 31)) -> DataFrame:
+    """Chance to win and expected annual value of each open deal.
+
+    A deal of some age is compared with the closed deals of its channel that
+    took longer than that to close.  They are counted per channel and day
+    first, so the running totals work on a table bounded by the calendar.
+    """
+    deals = deal_outcomes(funnel)
     still_open = deals.where(~F.col("closed") & F.col("open") & (F.col("created") <= F.lit(as_of))).withColumn(
         "age_days", F.datediff(F.lit(as_of), F.col("created")).cast("bigint")
     )

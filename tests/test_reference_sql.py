@@ -9,7 +9,20 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from funnelworks.plans import analyses, analyses_sql, changes, changes_sql, lists_sql, models, models_sql, quality, quality_sql, refresh
+from funnelworks.plans import (
+    analyses,
+    analyses_sql,
+    changes,
+    changes_sql,
+    insights,
+    insights_sql,
+    lists_sql,
+    models,
+    models_sql,
+    quality,
+    quality_sql,
+    refresh,
+)
 
 TABLES = ["leads", "opportunities", "advertising", "expenses_salary_and_commissions", "lead_updates",
           "opportunity_updates", "account_executive_costs", "form_submissions", "subscriptions"]
@@ -52,6 +65,12 @@ for _const in dir(lists_sql):
         CASES[_name] = (getattr(analyses, _name), getattr(lists_sql, _const))
 
 
+for _const in dir(insights_sql):
+    if _const.endswith("_SQL") and hasattr(insights, _const[: -len("_SQL")].lower()):
+        _name = _const[: -len("_SQL")].lower()
+        CASES[_name] = (getattr(insights, _name), getattr(insights_sql, _const))
+
+
 def norm(v):
     if isinstance(v, datetime) and v.tzinfo is not None:
         v = v.astimezone(timezone.utc).replace(tzinfo=None)
