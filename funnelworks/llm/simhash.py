@@ -3,30 +3,29 @@
 A document's fingerprint takes the majority, bit by bit, over the hashes of
 its word shingles.  Fingerprints that differ in few bits belong together.
 They are found by multi-index hashing: the fingerprint is cut into segments,
-and the codes within a small Hamming ball are enumerated inside each
-segment, the other segments left as they are.  Two fingerprints at distance
-two meet at the code half-way between them, whichever segments their
-differing bits lie in.  Since the table is looked up by whole codes, an entry
-holds at most as many fingerprints as a ball has codes, so neither a
-common segment value nor thousands of near copies make a large bucket.
+and each table holds all fingerprints by the segments left when one is taken
+out.  For every fingerprint the codes within a small Hamming ball of these
+segments are enumerated and looked up, and what the table returns is
+verified by its complete distance.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.llm.frames import same_id, slices, stored, texts_of
 from funnelworks.operators.graph import connected_components
 
 HASH_SEED = 42
-SEGMENT_BITS = 16
+SEGMENTS, SEGMENT_BITS = 4, 16
 #: Shingles whose bits are counted at once, so a long text needs no more memory.
 CHUNK = 1 << 16
 
@@ -61,37 +60,54 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {doc_id}, fingerprint long")
 
 
-def ball_masks(radius: int) -> list[int]:
-    """Signed masks that flip up to ``radius`` bits: none, inside one segment, then across segments."""
-    segments = [range(i, i + SEGMENT_BITS) for i in range(0, 64, SEGMENT_BITS)]
-    masks = [0]
-    for flips in range(1, radius + 1):
-        inside = [c for s in segments for c in combinations(s, flips)]
-        across = [c for c in combinations(range(64), flips) if len({b // SEGMENT_BITS for b in c}) > 1]
-        masks += [sum(1 << b for b in c) for c in inside + across]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def signed(code: int) -> int:
+    return code - (1 << 64) if code >> 63 else code
+
+
+def lookups(max_bits: int) -> list[tuple[int, int, int]]:
+    """What to look up for a fingerprint: (segment left out, bits kept by that segment's table, bits to flip).
+
+    Two fingerprints are found in the table without the segment in which they
+    differ most, the first such if several are.  The other segments then
+    share few differing bits, and only these small balls are enumerated.
+    """
+    found = []
+    for out in range(SEGMENTS):
+        inside = range(out * SEGMENT_BITS, (out + 1) * SEGMENT_BITS)
+        others = [b for b in range(64) if b not in inside]
+        for flips in range(max_bits + 1):
+            left = max_bits - flips  # differing bits that the segment left out can still have
+            for bits in combinations(others, flips) if left or not flips else ():
+                per_segment = Counter(b // SEGMENT_BITS for b in bits)
+                if all(n + (segment < out) <= left for segment, n in per_segment.items()):
+                    found.append((out, signed(sum(1 << b for b in others)), signed(sum(1 << b for b in bits))))
+    return found
 
 
 def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
-    """Links (src, dst), both directions, that connect all fingerprints within ``max_bits`` of each other.
+    """Links (src, dst), both directions, between all fingerprints within ``max_bits`` of each other.
 
-    ``codes`` has one row per distinct fingerprint.  Of the fingerprints that
-    meet at a code, neighbours in order are linked, after a check of their
-    complete distance; the others follow through them.
+    ``codes`` has one row per distinct fingerprint.  An entry of a table holds
+    fingerprints that agree in three of four segments.
     """
-    if max_bits % 2:
-        raise ValueError("max_bits must be even: both fingerprints meet half-way")
-    masks = F.array(*[F.lit(m).cast("long") for m in ball_masks(max_bits // 2)])
-    table = codes.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("code")
-    )
-    before = F.lag("fingerprint").over(Window.partitionBy("code").orderBy("fingerprint"))
-    links = (
-        table.select(before.alias("src"), F.col("fingerprint").alias("dst"))
-        .where(F.col("src").isNotNull() & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits))
-        .distinct()
-    )
-    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    found = lookups(max_bits)
+    tables = dict((out, kept) for out, kept, _ in found)
+    table = codes.select(
+        F.col("fingerprint").alias("dst"), F.posexplode(F.array(*[F.lit(kept).cast("long") for kept in tables.values()])).alias("segment", "kept")
+    ).select("dst", "segment", F.col("dst").bitwiseAND(F.col("kept")).alias("entry"))
+    wanted = F.array(*[
+        F.struct(F.lit(out).alias("segment"), F.lit(kept).cast("long").alias("kept"), F.lit(flip).cast("long").alias("flip"))
+        for out, kept, flip in found
+    ])
+    own = F.col("src").bitwiseAND(F.col("kept"))
+    # Of two fingerprints in different entries, the one in the lower entry looks up the other.
+    looked_up = codes.select(F.col("fingerprint").alias("src"), F.inline(wanted)).withColumn(
+        "entry", own.bitwiseXOR(F.col("flip"))
+    ).where((F.col("entry") > own) | (F.col("flip") == 0)).select("src", "segment", "entry")
+    distance = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
+    links = looked_up.join(table, ["segment", "entry"]).where((F.col("src") != F.col("dst")) & (distance <= max_bits))
+    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return links.select(F.inline(both)).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
@@ -99,7 +115,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     """Group near copies: (doc_id, fingerprint, component_id), one row per document.
 
     Documents are linked if their fingerprints differ in at most ``max_bits``
-    bits (an even number); ``component_id`` is the smallest id reachable over
+    bits; ``component_id`` is the smallest id reachable over
     links, NULL only if the whole group has no id.  Texts shorter than a
     shingle are hashed whole; texts without words have fingerprint 0.
     """

@@ -86,6 +86,21 @@ def test_long_chains_of_fingerprints_form_one_group(spark):
     assert {r.node for r in labels} == set(chain) and {r.label for r in labels} == {0}
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
+def test_near_links_equal_a_comparison_of_all_pairs(spark, max_bits):
+    from funnelworks.llm.simhash import near_links, signed
+
+    rng = random.Random(max_bits)
+    codes = {0, 2**64 - 1}
+    for _ in range(25):  # codes in tight groups, with their bits anywhere
+        centre = rng.getrandbits(64)
+        codes |= {centre ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(0, 3))}) for _ in range(8)}
+    want = {(signed(a), signed(b)) for a in codes for b in codes if a != b and (a ^ b).bit_count() <= max_bits}
+    table = spark.createDataFrame([(signed(c),) for c in codes], "fingerprint long")
+    found = [tuple(r) for r in near_links(table, max_bits).collect()]
+    assert len(found) == len(set(found)) and set(found) == want
+
+
 def test_remove_repeats(spark, texts):
     length = 200
     raw = [(i, (t or "").encode()) for i, t in texts if i is not None]
