@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words from its weight.  A document of a
-source is expected ``target / source words`` times in the mix: the whole
-part of that ratio is given to every document, the fraction is its
-probability of one more copy.  Which documents get that copy is decided by
+Each source gets a target number of words from its weight.  Within a source
+longer documents are favoured: how often a document is expected in the mix
+grows by the same step with every doubling of its words, up to a largest
+number of copies.  The whole part of that number is certain, the fraction is
+the document's own probability of one more copy.  Which documents get that copy is decided by
 Pareto order sampling: documents are ranked by the odds of a uniform random
 number over the odds of their inclusion probability, and the lowest ranks
 are taken until the source's target is met.
@@ -66,6 +67,38 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     )
 
 
+def _step(size: Column) -> Column:
+    """Binary digits of a document's words plus one: what its expected copies are proportional to."""
+    return F.length(F.bin(size + 1))
+
+
+def _classes(sized: DataFrame, weights: tuple[float, ...], share: float, max_copies: float) -> DataFrame:
+    """What documents of each source and step are due: (source, step, source_size, target, whole, chance, wanted).
+
+    A source has few steps.  Ordered from the largest, those that reach
+    ``max_copies`` come first, so running sums give the common factor that
+    fills the target.  ``wanted`` counts the source's words beyond the whole
+    copies.
+    """
+    words = stored(sized.groupBy("source", _step(F.col("size")).alias("step")).agg(F.sum("size").alias("words")))
+    targets = source_targets(words.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_copies)
+    of = targets.withColumnRenamed("source", "of_source")
+    of_source = Window.partitionBy("source")
+    falling = of_source.orderBy(F.desc("step"))
+    before = F.coalesce(F.sum("words").over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("step")).over(falling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    factors = words.join(of, F.col("source").eqNullSafe(F.col("of_source"))).withColumn(
+        "factor", F.try_divide(F.col("target") - before * max_copies, rest)
+    )
+    open_steps = F.when(F.col("factor") * F.col("step") <= max_copies, F.struct("step", "factor"))
+    due = F.least(F.lit(float(max_copies)), F.col("step") * F.max(open_steps).over(of_source)["factor"])
+    due = F.when(F.col("source_size") > 0, due).otherwise(0.0)  # least() leaves out a missing factor: all steps are full
+    return factors.withColumn("due", due).withColumn("chance", F.col("due") - F.floor("due")).select(
+        "source", "step", "source_size", "target", F.floor("due").alias("whole"), "chance",
+        F.sum(F.col("chance") * F.col("words")).over(of_source).alias("wanted"),
+    )
+
+
 def _place(id_column: Column, chance: Column, seed: int) -> Column:
     """Pareto rank of a document squeezed into 0..1: its random odds over its inclusion odds."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 12) + 0.5) / F.lit(float(1 << 52))
@@ -101,24 +134,17 @@ def _in_slice(ranked: DataFrame, cuts: DataFrame, slices: int) -> DataFrame:
 
 def sampling_plan(sized: DataFrame, weights: tuple[float, ...], share: float, max_copies: float,
                   seed: int) -> DataFrame:
-    """What each source's documents get, one row per source.
+    """What each source's documents get, one row per source and step.
 
-    ``sized`` has (doc_id, source, size).  Returns (source, source_size,
-    target, whole, chance, below, upto, swap): a document gets ``whole``
+    ``sized`` has (doc_id, source, size).  Returns the columns of
+    :func:`_classes` with (below, upto, swap): a document gets ``whole``
     copies and one more if its place in the ranking is under ``below`` or at
     most ``upto``; for the document ``swap`` it is the other way round.
     """
-    targets = source_targets(
-        sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_copies
-    )
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = stored(targets.select(
-        "source", "source_size", "target", F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("chance"),
-    ))
-    t = targets.select(
-        F.col("source").alias("of_source"), "chance", (F.col("chance") * F.col("source_size")).alias("wanted")
-    ).where("chance > 0")
-    ranked = sized.join(small_side(t), F.col("source").eqNullSafe(F.col("of_source"))).select(
+    targets = stored(_classes(sized, weights, share, max_copies))
+    t = targets.where("chance > 0").select(F.col("source").alias("of_source"), F.col("step").alias("of_step"), "chance", "wanted")
+    same = F.col("source").eqNullSafe(F.col("of_source")) & (_step(F.col("size")) == F.col("of_step"))
+    ranked = sized.join(small_side(t), same).select(
         "source", "size", "wanted", _place(F.col("doc_id"), F.col("chance"), seed).alias("place")
     )
     fine = SLICES * SLICES
@@ -135,7 +161,7 @@ def sampling_plan(sized: DataFrame, weights: tuple[float, ...], share: float, ma
         )
     )
     plan = stored(targets.join(ends, F.col("source").eqNullSafe(F.col("end_source")), "left").select(
-        "source", "source_size", "target", "whole", "chance",
+        *targets.columns,
         F.coalesce("below", F.lit(0.0)).alias("below"), F.coalesce("upto", F.lit(0.0)).alias("upto"),
     ))
     return stored(_settle_rest(sized, plan, seed))
@@ -148,9 +174,9 @@ def _settle_rest(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     missing or too much is made up by the document of about that size.
     """
     rows = _with_plan(sized, plan.withColumn("swap", F.lit(None).cast(sized.schema["doc_id"].dataType)), seed,
-                      "doc_id", "source").where(F.col(f"{PLAN}.chance") > 0)
+                      F.col("size"), "doc_id", "source").where(F.col(f"{PLAN}.chance") > 0)
     rows = rows.select("source", "doc_id", "size", (F.col("copies") > F.col(f"{PLAN}.whole")).alias("extra"),
-                       (F.col(f"{PLAN}.chance") * F.col(f"{PLAN}.source_size")).alias("wanted"))
+                       F.col(f"{PLAN}.wanted").alias("wanted"))
     rest = stored(rows.groupBy(F.col("source").alias("rest_source")).agg(
         (F.first("wanted") - F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0))).alias("rest")
     ))
@@ -163,21 +189,27 @@ def _settle_rest(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     return plan.join(swaps, F.col("source").eqNullSafe(F.col("rest_source")), "left").drop("rest_source")
 
 
+def _words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def _sized(docs: DataFrame, id_column: str, text_column: str, source_column: str) -> DataFrame:
     """(doc_id, source, size) of every document, size in words; stored, since several passes read it."""
     return stored(docs.select(
         docs[id_column].alias("doc_id"), docs[source_column].cast("string").alias("source"),
-        F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _words(docs[text_column]).alias("size"),
     ))
 
 
-def _with_plan(docs: DataFrame, plan: DataFrame, seed: int, id_column: str, source_column: str) -> DataFrame:
+def _with_plan(docs: DataFrame, plan: DataFrame, seed: int, size: Column, id_column: str, source_column: str) -> DataFrame:
     """``docs`` with ``copies`` and the ``plan`` of its source; the join moves no documents if sources are few."""
     plans = plan.select(F.struct("*").alias(PLAN))
-    joined = docs.join(small_side(plans), docs[source_column].cast("string").eqNullSafe(F.col(f"{PLAN}.source")))
+    same = docs[source_column].cast("string").eqNullSafe(F.col(f"{PLAN}.source")) & (_step(size) == F.col(f"{PLAN}.step"))
+    joined = docs.join(small_side(plans), same)
     place = _place(docs[id_column], F.col(f"{PLAN}.chance"), seed)
     ranked = F.coalesce((place < F.col(f"{PLAN}.below")) | (place <= F.col(f"{PLAN}.upto")), F.lit(False))
-    extra = ranked != F.coalesce(docs[id_column] == F.col(f"{PLAN}.swap"), F.lit(False))
+    swapped = (docs[id_column] == F.col(f"{PLAN}.swap")) & (F.col(f"{PLAN}.chance") > 0)
+    extra = ranked != F.coalesce(swapped, F.lit(False))
     return joined.select(
         *(docs[c] for c in docs.columns if c != "copies"), PLAN, (F.col(f"{PLAN}.whole") + extra.cast("long")).alias("copies")
     )
@@ -192,11 +224,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     times.  The same documents and seed give the same mix.  A source's words
     in the mix differ from its target by less than a document.  NULL is a
     source of its own; documents without words count nothing towards a
-    target; rows of a source that share an id get the same number of copies.
+    target; rows of a source that share an id and a size get the same number of
+    copies.
     """
     sized = _sized(docs, id_column, text_column, source_column)
     plan = sampling_plan(sized, weights, share, max_copies, seed)
-    return _with_plan(sized, plan, seed, "doc_id", "source").select(
+    return _with_plan(sized, plan, seed, F.col("size"), "doc_id", "source").select(
         "doc_id", "source", "size", f"{PLAN}.source_size", f"{PLAN}.target", "copies"
     )
 
@@ -209,5 +242,5 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
     Decides like :func:`mix_sources`.  A column ``copies`` of the input is replaced.
     """
     plan = sampling_plan(_sized(docs, id_column, text_column, source_column), weights, share, max_copies, seed)
-    mixed = _with_plan(docs, plan, seed, id_column, source_column)
+    mixed = _with_plan(docs, plan, seed, _words(docs[text_column]), id_column, source_column)
     return mixed.where("copies > 0").drop(PLAN)

@@ -65,6 +65,26 @@ def test_mix_meets_targets(spark, docs):
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs).collect()))
 
 
+def test_inclusion_follows_the_documents_own_odds(spark):
+    sizes = [1, 3, 6, 12, 25, 50] * 400
+    docs = spark.createDataFrame([(i, "w " * n, "a") for i, n in enumerate(sizes)], "doc_id int, text string, source string")
+    taken, seeds = dict.fromkeys(sizes, 0), range(4)
+    for seed in seeds:
+        rows = mix_sources(docs, (1,), share=1.6, max_copies=2, seed=seed).collect()
+        assert abs(sum(r.size * r.copies for r in rows) - rows[0].target) < max(sizes) and max(r.copies for r in rows) <= 2
+        for r in rows:
+            taken[r.size] += r.copies
+    # Expected copies are proportional to the binary digits of the words plus one, and full at two.
+    steps = {n: (n + 1).bit_length() for n in taken}
+    low, high = 0.0, 9.0
+    for _ in range(60):
+        factor = (low + high) / 2
+        words = sum(400 * n * min(2, factor * steps[n]) for n in taken)
+        low, high = (factor, high) if words < 1.6 * sum(sizes) else (low, factor)
+    for n, copies in taken.items():
+        assert abs(copies / 400 / len(seeds) - min(2, factor * steps[n])) < 0.06
+
+
 def test_mixed_documents_keep_their_columns(spark, docs):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
