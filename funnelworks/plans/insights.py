@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.operators import changes, distributions, outcomes, patterns, reconcile, retention, segments
+from funnelworks.operators import changes, distributions, matching, outcomes, patterns, reconcile, retention, segments
 from funnelworks.plans.build import GtmModels
 from funnelworks.sources.sinks import write_table
 from funnelworks.sources.tables import read_raw
@@ -69,3 +69,12 @@ def leads_worked_over_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different leads worked in any span of months, from one stored sketch per month and channel."""
     sketches = distributions.monthly_lead_sketches(GtmModels.load(spark, data_dir).clean_leads)
     return distributions.leads_worked_over_months(write_table(sketches, spark, "monthly_lead_sketches"))
+
+
+def follow_up_effect_on_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every demo with its chance of follow-up and its match; the effect per channel is stored as a report."""
+    rows = write_table(matching.demos(GtmModels.load(spark, data_dir).lead_funnel, touches=3), spark, "demos_for_matching")
+    scored = rows.withColumn("score", matching.follow_up_score(rows))
+    matched = write_table(matching.match_follow_ups(scored), spark, "follow_up_matches")
+    write_table(matching.follow_up_effect(matched), spark, "follow_up_effect", ["resolved_channel"], small=True)
+    return matched
