@@ -65,7 +65,11 @@ def monthly_funnel_metrics(funnel: DataFrame) -> DataFrame:
 
 def unit_economics(funnel: DataFrame, costs: DataFrame) -> DataFrame:
     """Monthly unit economics per channel, ordered by month then channel."""
-    metrics = monthly_funnel_metrics(funnel)
+    return monthly_report(monthly_funnel_metrics(funnel), costs)
+
+
+def monthly_report(metrics: DataFrame, costs: DataFrame) -> DataFrame:
+    """Monthly funnel metrics next to each channel's costs and the ratios of both."""
     # One row per month and channel of the cost exports: bounded by the
     # calendar, not by the data, so it is always safe to broadcast.
     month_costs = F.broadcast(

@@ -1,0 +1,115 @@
+"""Monthly funnel totals that follow changes of leads and deals.
+
+The monthly report needs sums and distinct counts.  Both can be corrected by
+the difference that a few changed records make, if the rows compared before
+and after hold everything those records are counted with:
+
+* a deal is counted once however many leads link to it, so all leads of a
+  touched deal are compared;
+* a lead id is counted once per month and channel even if several rows carry
+  it, so all rows of a touched lead id are compared.
+
+Deals that only come along with a touched lead are left out of deal counts on
+both sides.  Everything else is the same before and after and cancels out.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from funnelworks.functions.ratios import ratio
+from funnelworks.operators.metrics import distinct_ids, named, opportunity_counts, won_lost_counts, won_ltv_values
+
+KEYS = ["month", "channel"]
+BEFORE, AFTER = "-", "+"
+
+
+def funnel_totals(funnel: DataFrame, *by: Column) -> DataFrame:
+    """What the monthly report counts and sums, per creation month, channel and ``by``; no value is NULL."""
+    summed = {
+        "won_ltv": won_ltv_values(),
+        "predicted_sales": F.col("predicted_sales_with_owner"),
+        "touches": F.col("total_touches"),
+        "days_to_close": F.col("days_to_close"),
+    }
+    measures = {
+        "funnel_rows": F.count("*"),
+        "total_leads": distinct_ids("lead_id"),
+        **opportunity_counts(),
+        "demos_not_held": distinct_ids("opportunity_id", "NOT demo_held"),
+        **won_lost_counts(),
+        "open_pipeline": distinct_ids("opportunity_id", "is_open"),
+    }
+    for name, values in summed.items():
+        measures[f"{name}_sum"] = F.coalesce(F.sum(values), F.lit(0))
+        measures[f"{name}_count"] = F.count(values)
+    return funnel.where(F.col("opportunity_created_month").isNotNull()).groupBy(
+        F.col("opportunity_created_month").alias("month"), F.col("resolved_channel").alias("channel"), *by
+    ).agg(*named(measures))
+
+
+def touched_deals(leads: DataFrame, lead_changes: DataFrame, deal_changes: DataFrame) -> DataFrame:
+    """(opportunity_id) of changed deals and of those that changed leads link to, before or after."""
+    link = F.col("converted_opportunity_id").alias("opportunity_id")
+    earlier = leads.join(lead_changes.select("lead_id").distinct(), "lead_id", "left_semi")
+    return (
+        deal_changes.select("opportunity_id")
+        .unionByName(lead_changes.select(link))
+        .unionByName(earlier.select(link))
+        .where(F.col("opportunity_id").isNotNull())
+        .distinct()
+    )
+
+
+def touched_leads(leads: DataFrame, lead_changes: DataFrame, deals: DataFrame) -> DataFrame:
+    """(lead_id) of changed leads and of those that link to the given deals."""
+    linked = leads.join(deals, leads["converted_opportunity_id"] == deals["opportunity_id"], "left_semi")
+    return lead_changes.select("lead_id").unionByName(linked.select("lead_id")).distinct()
+
+
+def deals_of(deals: DataFrame, leads: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of the touched deals and of all others that the leads link to."""
+    links = leads.select(F.col("converted_opportunity_id").alias("opportunity_id")).unionByName(touched).distinct()
+    return deals.join(links, "opportunity_id", "left_semi")
+
+
+def both_versions(before: DataFrame, after: DataFrame, ids: list[str]) -> DataFrame:
+    """Rows before and after a change in one table, told apart by the first character of their ids."""
+    marked = (
+        rows.select(*[F.concat(F.lit(mark), c).alias(c) if c in ids else F.col(c) for c in before.columns])
+        for mark, rows in ((BEFORE, before), (AFTER, after))
+    )
+    return next(marked).unionByName(next(marked))
+
+
+def totals_change(funnel: DataFrame, deals: DataFrame) -> DataFrame:
+    """What to add to the totals, from a funnel of both versions; only the given deals are counted as deals."""
+    counted = deals.select(F.col("opportunity_id").alias("_counted"))
+    compared = funnel.join(counted, F.substring("opportunity_id", 2, 1 << 30) == F.col("_counted"), "left").withColumn(
+        "opportunity_id", F.when(F.col("_counted").isNotNull(), F.col("opportunity_id"))
+    )
+    totals = funnel_totals(compared, F.substring("lead_id", 1, 1).alias("version"))
+    values = [c for c in totals.columns if c not in (*KEYS, "version")]
+    return totals.select(*KEYS, *[F.when(F.col("version") == AFTER, F.col(c)).otherwise(-F.col(c)).alias(c) for c in values])
+
+
+def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
+    """Totals after a change; months and channels without rows disappear."""
+    return totals.unionByName(change).groupBy(*KEYS).agg(
+        *[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in totals.columns if c not in KEYS]
+    ).where("funnel_rows > 0")
+
+
+def metrics_of(totals: DataFrame) -> DataFrame:
+    """The funnel columns of the monthly report."""
+    mean_of = lambda name: ratio(F.col(f"{name}_sum"), F.col(f"{name}_count"))
+    return totals.select(
+        *KEYS, "total_leads", "total_opportunities", "demos_set", "demos_held", "demos_not_held",
+        "closed_won", "closed_lost", "open_pipeline",
+        F.when(F.col("won_ltv_count") > 0, F.col("won_ltv_sum")).alias("total_estimated_annual_revenue"),
+        mean_of("won_ltv").alias("avg_ltv_per_won_deal"),
+        mean_of("predicted_sales").alias("avg_predicted_monthly_sales"),
+        mean_of("touches").alias("avg_touches_per_lead"),
+        mean_of("days_to_close").alias("avg_days_to_close"),
+    )

@@ -3,6 +3,9 @@
 Both change streams feed one streaming query (a union of the two file
 sources, rows tagged by their table), so every micro-batch merges the lead
 and the opportunity changes it holds and then re-stores the report once.
+The report comes from stored totals per month and channel, which each batch
+corrects by the records it touches: the unchanged part of the funnel is
+neither joined nor counted again.
 """
 
 from __future__ import annotations
@@ -10,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelworks.operators import changes
+from funnelworks.operators import changes, economics
+from funnelworks.operators import running_totals as running
 from funnelworks.operators.joins import find_hot_keys
 from funnelworks.plans.build import GtmModels
 from funnelworks.sources.schemas import CHANGE_COLUMNS, LEAD_FIELDS, OPPORTUNITY_FIELDS
@@ -22,10 +26,6 @@ CHANGE_FIELDS = [name for name, _ in CHANGE_COLUMNS]
 KIND = "_table"
 
 
-def _current(spark: SparkSession, root: str, base: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    return changes.visible(current_state(spark, base, key, fields, root), fields).select(*fields)
-
-
 def run_unit_economics_stream(
     spark: SparkSession,
     raw: RawTables,
@@ -36,38 +36,79 @@ def run_unit_economics_stream(
     """Merge both change streams and re-store the report after every batch.
 
     ``roots`` names folders for 'leads' and 'opportunities' (merged states),
-    'checkpoint' and 'report'.  The report of batch E is committed as
-    version E + 1, so a replayed batch rewrites its own version and readers
-    never see a half-written report.  Returns the newest report.
+    'checkpoint', 'totals' and 'report'.  Batch E reads what earlier batches
+    committed and commits version E + 1 of each, so a replayed batch rewrites
+    its own versions and readers never see a half-written report.  Returns
+    the newest report.
     """
-    tables = [
-        ("leads", raw.leads, "lead_id", LEAD_FIELDS, lead_stream),
-        ("opportunities", raw.opportunities, "opportunity_id", OPPORTUNITY_FIELDS, opportunity_stream),
-    ]
-    tagged = None
-    for name, _, _, _, stream in tables:
-        part = stream.withColumn(KIND, F.lit(name))
-        tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
+    tables = {
+        "leads": (raw.leads, "lead_id", LEAD_FIELDS),
+        "opportunities": (raw.opportunities, "opportunity_id", OPPORTUNITY_FIELDS),
+    }
+    tagged = lead_stream.withColumn(KIND, F.lit("leads")).unionByName(
+        opportunity_stream.withColumn(KIND, F.lit("opportunities")), allowMissingColumns=True
+    )
 
     # Links named by many leads, measured once on the base table: change
     # batches are small next to it, and the set only steers load balance.
     hot_links = find_hot_keys(raw.leads, "converted_opportunity_id", 0.001, 1000)
 
-    def report(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
-        current = RawTables(leads, opportunities, raw.advertising, raw.team_costs)
-        return GtmModels(current, hot_links=hot_links).unit_economics
+    def merged_at(name: str, version: int) -> DataFrame:
+        """A table's merged state, tombstones included, after the batch that wrote ``version``."""
+        base, key, fields = tables[name]
+        return current_state(spark, base, key, fields, roots[name], delta_upto=version, snapshot_upto=version)
+
+    def funnel_of(leads: DataFrame, deals: DataFrame, links: list) -> DataFrame:
+        return GtmModels(RawTables(leads, deals, raw.advertising, raw.team_costs), hot_links=links).report_funnel
+
+    def published(name: str, merged: DataFrame) -> DataFrame:
+        fields = tables[name][2]
+        return changes.visible(merged, fields).select(*fields)
+
+    def all_totals(version: int) -> DataFrame:
+        return running.funnel_totals(funnel_of(*(published(name, merged_at(name, version)) for name in tables), hot_links))
+
+    def report(totals: DataFrame) -> DataFrame:
+        return economics.monthly_report(running.metrics_of(totals), GtmModels(raw).monthly_channel_costs)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        present_tables = {r[0] for r in batch.groupBy(KIND).count().collect()}
-        now = {}
-        for name, base, key, fields, _ in tables:
-            rows = batch.where(F.col(KIND) == F.lit(name)).select(*fields, *CHANGE_FIELDS)
-            if name in present_tables:
-                merge_batch(spark, base, rows, key, fields, roots[name], epoch_id)
-            now[name] = _current(spark, roots[name], base, key, fields)
-        state.commit(report(now["leads"], now["opportunities"]), roots["report"], epoch_id)
-        batch.unpersist()
+        kept = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist())
+            return df
+
+        batch = keep(batch)
+        rows = {
+            name: batch.where(F.col(KIND) == F.lit(name)).select(*fields, *CHANGE_FIELDS)
+            for name, (_, _, fields) in tables.items()
+        }
+        for name in [r[0] for r in batch.groupBy(KIND).count().collect()]:
+            base, key, fields = tables[name]
+            merge_batch(spark, base, rows[name], key, fields, roots[name], epoch_id)
+        totals = state.read_before(spark, roots["totals"], epoch_id)
+        if totals is None:
+            totals = all_totals(epoch_id + 1)
+        else:
+            earlier = merged_at("leads", epoch_id)
+            deal_ids = keep(running.touched_deals(earlier, rows["leads"], rows["opportunities"]))
+            lead_ids = keep(running.touched_leads(earlier, rows["leads"], deal_ids))
+            leads = keep(earlier.join(lead_ids, "lead_id", "left_semi"))
+            deals = keep(running.deals_of(merged_at("opportunities", epoch_id), leads, deal_ids))
+            both = [
+                running.both_versions(
+                    published(name, df), published(name, changes.merge_changes(df, rows[name], key, fields)),
+                    ["lead_id", "opportunity_id", "converted_opportunity_id"],
+                )
+                for df, (name, (_, key, fields)) in zip((leads, deals), tables.items())
+            ]
+            linked = both[0].where(F.col("converted_opportunity_id").isNotNull())
+            # Few deals are left here, so that Spark can broadcast them or split a hot one's leads by itself.
+            totals = running.add_totals(totals, running.totals_change(funnel_of(linked, both[1], []), deal_ids))
+        state.commit(totals.coalesce(1), roots["totals"], epoch_id)
+        state.commit(report(state.read_before(spark, roots["totals"], epoch_id + 1)), roots["report"], epoch_id)
+        for df in kept:
+            df.unpersist()
 
     query = (
         tagged.writeStream.foreachBatch(apply)
@@ -78,8 +119,5 @@ def run_unit_economics_stream(
     query.awaitTermination()
     latest = state.read_latest(spark, roots["report"])
     if latest is None:
-        latest = report(
-            _current(spark, roots["leads"], raw.leads, "lead_id", LEAD_FIELDS),
-            _current(spark, roots["opportunities"], raw.opportunities, "opportunity_id", OPPORTUNITY_FIELDS),
-        )
-    return latest.coalesce(1).sortWithinPartitions("month", "channel")
+        latest = report(all_totals(0))
+    return economics.sorted_report(latest, economics.UNIT_ECONOMICS_KEYS)

@@ -67,6 +67,7 @@ def stream_unit_economics(spark: SparkSession, data_dir: str, lead_landing: str,
         "leads": f"{root}/leads",
         "opportunities": f"{root}/opportunities",
         "checkpoint": f"{root}/checkpoint",
+        "totals": f"{root}/totals",
         "report": f"{root}/report",
     }
     return run_unit_economics_stream(

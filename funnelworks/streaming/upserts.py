@@ -3,8 +3,9 @@
 The winning version of a key is a maximum, so merging is associative: a
 micro-batch only has to store its own per-key winners (a delta, written as
 version ``E + 1`` of the batch ``E``), and the current table is the newest
-snapshot merged with the deltas after it.  Every ``COMPACT_EVERY`` batches
-the merged table is written as a new snapshot.  Work per micro-batch is
+snapshot merged with the deltas after it.  The first batch and every
+``COMPACT_EVERY``-th after it also write the merged table as a new snapshot,
+so later reads need not remove repeated base rows again.  Other work per micro-batch is
 proportional to the batch, not to the table; a replayed batch rewrites the
 same delta from the same rows.
 """
@@ -82,7 +83,7 @@ def merge_batch(spark: SparkSession, base: DataFrame, batch: DataFrame, key: str
     """Merge one micro-batch: store its delta, and compact now and then."""
     write_delta(batch, key, record_cols, root, epoch_id)
     version = epoch_id + 1
-    if version % COMPACT_EVERY == 0:
+    if version % COMPACT_EVERY == 1:
         snapshot = current_state(spark, base, key, record_cols, root, delta_upto=version, snapshot_upto=epoch_id)
         state.commit(snapshot, f"{root}/snapshots", epoch_id)
 

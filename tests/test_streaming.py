@@ -12,9 +12,11 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from funnelworks.operators import changes
-from funnelworks.sources.schemas import OPPORTUNITY_FIELDS, OPPORTUNITY_UPDATES
-from funnelworks.sources.tables import read_raw
+from funnelworks.plans.build import GtmModels
+from funnelworks.sources.schemas import LEAD_FIELDS, LEAD_UPDATES, OPPORTUNITY_FIELDS, OPPORTUNITY_UPDATES
+from funnelworks.sources.tables import RawTables, read_raw
 from funnelworks.streaming.demos import run_daily_demo_outcomes
+from funnelworks.streaming.economics import run_unit_economics_stream
 from funnelworks.streaming.upserts import merge_stream, read_changes
 
 
@@ -66,6 +68,39 @@ def test_stream_upserts_restart(spark, sf001):
         assert any(name.startswith("v=") for name in os.listdir(os.path.join(work, "state", "snapshots")))
 
 
+def test_monthly_report_follows_changes(spark, data_root):
+    """After each stop the report kept by differences equals one made from the merged tables.
+
+    The odd tables hold repeated keys and rows, which are counted once.
+    """
+    data = "odd"
+    raw = RawTables.load(spark, os.path.join(data_root, data))
+    updates = {name: read_raw(spark, os.path.join(data_root, data), f"{one}_updates")
+               for name, one in (("leads", "lead"), ("opportunities", "opportunity"))}
+    schemas = {"leads": LEAD_UPDATES, "opportunities": OPPORTUNITY_UPDATES}
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    roots = {name: f"{work}/{name}" for name in ("leads", "opportunities", "checkpoint", "totals", "report")}
+    last = max(r[0] for df in updates.values() for r in df.agg(F.max("batch_id")).collect())
+    bounds = [0, last // 3, last // 2, last]
+    for step, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        for name, df in updates.items():
+            target = f"{work}/landing_{name}/part_{step}"
+            df.where(F.col("batch_id").between(low + 1, high)).coalesce(1).write.parquet(target)
+            stamp(target, step)
+        streams = [
+            spark.readStream.schema(schemas[name]).option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", 1).parquet(f"{work}/landing_{name}") for name in updates
+        ]
+        got = run_unit_economics_stream(spark, raw, *streams, roots).collect()
+        leads, deals = (
+            changes.upsert(base, updates[name].where(F.col("batch_id") <= high), key, fields).select(*fields)
+            for name, base, key, fields in [("leads", raw.leads, "lead_id", LEAD_FIELDS),
+                                            ("opportunities", raw.opportunities, "opportunity_id", OPPORTUNITY_FIELDS)]
+        )
+        expected = GtmModels(RawTables(leads, deals, raw.advertising, raw.team_costs)).unit_economics
+        assert got == expected.collect()
+
+
 def test_read_changes_declares_schema(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stream = read_changes(spark, work, OPPORTUNITY_UPDATES)
