@@ -1,5 +1,7 @@
 """Licences, test passages, secrets and page texts on small made-up rows."""
 
+import random
+import re
 import textwrap
 
 import pytest
@@ -85,6 +87,44 @@ def test_items_in_several_passes_add_up(spark):
     assert (once[0].n_hit, once[0]["items"]) == (4, ["a", "b"])
 
 
+def plain_contamination(text, items, window, tolerance):
+    """(n_words, n_hit, items, near_items) by comparing every phrase with every place of a text."""
+    words_in = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+    words, hit, exact, near = words_in(text), set(), set(), set()
+    for name, item in items:
+        own = words_in(item)
+        for start in range(max(1, len(own) - window + 1) if own else 0):
+            phrase = own[start : start + window]
+            for begin in range(-tolerance, len(words) + tolerance):
+                if words[max(begin, 0) : begin + len(phrase)] == phrase and begin >= 0:
+                    hit.update(range(begin, begin + len(phrase)))
+                    exact.add(str(name or ""))
+                around = lambda i: words[max(0, begin + i - tolerance) : max(0, begin + i + tolerance + 1)]
+                if all(word in around(i) for i, word in enumerate(phrase)):
+                    near.add(str(name or ""))
+    return len(words), len(hit), sorted(exact), sorted(near)
+
+
+@pytest.mark.parametrize("window, tolerance, block_bytes", [(4, 1, 1 << 20), (3, 2, 60), (5, 0, 1 << 20)])
+def test_contamination_equals_plain_search(spark, window, tolerance, block_bytes):
+    rng = random.Random(window)
+    text = lambda size: "".join(rng.choice(["a", "B", "b", "c", "é", "d9", "e"]) + rng.choice([" ", ", ", "\n", "--"]) for _ in range(size))
+    items = [(rng.choice([None, *range(1, 12)]), rng.choice([None, "", "!", text(2), text(5), text(9)])) for _ in range(40)]
+    texts = [None, "", " ?", *(text(rng.randrange(40)) for _ in range(80)), text(2000)]
+    found = find_contamination(
+        table(spark, texts), spark.createDataFrame(items, "item_id int, text string"), window, tolerance, block_bytes=block_bytes
+    ).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r["items"], r.near_items) for r in found] == [plain_contamination(t, items, window, tolerance) for t in texts]
+    assert all(sum(r.ends) - sum(r.begins) == r.n_hit for r in found)
+
+
+def test_contamination_without_items_or_documents(spark):
+    none = spark.createDataFrame([], "item_id int, text string")
+    found = find_contamination(table(spark, ["some words", None]), none).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r["items"], r.near_items) for r in found] == [(2, 0, [], []), (0, 0, [], [])]
+    assert find_contamination(table(spark, []), none).count() == 0
+
+
 def spans(found):
     return [(s.kind, s.start, s.end) for s in found]
 
