@@ -1,5 +1,6 @@
 """Licences, test passages, secrets and page texts on small made-up rows."""
 
+import html
 import random
 import re
 import textwrap
@@ -55,6 +56,33 @@ def test_licences_of_several_paragraphs(spark):
                    (["GPL-3.0-only"], True), (["GPL-3.0-only"], False), ([], False)]
 
 
+def test_licences_equal_a_plain_scan(spark):
+    """Texts built from known licences and filler, compared with a search of levelled words."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("bcdfgkmnprst") + rng.choice("aeiou") for _ in range(rng.randrange(1, 4)))
+    sentence = lambda size: " ".join(word() for _ in range(size))
+    known = [(f"L{i}", f"{sentence(rng.choice([5, 12]))}.\n\n{sentence(30)}") for i in range(6)] + [(f"N{i}", sentence(4)) for i in range(4)]
+    level = lambda text: " ".join(re.findall("[a-z]+", text.lower()))
+
+    def written(text):
+        """The same words with other letter case, punctuation and line breaks."""
+        return "".join(rng.choice([w, w.upper(), w.title()]) + rng.choice([" ", "  ", ", ", "\n", " -- "]) for w in level(text).split())
+
+    texts = []
+    for _ in range(60):
+        parts = [rng.choice([sentence(8), written(rng.choice(known[:6])[1]), rng.choice(known)[1], rng.choice(known)[1][:-3]]) for _ in range(3)]
+        texts.append(rng.choice(["\n", "\n\n", "\r\n \r\n"]).join(parts[: rng.randrange(1, 4)]))
+
+    def plain(text):
+        lines = {level(line) for line in text.splitlines()} | {level(text)}
+        return sorted(name for name, licence in known if level(licence) in lines or (
+            len(level(licence)) >= 100 and f" {level(licence)} " in f" {level(text)} "))
+
+    found = scan_licences(table(spark, texts), spark.createDataFrame(known, "licence string, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in found] == [plain(t) for t in texts]
+    assert [r.whole_text for r in found] == [level(t) in {level(k) for _, k in known} for t in texts]
+
+
 def test_contamination(spark):
     passage = "One two three, four five six seven eight nine ten eleven"
     items = spark.createDataFrame([(1, passage), (2, "Short phrase"), (3, None), (None, "!!")], "item_id int, text string")
@@ -166,24 +194,24 @@ def test_main_text():
     assert main_text("plain a < b text") == "plain a < b text"
 
 
-@pytest.mark.parametrize("html", [
+@pytest.mark.parametrize("page", [
     "<table><tr><td class=nav>Home<td>{}</table>", "<table><tr class=nav><th>Home<tr><td>{}</table>",
     "<ul><li class=ad>Buy<li>{}</ul>", "<ul><li class=ad>Buy</ul>{}", "<dl><dt class=ad>Buy<dd>{}</dl>",
     "<ul><li class=ad>Buy<ul><li>more</ul>this</ul>{}", "<select><option class=ad>Buy</select>{}",
 ])
-def test_side_parts_without_end_tag_end_where_html_says(html):
-    assert main_text(html.format(ARTICLE)) == ARTICLE
+def test_side_parts_without_end_tag_end_where_html_says(page):
+    assert main_text(page.format(ARTICLE)) == ARTICLE
 
 
-@pytest.mark.parametrize("html", [
+@pytest.mark.parametrize("page", [
     '<div class="layout has-sidebar"><article>{}</article></div>', '<article class="post category-social">{}</article>',
     '<div class="elementor-widget elementor-widget-theme-post-content">{}</div>',
     '<form class="page-sidebar"><nav>Home</nav><main class="social">{}</main></form>',
     '<article>{0}</article><div id="comments"><article class="comment-body">{0} {0}</article></div>',
     '<div class="cookie-notice">{0}</div><div id="sidebar-1">{0}</div><p>{0}',
 ])
-def test_side_words_do_not_drop_the_article(html):
-    assert main_text(html.format(ARTICLE)) == ARTICLE
+def test_side_words_do_not_drop_the_article(page):
+    assert main_text(page.format(ARTICLE)) == ARTICLE
 
 
 @pytest.mark.parametrize("body, kept", [
@@ -204,6 +232,21 @@ def test_links_and_notices(body, kept):
     assert main_text(body) == kept
 
 
+def test_pages_give_back_the_article_they_were_built_from():
+    rng = random.Random(3)
+    side = ["<nav><a href='/'>Home</a> <a href='/n'>News</a></nav>", "<aside><p>{}</p></aside>", "<script>if (a < b) {{ }}</script>",
+            "<div class='ad'><p>{}</p></div>", "<!-- <p>{}</p> -->", "<form><input><p>{}</p></form>", "<style>p > a {{ }}</style>"]
+    for _ in range(200):
+        blocks, body = [], []
+        for _ in range(rng.randrange(1, 8)):
+            text = " ".join(rng.sample(ARTICLE.split(), 15)) + rng.choice([" & so on.", " < 5 or > 7.", " “é”.", "."])
+            blocks.append(text)
+            marked = re.sub(" ", lambda _: rng.choice([" ", "\n  ", "&nbsp;", "<br>", " <b></b>"]), html.escape(text))
+            body += [f"<p>{marked}" + rng.choice(["", "</p>"]), *(s.format(ARTICLE) for s in rng.sample(side, rng.randrange(3)))]
+        page = f"<html><body><header>Site</header><article>{''.join(body)}</article><footer>{ARTICLE}</footer></body></html>"
+        assert main_text(page) == "\n\n".join(blocks)
+
+
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", None, "x"), (None, None, "<p" + "a" * 100_000, None)],
                                   "page_id int, url string, html string, text string")
