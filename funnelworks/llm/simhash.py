@@ -105,7 +105,8 @@ def near_links(codes: DataFrame, max_bits: int) -> DataFrame:
         "entry", own.bitwiseXOR(F.col("flip"))
     ).where((F.col("entry") > own) | (F.col("flip") == 0)).select("src", "segment", "entry")
     distance = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
-    links = looked_up.join(table, ["segment", "entry"]).where((F.col("src") != F.col("dst")) & (distance <= max_bits))
+    # Spark sizes both sides by ``codes`` and not by the many rows made of each, so it would broadcast far too much.
+    links = looked_up.join(table.hint("merge"), ["segment", "entry"]).where((F.col("src") != F.col("dst")) & (distance <= max_bits))
     both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return links.select(F.inline(both)).distinct()
 
