@@ -101,6 +101,14 @@ def test_near_links_equal_a_comparison_of_all_pairs(spark, max_bits):
     assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_looked_up_fingerprints_are_never_broadcast(spark, capsys):
+    from funnelworks.llm.simhash import near_links
+
+    near_links(spark.createDataFrame([(1,), (3,)], "fingerprint long"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_remove_repeats(spark, texts):
     length = 200
     raw = [(i, (t or "").encode()) for i, t in texts if i is not None]
