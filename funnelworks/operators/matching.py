@@ -69,15 +69,18 @@ def nearest_matches(scored: DataFrame) -> DataFrame:
         "resolved_channel", "score", F.when(F.col("id").isNotNull(), F.struct("score", "id")).alias("own"),
         F.floor(F.col("score") * BUCKETS).alias("bucket"),
     )
-    by_bucket = Window.partitionBy("resolved_channel").orderBy("bucket")
+    # What follows a row is read as what comes before it in falling order: such
+    # a frame grows with the rows, while one that ends last is read anew for each.
+    preceding = (Window.unboundedPreceding, Window.currentRow)
+    by_bucket = Window.partitionBy("resolved_channel")
     edges = scores.groupBy("resolved_channel", "bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).select(
         "resolved_channel", "bucket",
-        F.last("high", ignorenulls=True).over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)).alias("lower"),
-        F.first("low", ignorenulls=True).over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias("upper"),
+        F.last("high", ignorenulls=True).over(by_bucket.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("lower"),
+        F.last("low", ignorenulls=True).over(by_bucket.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)).alias("upper"),
     )
-    inside = Window.partitionBy("resolved_channel", "bucket").orderBy("score")
-    before = F.last("own", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    after = F.first("own", ignorenulls=True).over(inside.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    inside = Window.partitionBy("resolved_channel", "bucket")
+    before = F.last("own", ignorenulls=True).over(inside.orderBy("score").rowsBetween(*preceding))
+    after = F.last("own", ignorenulls=True).over(inside.orderBy(F.desc("score")).rowsBetween(*preceding))
     near = scores.join(edges, ["resolved_channel", "bucket"]).select(
         "resolved_channel", "score", F.array(F.coalesce(before, "lower"), F.coalesce(after, "upper")).alias("near")
     )

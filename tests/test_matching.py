@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from funnelworks.operators.matching import follow_up_effect, match_follow_ups
+from funnelworks.operators.matching import follow_up_effect, match_follow_ups, nearest_matches
 from funnelworks.plans import insights
 
 
@@ -22,6 +22,14 @@ def test_nearest_match_equals_a_search_of_all_candidates(spark):
     assert {(r.resolved_channel, r.opportunity_id, r.match_id, r.match_held) for r in found} == want and len(found) == len(rows)
 
 
+def test_a_crowded_score_range_is_read_once(spark, capsys):
+    """A frame that runs to the end of its range is read anew for every score in it."""
+    df = spark.createDataFrame([("a", "d", False, 0.5)], "resolved_channel string, opportunity_id string, followed_up boolean, score double")
+    nearest_matches(df).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_effect_sets_matches_beside_all_others(spark):
     rows = [("a", True, True, "n", False), ("a", True, True, "n", False), ("a", False, True, "m", True), ("a", False, False, None, None),
             ("a", True, False, None, None)]
