@@ -1,16 +1,18 @@
 """Repair of the exports' keys: one current row per key, every other row accounted for.
 
 Rows without a key go, of rows equal in every column one stays, and of the
-different rows left under a key the most current one.  The choice is a
-maximum over whole rows, combined map-side, so a key on many rows is reduced
-before it moves.
+different rows left under a key the most current one.  Rows move once, dealt
+by their key: repeats are counted and the rows of a key ranked where they are.
+Rows without a key are dealt by all their values, so they spread as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelworks.functions.parsing import present, repaired_date, wall_clock_timestamp
@@ -29,54 +31,55 @@ def opportunity_currency() -> list[Column]:
     return [F.coalesce(closed, F.lit(False)), repaired_date("close_date")]
 
 
-def count_rows(raw: DataFrame) -> DataFrame:
-    """Distinct rows with their number ``_n``."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+def count_rows(raw: DataFrame, key: str | None = None) -> DataFrame:
+    """Distinct rows with their number ``_n`` and, given a ``key``, dealt by it as ``_group``."""
+    if key is None:
+        return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    group = F.when(present(key), F.xxhash64(key)).otherwise(F.xxhash64(*raw.columns))
+    dealt = raw.withColumn("_group", group).repartition("_group")
+    return dealt.groupBy("_group", *raw.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
 @dataclass(frozen=True)
 class KeyRepair:
     """Decides for the counted rows of an export which one stays of each key.
 
-    ``counted`` (see :func:`count_rows`) is read several times and best
-    stored; ``currency`` orders the different rows of a key, greatest last.
+    ``counted`` comes from :func:`count_rows`; ``currency`` orders the
+    different rows of a key, greatest last.  The ranked rows are read several
+    times, so ``store`` may keep them and return what it kept.
     """
 
     counted: DataFrame
     key: str
     currency: list[Column]
+    store: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def columns(self) -> list[str]:
-        return [c for c in self.counted.columns if c != "_n"]
-
-    @property
-    def _keyed(self) -> DataFrame:
-        row = F.struct(*[c for c in self.columns if c != self.key])
-        version = F.struct(F.struct(*self.currency).alias("currency"), row.alias("row"))
-        return self.counted.where(present(self.key)).withColumn("_version", version)
-
-    @property
-    def _current(self) -> DataFrame:
-        return self._keyed.groupBy(self.key).agg(F.max("_version").alias("_best"))
+        return [c for c in self.counted.columns if c not in ("_n", "_group")]
+
+    @cached_property
+    def ranked(self) -> DataFrame:
+        """The counted rows with ``_current``, true for the greatest row of each key."""
+        others = [F.col(c) for c in self.columns if c != self.key]
+        group = [c for c in self.counted.columns if c == "_group"]
+        rank = F.row_number().over(
+            Window.partitionBy(*group, self.key).orderBy(*[c.desc() for c in (*self.currency, *others)])
+        )
+        return self.store(self.counted.withColumn("_current", present(self.key) & (rank == 1)).drop(*group))
 
     @property
     def repaired(self) -> DataFrame:
         """One row per key, raw columns unchanged."""
-        return self._current.select(self.key, "_best.row.*").select(*self.columns)
+        return self.ranked.where("_current").select(*self.columns)
 
     @property
     def removed(self) -> DataFrame:
         """Every removed row with its ``reason`` and how often it was removed for it."""
         loss = lambda reason, rows: F.struct(F.lit(reason).alias("reason"), rows.cast("bigint").alias("removed_rows"))
-        keyless = self.counted.where(~present(self.key)).select(
-            *self.columns, F.lit("missing_key").alias("reason"), F.col("_n").alias("removed_rows")
-        )
-        superseded = (~F.col("_version").eqNullSafe(F.col("_best"))).cast("int")
-        keyed = self._keyed.join(self._current, self.key).select(
-            *self.columns, F.inline(F.array(loss("repeat", F.col("_n") - 1), loss("superseded", superseded)))
-        )
-        return keyless.unionByName(keyed).where("removed_rows > 0")
+        keyed = F.array(loss("repeat", F.col("_n") - 1), loss("superseded", (~F.col("_current")).cast("int")))
+        losses = F.when(present(self.key), keyed).otherwise(F.array(loss("missing_key", F.col("_n"))))
+        return self.ranked.select(*self.columns, F.inline(losses)).where("removed_rows > 0")
 
 
 def removal_counts(removed: DataFrame, table_name: str, key: str) -> DataFrame:

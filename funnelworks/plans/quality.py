@@ -67,8 +67,8 @@ def repair_export_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     repaired, counts = [], []
     for table, key, currency in exports:
-        distinct = write_table(repair.count_rows(read_raw(spark, data_dir, table)), spark, f"{table}_distinct_rows")
-        keys = repair.KeyRepair(distinct, key, currency)
+        keep = lambda rows, table=table: write_table(rows, spark, f"{table}_distinct_rows")
+        keys = repair.KeyRepair(repair.count_rows(read_raw(spark, data_dir, table), key), key, currency, keep)
         repaired.append((table, write_table(keys.repaired, spark, f"{table}_repaired"), key))
         removed = write_table(keys.removed, spark, f"{table}_quarantine")
         counts.append(repair.removal_counts(removed, table, key))

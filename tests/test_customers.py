@@ -59,6 +59,17 @@ def test_key_repair_keeps_the_current_row_and_accounts_for_the_rest(spark):
     ])
 
 
+def test_key_repair_moves_the_rows_once(spark, capsys):
+    raw = spark.createDataFrame(
+        [("a", 1), ("a", 3), ("a", 3), ("a", None), ("b", None), (None, 7), (None, 7), ("", 8)], "deal string, version long"
+    )
+    dealt, plain = (repair.KeyRepair(repair.count_rows(raw, *key), "deal", [F.col("version")]) for key in (["deal"], []))
+    for rows in ("repaired", "removed"):
+        assert Counter(map(tuple, getattr(dealt, rows).collect())) == Counter(map(tuple, getattr(plain, rows).collect()))
+    dealt.ranked.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_current_rows_of_the_exports(spark):
     deals = spark.createDataFrame(
         [("d", "Demo Set", "2025-01-01"), ("d", "Closed Won", "2024-01-01"), ("d", "Closed Lost", "2024-02-01"),
