@@ -8,6 +8,8 @@ a digit are held out of training so the scores can be checked honestly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -95,12 +97,17 @@ def lead_features(leads: DataFrame) -> DataFrame:
     )
 
 
-def lead_scoring_model(leads: DataFrame, funnel: DataFrame) -> DataFrame:
-    """Score every distinct lead id by its likelihood of becoming a won customer."""
+def lead_scoring_model(leads: DataFrame, funnel: DataFrame,
+                       store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Score every distinct lead id by its likelihood of becoming a won customer.
+
+    Training reads the features several times and scoring once more, so
+    ``store`` may keep them and return what it kept.
+    """
     labels = funnel.where(present("lead_id")).groupBy("lead_id").agg(
         F.max(F.when(F.col("funnel_stage") == WON_STAGE_LABEL, 1.0).otherwise(0.0)).alias("label")
     )
-    data = lead_features(leads).join(labels, "lead_id", "inner").withColumn("in_holdout", holdout("lead_id"))
+    data = store(lead_features(leads).join(labels, "lead_id", "inner").withColumn("in_holdout", holdout("lead_id")))
     numeric = [c for c in data.columns if c not in ("lead_id", "label", "in_holdout")]
     model = _classifier(numeric, [], "label").fit(data.where(~F.col("in_holdout")))
     scored = model.transform(data)

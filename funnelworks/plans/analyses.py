@@ -22,6 +22,7 @@ from funnelworks.operators import (
     trends,
 )
 from funnelworks.plans.build import GtmModels
+from funnelworks.sources.sinks import write_table
 from funnelworks.sources.tables import read_raw
 
 
@@ -305,7 +306,7 @@ def fully_loaded_cac(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood of every lead becoming a won customer."""
     m = _models(spark, data_dir)
-    return models.lead_scoring_model(m.clean_leads, m.lead_funnel)
+    return models.lead_scoring_model(m.clean_leads, m.lead_funnel, lambda rows: write_table(rows, spark, "lead_features"))
 
 
 def demo_show_model(spark: SparkSession, data_dir: str) -> DataFrame:

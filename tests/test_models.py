@@ -5,6 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from funnelworks.operators import models
+from funnelworks.plans import analyses
 from funnelworks.plans.build import GtmModels
 
 
@@ -45,3 +46,8 @@ def test_impute_lost_reasons(gtm):
     assert accuracy >= 0.55
     standard = set(gtm.rules.standard_lost_reasons)
     assert {r[0] for r in out.select("predicted_reason").distinct().collect()} <= standard
+
+
+def test_lead_scores_come_from_stored_features(spark, sf001):
+    files = analyses.lead_scoring_model(spark, sf001).inputFiles()
+    assert files and all("/lead_features/" in f for f in files)
