@@ -9,18 +9,21 @@ from funnelworks.functions.parsing import present, repaired_date
 from funnelworks.streaming import state
 
 
-def first_rows_of_new_leads(batch: DataFrame, leads: DataFrame) -> DataFrame:
-    """Per lead id absent from ``leads``: its earliest update row of the batch."""
-    known = leads.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
+def first_rows(changes: DataFrame) -> DataFrame:
+    """Per lead id: its earliest update row."""
     return (
-        batch.where(F.col("lead_id").isNotNull())
-        .join(known, "lead_id", "left_anti")
+        changes.where(F.col("lead_id").isNotNull())
         .groupBy("lead_id")
         .agg(F.min(F.struct("modified_at", "batch_id", "form_submission_date")).alias("_first"))
-        .select("lead_id", "_first")
     )
 
 
+def first_rows_of_new_leads(stored: DataFrame, leads: DataFrame) -> DataFrame:
+    """The earliest of the stored first rows per lead id absent from ``leads``."""
+    earliest = stored.groupBy("lead_id").agg(F.min("_first").alias("_first"))
+    return earliest.join(leads.select("lead_id"), "lead_id", "left_anti")
+
+
 def intake_counts(first_rows: DataFrame) -> DataFrame:
     raw_form = F.col("_first.form_submission_date")
     return first_rows.groupBy(
@@ -31,24 +34,17 @@ def intake_counts(first_rows: DataFrame) -> DataFrame:
 
 def run_intake(spark: SparkSession, leads: DataFrame, stream: DataFrame, state_root: str,
                checkpoint: str) -> DataFrame:
-    """Keep the earliest row of every new lead across batches; count them.
+    """Keep the earliest row of every lead of each batch; count the new leads.
 
     Late rows may carry an earlier ``modified_at`` than a row already seen,
-    so the per-lead first row is a running minimum kept in versioned state;
-    the counts are derived from that state and do not depend on how rows
-    were split into batches.
+    so the first row of a lead is a minimum over all batches.  Each batch
+    stores only its own minima, and the known leads are taken out once at the
+    end: the work per batch follows the batch, not the tables, and the counts
+    do not depend on how rows were split into batches.
     """
 
-    # Distinct known lead ids, cut from their lineage once so that every
-    # micro-batch joins against a stored set instead of rescanning the table.
-    known = leads.where(F.col("lead_id").isNotNull()).select("lead_id").distinct().checkpoint()
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        fresh = first_rows_of_new_leads(batch, known)
-        current = state.read_before(spark, state_root, epoch_id)
-        merged = fresh if current is None else current.unionByName(fresh)
-        reduced = merged.groupBy("lead_id").agg(F.min("_first").alias("_first"))
-        state.commit(reduced, state_root, epoch_id)
+        state.commit(first_rows(batch), state_root, epoch_id)
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -57,7 +53,5 @@ def run_intake(spark: SparkSession, leads: DataFrame, stream: DataFrame, state_r
         .start()
     )
     query.awaitTermination()
-    latest = state.read_latest(spark, state_root)
-    if latest is None:
-        latest = first_rows_of_new_leads(spark.createDataFrame([], stream.schema), known)
-    return intake_counts(latest)
+    stored = state.read_all(spark, state_root, first_rows(spark.createDataFrame([], stream.schema)).schema)
+    return intake_counts(first_rows_of_new_leads(stored, leads))

@@ -35,5 +35,13 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     return _read(spark, version_path(root, versions[-1]), schema) if versions else None
 
 
+def read_all(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of every committed version, for tables whose versions hold one batch each."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[version_path(root, v) for v in versions])
+
+
 def commit(df: DataFrame, root: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, epoch_id + 1))

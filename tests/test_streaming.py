@@ -17,6 +17,7 @@ from funnelworks.sources.schemas import LEAD_FIELDS, LEAD_UPDATES, OPPORTUNITY_F
 from funnelworks.sources.tables import RawTables, read_raw
 from funnelworks.streaming.demos import run_daily_demo_outcomes
 from funnelworks.streaming.economics import run_unit_economics_stream
+from funnelworks.streaming.intake import run_intake
 from funnelworks.streaming.upserts import merge_stream, read_changes
 
 
@@ -139,3 +140,18 @@ def test_demo_outcomes_drop_late_rows(spark, files):
         spark, stream, os.path.join(work, "state"), os.path.join(work, "ckpt")).collect())
     from datetime import date
     assert got == [(date(2025, 1, 10), 1, 0, 1), (date(2025, 1, 11), 1, 0, 1), (date(2025, 1, 12), 1, 0, 1)]
+
+
+def test_intake_stores_only_what_a_batch_brings(spark, sf001):
+    leads, updates = (read_raw(spark, sf001, t).where("lead_id IS NOT NULL") for t in ("leads", "lead_updates"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(updates, f"{work}/landing", [1, 2])
+    stream = (
+        spark.readStream.schema(LEAD_UPDATES).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1)
+        .parquet(f"{work}/landing")
+    )
+    counts = run_intake(spark, leads, stream, f"{work}/state", f"{work}/ckpt").collect()
+    second = spark.read.parquet(f"{work}/state/v=2")
+    assert second.join(updates.where("batch_id = 2"), "lead_id", "left_anti").isEmpty()
+    new = updates.where("batch_id <= 2").join(leads, "lead_id", "left_anti").select("lead_id").distinct().count()
+    assert sum(r.new_leads for r in counts) == new > 0
