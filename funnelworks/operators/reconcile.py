@@ -10,22 +10,33 @@ from pyspark.sql import functions as F
 from funnelworks.functions.parsing import present
 
 
-def unmatched(problem: str, rows: DataFrame, key: str, others: DataFrame | None, other_key: str,
-              having: Column | None = None, within: DataFrame | None = None) -> DataFrame:
-    """(problem, record_id, source_rows): present keys of ``rows`` that ``others`` lacks.
+def rows_per_key(tables: dict[str, tuple[DataFrame, str]], flag_of: str, flag: Column) -> DataFrame:
+    """(record_id, one row count per table, flag): every present key of the tables.
 
-    Rows are counted per key before the join, so a key that many rows hold
-    moves once.  ``having`` keeps keys by a test over their rows, ``within``
-    those that it also has.
+    ``flag`` is a test over the rows of the table ``flag_of``, true if any
+    row of the key passes.  All tables are counted in one aggregation, which
+    keeps a few numbers per key and never sorts or joins.
     """
-    counts = [F.count("*").alias("source_rows"), *([] if having is None else [having.alias("wanted")])]
-    keys = rows.where(present(key)).groupBy(F.col(key).alias("record_id")).agg(*counts)
-    if having is not None:
-        keys = keys.where("wanted")
-    for table, column, how in ((others, other_key, "left_anti"), (within, other_key, "left_semi")):
-        if table is not None:
-            keys = keys.join(table.select(F.col(column).alias("record_id")).distinct(), "record_id", how)
-    return keys.select(F.lit(problem).alias("problem"), "record_id", "source_rows")
+    marked = [
+        rows.where(present(key)).select(
+            F.col(key).alias("record_id"), F.lit(name).alias("table"),
+            (F.coalesce(flag, F.lit(False)) if name == flag_of else F.lit(False)).alias("flag"),
+        )
+        for name, (rows, key) in tables.items()
+    ]
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.unionByName, marked).groupBy("record_id").agg(*counts, F.bool_or("flag").alias("flag"))
+
+
+def problems(keys: DataFrame, found: dict[str, tuple[Column, str]]) -> DataFrame:
+    """(problem, record_id, source_rows) for each problem whose test a key passes, with the rows of the table it names."""
+    each = [
+        F.when(test, F.struct(F.lit(problem).alias("problem"), F.col(table).alias("source_rows")))
+        for problem, (test, table) in found.items()
+    ]
+    return keys.select("record_id", F.explode(F.array_compact(F.array(*each))).alias("p")).select(
+        "p.problem", "record_id", "p.source_rows"
+    )
 
 
 def reconcile_exports(leads: DataFrame, opportunities: DataFrame, forms: DataFrame, subscriptions: DataFrame,
@@ -34,17 +45,20 @@ def reconcile_exports(leads: DataFrame, opportunities: DataFrame, forms: DataFra
 
     Keys are exact texts; NULL and the empty text are none.
     """
-    deal = "opportunity_id"
-    won = opportunities.where(F.col("stage_name") == won_stage)
-    ever_won = F.coalesce(F.bool_or(F.col("stage_name") == won_stage), F.lit(False))
-    sent_form = F.bool_or(present("form_submission_date"))
-    found = [
-        unmatched("unknown_deal", leads, "converted_opportunity_id", opportunities, deal),
-        unmatched("deal_without_lead", opportunities, deal, leads, "converted_opportunity_id"),
-        unmatched("lead_without_form", leads, "lead_id", forms, "lead_id", having=sent_form),
-        unmatched("form_without_lead", forms, "lead_id", leads, "lead_id"),
-        unmatched("won_not_billed", opportunities, deal, subscriptions, deal, having=ever_won),
-        unmatched("billed_not_won", subscriptions, deal, won, deal, within=opportunities),
-        unmatched("billed_unknown_deal", subscriptions, deal, opportunities, deal),
-    ]
-    return reduce(DataFrame.unionByName, found)
+    deals = rows_per_key({
+        "leads": (leads, "converted_opportunity_id"), "opportunities": (opportunities, "opportunity_id"),
+        "subscriptions": (subscriptions, "opportunity_id"),
+    }, "opportunities", F.col("stage_name") == won_stage)
+    people = rows_per_key({"leads": (leads, "lead_id"), "forms": (forms, "lead_id")}, "leads", present("form_submission_date"))
+    linked, known, billed, sent = (F.col(c) > 0 for c in ("leads", "opportunities", "subscriptions", "forms"))
+    flag = F.col("flag")
+    return problems(deals, {
+        "unknown_deal": (linked & ~known, "leads"),
+        "deal_without_lead": (known & ~linked, "opportunities"),
+        "won_not_billed": (flag & ~billed, "opportunities"),
+        "billed_not_won": (billed & known & ~flag, "subscriptions"),
+        "billed_unknown_deal": (billed & ~known, "subscriptions"),
+    }).unionByName(problems(people, {
+        "lead_without_form": (flag & ~sent, "leads"),
+        "form_without_lead": (sent & ~linked, "forms"),
+    }))

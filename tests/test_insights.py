@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from funnelworks.operators.changes import opportunity_stage_history
 from funnelworks.operators.outcomes import poisson_weight
 from funnelworks.operators.patterns import frequent_sequences
+from funnelworks.operators.reconcile import reconcile_exports
 from funnelworks.operators.segments import best_periods
 from funnelworks.plans import insights, models
 from funnelworks.sources.tables import read_raw
@@ -136,3 +137,24 @@ def test_leads_worked_over_months_are_close_to_exact_counts(spark, sf01):
     for r in spans:
         exact = len(set().union(*(ids for (c, m), ids in worked.items() if c == r.inferred_channel and r.from_month <= m <= r.to_month)))
         assert abs(r.approx_leads - exact) <= max(0.05 * exact, 2)
+
+
+def test_reconciling_counts_all_exports_at_once(spark, capsys):
+    """Keys and stages are made up for the test."""
+    leads = spark.createDataFrame(
+        [("L1", "D1", "2024-01-01"), ("L1", "D1", None), ("L2", "D2", ""), ("", "D3", None), (None, None, None)],
+        "lead_id string, converted_opportunity_id string, form_submission_date string",
+    )
+    deals = spark.createDataFrame(
+        [("D1", "Closed Won"), ("D1", None), ("D2", "Open"), ("D4", None), ("", "Closed Won")], "opportunity_id string, stage_name string"
+    )
+    forms = spark.createDataFrame([("L2",), ("L3",), ("L3",), (None,)], "lead_id string")
+    billed = spark.createDataFrame([("D2",), ("D2",), ("D5",), (None,)], "opportunity_id string")
+    found = reconcile_exports(leads, deals, forms, billed)
+    assert sorted(map(tuple, found.collect())) == [
+        ("billed_not_won", "D2", 2), ("billed_unknown_deal", "D5", 1), ("deal_without_lead", "D4", 1),
+        ("form_without_lead", "L3", 2), ("lead_without_form", "L1", 2), ("unknown_deal", "D3", 1), ("won_not_billed", "D1", 2),
+    ]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Sort" not in plan
