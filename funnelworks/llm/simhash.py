@@ -125,12 +125,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     labels = connected_components(near_links(codes, max_bits)).select(
         F.col("node").alias("fingerprint"), "label"
     )
-    labelled = stored(codes.join(labels, "fingerprint", "left").select(
+    # Stored fingerprints take little space on disk but much in a broadcast, and there are as many as documents.
+    labelled = stored(codes.hint("merge").join(labels, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("label", "fingerprint").alias("label")
     ))
     groups = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    of_code = labelled.join(groups, "label").select("fingerprint", "component_id")
-    return prints.join(of_code, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of_code = labelled.hint("merge").join(groups, "label").select("fingerprint", "component_id")
+    return prints.hint("merge").join(of_code, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def group_survivors(groups: DataFrame) -> DataFrame:

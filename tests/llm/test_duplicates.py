@@ -109,6 +109,12 @@ def test_looked_up_fingerprints_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_are_never_broadcast_to_the_documents(spark, texts, capsys):
+    near_duplicates(table(spark, texts[:4])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_remove_repeats(spark, texts):
     length = 200
     raw = [(i, (t or "").encode()) for i, t in texts if i is not None]
