@@ -73,14 +73,30 @@ def merge_changes(state: DataFrame, updates: DataFrame, key: str, record_cols: l
         F.col(DELETED_COLUMN).alias("is_deleted"),
     )
     candidates = earlier.unionByName(updates.select(*record_cols, *VERSION_ORDER, "is_deleted"))
-    winners = latest_versions(candidates, key, record_cols).select(
+    return untouched.unionByName(winning_state(candidates, key, record_cols))
+
+
+def winning_state(updates: DataFrame, key: str, record_cols: list[str]) -> DataFrame:
+    """The winning update row of every key as a row of the state."""
+    return latest_versions(updates, key, record_cols).select(
         *record_cols,
         F.col("batch_id").alias("last_batch_id"),
         F.col("modified_at").alias("last_modified_at"),
         F.col("extracted_at").alias(TIE_COLUMN),
         F.col("is_deleted").alias(DELETED_COLUMN),
     )
-    return untouched.unionByName(winners)
+
+
+def first_state(base: DataFrame, updates: DataFrame, key: str, record_cols: list[str]) -> DataFrame:
+    """State after merging change rows into a base table that has none yet.
+
+    Equals ``merge_changes`` on the initial state.  Base rows move once, by
+    key: they meet a hash table of the changed keys, so they are not sorted,
+    and repeats are removed where they lie then.
+    """
+    touched = updates.where(F.col(key).isNotNull()).select(key).distinct().hint("shuffle_hash")
+    untouched = base.where(F.col(key).isNotNull()).join(touched, key, "left_anti")
+    return initial_state(untouched, key, record_cols).unionByName(winning_state(updates, key, record_cols))
 
 
 def visible(state: DataFrame, record_cols: list[str]) -> DataFrame:

@@ -58,7 +58,11 @@ def apply_pending_batches(
     pending = updates.where(F.col("batch_id") > F.lit(applied))
     last = pending.agg(F.max("batch_id")).collect()[0][0]
     if last is not None:
-        changes.merge_changes(state, pending, key, record_cols).write.mode("overwrite").parquet(f"{root}/v={last}")
+        merged = (
+            changes.merge_changes(state, pending, key, record_cols) if versions
+            else changes.first_state(base, pending, key, record_cols)
+        )
+        merged.write.mode("overwrite").parquet(f"{root}/v={last}")
         state = spark.read.parquet(f"{root}/v={last}")
     return changes.visible(state, record_cols)
 

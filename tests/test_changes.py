@@ -157,3 +157,15 @@ def test_stored_merge_follows_new_extracts_and_a_new_base(spark, tmp_path):
     assert stages() == {"A": "Won", "B": "Lost"}
     write("opportunities", [{"opportunity_id": x, "stage_name": "New"} for x in "AC"], 0)
     assert stages() == {"A": "Won", "B": "Lost", "C": "New"}
+
+
+def test_first_merge_equals_a_merge_into_the_initial_state_without_sorting_base_rows(spark, capsys):
+    base, updates = spark.createDataFrame(BASE, OPPORTUNITIES), spark.createDataFrame(UPDATES, OPPORTUNITY_UPDATES)
+    args = updates, "opportunity_id", OPPORTUNITY_FIELDS
+    first = changes.first_state(base, *args)
+    chained = changes.merge_changes(changes.initial_state(base, *args[1:]), *args)
+    assert first.exceptAll(chained).isEmpty() and chained.exceptAll(first).isEmpty()
+    capsys.readouterr()
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
