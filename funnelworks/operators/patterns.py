@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelworks.functions.lists import normalized
+from funnelworks.functions.lists import list_tokens, normalized, token_value
 from funnelworks.functions.ratios import percent
 from funnelworks.operators.breakdowns import location_band
-from funnelworks.operators.lists import LIST_COLUMNS, explode_list, lead_outcomes
+from funnelworks.operators.lists import LIST_COLUMNS, lead_outcomes
 from funnelworks.sources.sinks import work_dir
 
 
@@ -39,16 +39,17 @@ def frequent_sequences(rows: DataFrame, items: str, counts: list[str], least: Co
     found = None
     while True:
         item = F.explode(F.array_distinct("rest")).alias("item")
-        grown = held.where(F.size("rest") > 0).select("pattern", "rest", *counts, item).select(
+        grown = held.select("pattern", "rest", *counts, item).select(
             F.array_append("pattern", F.col("item")).alias("pattern"),
             F.slice("rest", F.array_position("rest", F.col("item")).cast("int") + 1, F.size("rest")).alias("rest"), *counts,
         )
-        grown = _stored(grown.groupBy("pattern", "rest").agg(*sums))
         frequent = _stored(grown.groupBy("pattern").agg(*sums).where(F.col(counts[0]) >= least))
         if frequent.isEmpty():
             return frequent if found is None else found
         found = frequent if found is None else found.unionByName(frequent)
-        held = grown.join(frequent.select("pattern"), "pattern", "left_semi")
+        # Rests are moved only for patterns that will be grown: most new patterns are rare.
+        growing = grown.where(F.size("rest") > 0).join(frequent.select("pattern"), "pattern", "left_semi")
+        held = _stored(growing.groupBy("pattern", "rest").agg(*sums))
 
 
 def winning_stage_paths(history: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -79,14 +80,18 @@ def winning_stage_paths(history: DataFrame, min_share: float = 0.01) -> DataFram
 
 def lead_traits(leads: DataFrame) -> DataFrame:
     """(lead_id, traits): the listed values and location bands of each lead, distinct and in order."""
-    named = leads.where(F.col("lead_id").isNotNull() & (F.col("lead_id") != ""))
-    traits = named.select("lead_id", F.concat(F.lit("location_band:"), location_band(F.col("location_count"))).alias("trait"))
-    for column in LIST_COLUMNS:
-        values = explode_list(named.select("lead_id", column), column, ["lead_id"])
-        traits = traits.unionByName(
-            values.select("lead_id", F.concat(F.lit(f"{column}:"), normalized(F.col("value"))).alias("trait"))
+    # One array per row of the export, so that a lead is one row, not one for each value, where rows move.
+    listed = [
+        F.coalesce(
+            F.transform(list_tokens(F.col(c)), lambda t: F.concat(F.lit(f"{c}:"), normalized(token_value(t)))),
+            F.array().cast("array<string>"),
         )
-    return traits.groupBy("lead_id").agg(F.sort_array(F.collect_set("trait")).alias("traits"))
+        for c in LIST_COLUMNS
+    ]
+    band = F.array(F.concat(F.lit("location_band:"), location_band(F.col("location_count"))))
+    return leads.where(F.col("lead_id").isNotNull() & (F.col("lead_id") != "")).select(
+        "lead_id", F.array_compact(F.concat(band, *listed)).alias("traits")
+    ).groupBy("lead_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("traits")))).alias("traits"))
 
 
 def ideal_customer_profiles(leads: DataFrame, funnel: DataFrame, min_share: float = 0.02) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelworks.operators.changes import opportunity_stage_history
 from funnelworks.operators.outcomes import poisson_weight
-from funnelworks.operators.patterns import frequent_sequences
+from funnelworks.operators.patterns import frequent_sequences, lead_traits
 from funnelworks.operators.reconcile import reconcile_exports
 from funnelworks.operators.segments import best_periods
 from funnelworks.plans import insights, models
@@ -158,3 +158,17 @@ def test_reconciling_counts_all_exports_at_once(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan and "Sort" not in plan
+
+
+def test_traits_of_leads_are_read_in_one_pass(spark, capsys):
+    """The leads are made up for the test."""
+    leads = spark.createDataFrame(
+        [("L1", 1, "['B', 'a ', None]", "[]", None), ("L1", 1, "['b']", "no list", "['Thai']"), ("L2", None, None, None, None), ("", 1, None, None, None)],
+        "lead_id string, location_count long, marketplaces_used string, online_ordering_used string, cuisine_types string",
+    )
+    traits = lead_traits(leads)
+    got = {r.lead_id: r.traits for r in traits.collect()}
+    assert set(got) == {"L1", "L2"}
+    assert [t for t in got["L1"] if not t.startswith("location_band:")] == ["cuisine_types:thai", "marketplaces_used:a", "marketplaces_used:b"]
+    traits.explain()
+    assert "Union" not in capsys.readouterr().out
