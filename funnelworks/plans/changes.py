@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks.operators import changes, trends
+from funnelworks.operators.joins import find_hot_keys
 from funnelworks.plans.build import GtmModels
 from funnelworks.sources.schemas import LEAD_FIELDS, OPPORTUNITY_FIELDS
 from funnelworks.sources.sinks import committed_versions, file_versions, table_location, write_table
@@ -120,4 +121,6 @@ def unit_economics_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     after = replace(raw, leads=upsert_leads(spark, data_dir), opportunities=upsert_opportunities(spark, data_dir))
-    return trends.report_restatement(GtmModels(before).unit_economics, GtmModels(after).unit_economics)
+    # Measured on the export itself: in ``before`` every count would move whole rows again to remove repeats.
+    hot_links = find_hot_keys(raw.leads, "converted_opportunity_id", 0.001, 1000)
+    return trends.report_restatement(*[GtmModels(tables, hot_links=hot_links).unit_economics for tables in (before, after)])

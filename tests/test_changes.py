@@ -169,3 +169,14 @@ def test_first_merge_equals_a_merge_into_the_initial_state_without_sorting_base_
     first.explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_restatement_finds_hot_links_on_the_export_alone(spark, sf001, monkeypatch):
+    """Joins get the hot links handed in: measuring them on rows without repeats would move whole rows."""
+    from funnelworks.operators import joins
+    from funnelworks.plans.changes import unit_economics_restatement
+
+    measured = []
+    monkeypatch.setattr(joins, "find_hot_keys", lambda df, *args: measured.append(df) or [])
+    assert unit_economics_restatement(spark, sf001).count() > 0
+    assert measured == []
