@@ -62,12 +62,11 @@ def stream_daily_demo_outcomes(spark: SparkSession, landing_dir: str) -> DataFra
 def stream_unit_economics(spark: SparkSession, data_dir: str, lead_landing: str,
                           opportunity_landing: str, files_per_batch: int = 8) -> DataFrame:
     """Unit economics kept current; a backlog is caught up ``files_per_batch`` extracts of each kind at a time."""
-    root = stream_root(spark, "unit_economics", data_dir, lead_landing, opportunity_landing)
+    root = stream_root(spark, "monthly_report", data_dir, lead_landing, opportunity_landing)
     roots = {
         "leads": f"{root}/leads",
         "opportunities": f"{root}/opportunities",
         "checkpoint": f"{root}/checkpoint",
-        "totals": f"{root}/totals",
         "report": f"{root}/report",
     }
     return run_unit_economics_stream(

@@ -1,6 +1,6 @@
 """Streaming merges survive stops and equal the batch merge.
 
-The deal rows of the late-row test are made up for it.
+The rows of the late-row and changed-record tests are made up for them.
 """
 
 import os
@@ -19,6 +19,7 @@ from funnelworks.streaming.demos import run_daily_demo_outcomes
 from funnelworks.streaming.economics import run_unit_economics_stream
 from funnelworks.streaming.intake import run_intake
 from funnelworks.streaming.upserts import merge_stream, read_changes
+from tests.fixtures import GOLDEN_LEADS, GOLDEN_OPPORTUNITIES, golden_raw
 
 
 def stamp(folder, batch):
@@ -102,6 +103,29 @@ def test_monthly_report_follows_changes(spark, data_root):
         assert got == expected.collect()
 
 
+def test_monthly_report_stores_changed_records_only(spark):
+    """The base exports stay where they are: merged states hold the changed records and nothing else."""
+    raw, work = golden_raw(spark), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = datetime(2024, 4, 1)
+    moved = [(*GOLDEN_LEADS[8][:-1], "O8", 1, at, at, False), (*GOLDEN_LEADS[0], 1, at, at, True)]
+    lost = [("O7", "Closed Lost", *GOLDEN_OPPORTUNITIES[6][2:], 1, at, at, False)]
+    updates = spark.createDataFrame(moved, LEAD_UPDATES), spark.createDataFrame(lost, OPPORTUNITY_UPDATES)
+    streams = []
+    for name, df in zip(("leads", "opportunities"), updates):
+        df.coalesce(1).write.parquet(f"{work}/landing_{name}")
+        streams.append(read_changes(spark, f"{work}/landing_{name}", df.schema))
+    roots = {name: f"{work}/{name}" for name in ("leads", "opportunities", "checkpoint", "report")}
+    got = run_unit_economics_stream(spark, raw, *streams, roots).collect()
+    leads, deals = (
+        changes.upsert(base, df, key, fields).select(*fields)
+        for base, df, key, fields in [(raw.leads, updates[0], "lead_id", LEAD_FIELDS),
+                                      (raw.opportunities, updates[1], "opportunity_id", OPPORTUNITY_FIELDS)]
+    )
+    assert got == GtmModels(RawTables(leads, deals, raw.advertising, raw.team_costs)).unit_economics.collect()
+    stored = spark.read.parquet(f"{work}/leads/snapshots/v=1")
+    assert {r.lead_id for r in stored.collect()} == {"L1", "L9"}
+
+
 def test_read_changes_declares_schema(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stream = read_changes(spark, work, OPPORTUNITY_UPDATES)
