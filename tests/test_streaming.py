@@ -71,7 +71,7 @@ def test_stream_upserts_restart(spark, sf001):
 
 
 def test_monthly_report_follows_changes(spark, data_root):
-    """After each stop the report kept by differences equals one made from the merged tables.
+    """After each stop the streamed report equals one made from the merged tables.
 
     The odd tables hold repeated keys and rows, which are counted once.
     """
